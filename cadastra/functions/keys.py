@@ -26,6 +26,11 @@ def obligor_key(name: Column | str, id_no: Column | str) -> Column:
     return F.concat(name_fullwidth(name), F.lit(SEP), java_trim(id_no))
 
 
+def fullwidth_key(name: Column | str, id_no: Column | str) -> Column:
+    """Name with full-width commas, '^', untrimmed id number (yearly owner score)."""
+    return F.concat(name_fullwidth(name), F.lit(SEP), _col(id_no))
+
+
 def lookup_key(name: Column | str, id_no: Column | str) -> Column:
     """As the obligor key with the name trimmed too: the consistent key."""
     return F.concat(name_lookup(name), F.lit(SEP), java_trim(id_no))
@@ -45,6 +50,7 @@ KEY_STYLES = {
     "owner": owner_key,
     "obligor": obligor_key,
     "lookup": lookup_key,
+    "fullwidth": fullwidth_key,
     "holder": holder_key,
     "plain": plain_key,
 }

@@ -1,24 +1,306 @@
-"""Job entry points: each takes a session and the folder holding the registry
-tables as Parquet, and returns the job's result DataFrame (lazily)."""
+"""Job entry points.
+
+Each function takes a session and the folder that holds the registry tables
+as Parquet (``<root>/<table>.parquet``), and returns the job's result as a
+lazy DataFrame.  Jobs that must write files use the session's shared folder
+(``spark.checkpoint.dir``).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cadastra.operators import filters, linking, quality
+from cadastra.operators.sampling import approx_stratified_sample, stratified_sample_exact
+from cadastra.operators.scaling import min_max_scale, min_max_scale_vectors
+from cadastra.plans import borrowers, cleaning, holdings, owner_scores, purchases
+from cadastra.sources.registry import REGISTRY_TABLES, load_registry, read_table
+
+CASE_SAMPLE_FRACTIONS = {1: 1.0, 0: 0.01}
+CASE_SAMPLE_SEED = 100
+
 
-from cadastra.plans import purchases
-from cadastra.sources.registry import load_registry
+def _reg(spark: SparkSession, root: str):
+    return load_registry(spark, root)
 
 
+# ---- purchases -------------------------------------------------------------
+
 def purchase_risk(spark: SparkSession, root: str) -> DataFrame:
-    r = load_registry(spark, root)
+    r = _reg(spark, root)
     return purchases.purchase_risk(r.cases, r.mortgages, r.titles, r.seizures)
 
 
+def purchase_risk_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return purchases.purchase_risk_preview(purchase_risk(spark, root), n)
+
+
+def purchase_party_report(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    risk = purchases.purchase_risk(r.cases, r.mortgages, r.titles, r.seizures)
+    scores = owner_scores.owner_score(r.parties, r.cases, r.titles, r.seizures)
+    return purchases.purchase_party_report(risk, r.parties, scores)
+
+
 def nearest_mortgage(spark: SparkSession, root: str) -> DataFrame:
-    r = load_registry(spark, root)
+    r = _reg(spark, root)
     return purchases.nearest_mortgage(r.cases, r.mortgages)
 
 
 def min_gap_per_case(spark: SparkSession, root: str) -> DataFrame:
-    r = load_registry(spark, root)
+    r = _reg(spark, root)
     return purchases.min_gap_per_case(r.cases, r.mortgages)
+
+
+def sorted_min_gaps(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return purchases.sorted_min_gaps(r.cases, r.mortgages)
+
+
+def settled_mortgages(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return linking.settled_mortgages(r.mortgages, r.cases)
+
+
+def case_seizure_flag(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return linking.case_seizure_flag(r.cases, r.seizures)
+
+
+def ownership_cases(spark: SparkSession, root: str) -> DataFrame:
+    cases = read_table(spark, root, "cases")
+    return filters.ownership_cases(cases).select(
+        "case_id", "right_code", "unit_id", "status", "completed_at")
+
+
+def confirmed_seizures(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return linking.confirmed_seizures(r.cases, r.seizures)
+
+
+# ---- owners ----------------------------------------------------------------
+
+def owner_score(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return owner_scores.owner_score(r.parties, r.cases, r.titles, r.seizures)
+
+
+def consistent_owner_score(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return owner_scores.owner_score(r.parties, r.cases, r.titles, r.seizures, consistent_keys=True)
+
+
+def owner_score_with_mortgages(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return owner_scores.owner_score_with_mortgages(r.parties, r.cases, r.titles, r.seizures, r.mortgages)
+
+
+def owner_score_by_year(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return owner_scores.owner_score_by_year(r.parties, r.cases, r.titles, r.seizures)
+
+
+def ownership_share_total(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return owner_scores.ownership_share_total(r.parties, r.cases, r.titles)
+
+
+def active_mortgage_count(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return owner_scores.active_mortgage_count(r.parties, r.mortgages)
+
+
+def obligor_ever_seized(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return owner_scores.obligor_ever_seized(r.parties, r.cases, r.seizures)
+
+
+def owner_holdings(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return linking.owner_holdings(r.parties, r.cases, r.titles)
+
+
+def owner_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return owner_scores.owner_portfolio(r.parties, r.titles, r.mortgages, r.cases, r.seizures)
+
+
+def holdings_per_case(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return holdings.holdings_per_case(r.parties, r.titles)
+
+
+def active_title_count(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return holdings.active_title_count(r.parties, r.titles)
+
+
+# ---- borrowers -------------------------------------------------------------
+
+def borrower_features_by_person(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return borrowers.borrower_features(r.parties, r.titles, r.mortgages, r.seizures, "person")
+
+
+def borrower_features_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return borrowers.borrower_features(r.parties, r.titles, r.mortgages, r.seizures, "unit")
+
+
+def documented_weight_features(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return borrowers.borrower_features(r.parties, r.titles, r.mortgages, r.seizures,
+                                       "person", weights="documented")
+
+
+def owner_loan_link(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return borrowers.owner_loan_link(r.parties, r.titles, r.mortgages)
+
+
+def borrower_seizure_flag(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return linking.borrower_seizure_flag(r.parties, r.seizures)
+
+
+def collateral_seizure_flag(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return linking.collateral_seizure_flag(r.mortgages, r.seizures)
+
+
+def weighted_property_count(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return borrowers.weighted_property_count(r.parties, r.titles, r.mortgages, r.seizures)
+
+
+def loan_count(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return borrowers.loan_count(r.parties, r.titles, r.mortgages, r.seizures)
+
+
+def balanced_borrower_features(spark: SparkSession, root: str) -> DataFrame:
+    r = _reg(spark, root)
+    return borrowers.balanced_borrower_features(r.parties, r.titles, r.mortgages, r.seizures)
+
+
+def scale_borrower_features(spark: SparkSession, root: str) -> DataFrame:
+    feats = borrower_features_by_person(spark, root)
+    return min_max_scale(feats, borrowers.FEATURE_COLUMNS).select(
+        "seized", *[F.col(c).cast("double").alias(c) for c in borrowers.FEATURE_COLUMNS])
+
+
+def party_rights(spark: SparkSession, root: str, role: str = "ywr",
+                 rights_table: str = "mortgages") -> DataFrame:
+    parties = read_table(spark, root, "parties")
+    return linking.party_rights(parties, read_table(spark, root, rights_table), role)
+
+
+# ---- sampling and scaling --------------------------------------------------
+
+def stratified_case_sample(spark: SparkSession, root: str) -> DataFrame:
+    return stratified_sample_exact(case_seizure_flag(spark, root), "seized",
+                                   CASE_SAMPLE_FRACTIONS, CASE_SAMPLE_SEED)
+
+
+def approx_case_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx_stratified_sample(case_seizure_flag(spark, root), "seized",
+                                    CASE_SAMPLE_FRACTIONS, CASE_SAMPLE_SEED)
+
+
+def min_max_scale_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    emb = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    return min_max_scale_vectors(emb, "vec_id", "embedding").select(
+        F.col("vec_id").cast("bigint").alias("vec_id"), "scaled")
+
+
+# ---- party and case cleaning -----------------------------------------------
+
+def valid_parties(spark: SparkSession, root: str) -> DataFrame:
+    return filters.valid_parties(read_table(spark, root, "parties"))
+
+
+def natural_persons(spark: SparkSession, root: str) -> DataFrame:
+    return filters.natural_persons(read_table(spark, root, "parties"))
+
+
+def full_length_ids(spark: SparkSession, root: str) -> DataFrame:
+    return filters.full_length_ids(read_table(spark, root, "parties"))
+
+
+def find_person(spark: SparkSession, root: str, fragment: str = "1979") -> DataFrame:
+    return filters.find_person(read_table(spark, root, "parties"), fragment)
+
+
+def clean_names(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.clean_names(read_table(spark, root, "parties"))
+
+
+def person_keys(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.person_keys(read_table(spark, root, "parties"))
+
+
+def strip_date_tags(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.strip_name_tags(read_table(spark, root, "parties"))
+
+
+def normalize_right_types(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.normalize_right_types(read_table(spark, root, "cases"))
+
+
+def parse_shares(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.parse_shares(read_table(spark, root, "parties"))
+
+
+def birth_periods(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.birth_periods(read_table(spark, root, "parties"))
+
+
+def mortgage_terms(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.mortgage_terms(read_table(spark, root, "mortgages"))
+
+
+def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.parse_mortgage_times(read_table(spark, root, "mortgages"))
+
+
+def share_note_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.share_note_numbers(read_table(spark, root, "parties"))
+
+
+def price_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.price_buckets(read_table(spark, root, "titles"))
+
+
+def ownership_weights(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.ownership_weights(read_table(spark, root, "parties"))
+
+
+def scrub_line_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.scrub_debtors(read_table(spark, root, "mortgages"))
+
+
+def dedupe_parties(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedupe_rows(read_table(spark, root, "parties"))
+
+
+# ---- counts and quality ----------------------------------------------------
+
+def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    return {n: read_table(spark, root, n) for n in names}
+
+
+def registry_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.row_counts(_tables(spark, root, REGISTRY_TABLES))
+
+
+def active_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.active_counts(_tables(spark, root, ["cases", "titles", "mortgages"]))
+
+
+def registry_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(_tables(spark, root, REGISTRY_TABLES))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(_tables(spark, root, REGISTRY_TABLES))
