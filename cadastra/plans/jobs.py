@@ -304,3 +304,94 @@ def registry_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_references(_tables(spark, root, REGISTRY_TABLES))
+
+
+# ---- files, chains, sketches and models ------------------------------------
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Parties written as headerless quoted CSV and read back."""
+    from cadastra.session import fresh_subdir
+    from cadastra.sources.csv import csv_scan, write_quoted_csv
+
+    out = fresh_subdir(spark, "parties-csv")
+    write_quoted_csv(read_table(spark, root, "parties"), out)
+    return csv_scan(spark, out, "parties")
+
+
+def run_stamped_export(spark: SparkSession, root: str, run_at=None) -> DataFrame:
+    """Titles' (title_id, unit_id, price) kept as one run-stamped CSV file,
+    returned as read back."""
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from cadastra.session import fresh_subdir
+    from cadastra.sources import csv
+
+    titles = read_table(spark, root, "titles").select("title_id", "unit_id", "price")
+    path = csv.run_stamped_export(titles, fresh_subdir(spark, "stamped"), "titles_",
+                                  run_at or dt.datetime.now())
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in titles.columns])
+    return csv.read_quoted_csv(spark, path, schema)
+
+
+def case_history_chain(spark: SparkSession, root: str) -> DataFrame:
+    from cadastra.operators.chains import case_history_chain as chain
+
+    return chain(read_table(spark, root, "case_links"))
+
+
+def approx_distinct_persons(spark: SparkSession, root: str) -> DataFrame:
+    from cadastra.operators.sketches import approx_distinct_by
+
+    valid = filters.valid_parties(read_table(spark, root, "parties"))
+    return approx_distinct_by(valid, "role", ["name", "id_no"], "approx_persons")
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from cadastra.functions import parse_decimal, parse_timestamp
+    from cadastra.operators.sketches import approx_quartiles
+
+    titles = read_table(spark, root, "titles").select(
+        "case_id", parse_decimal("price").alias("price")).filter(F.col("price") > 0)
+    cases = read_table(spark, root, "cases").select(
+        "case_id", parse_timestamp("completed_at").alias("done")).filter(F.col("done").isNotNull())
+    prices = titles.join(cases, "case_id").select(F.year("done").alias("year"), "price")
+    return approx_quartiles(prices, "year", "price").select(
+        F.col("year").cast("int"), F.col("n").cast("bigint"), "p25", "p50", "p75")
+
+
+def seizure_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from cadastra.plans import model
+
+    return model.seizure_risk_model(borrower_features_by_person(spark, root))
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Split each typed registry table into clean typed rows and quarantined
+    parse failures, write both under the shared folder, and return the
+    quarantine table."""
+    from cadastra.session import fresh_subdir
+
+    out = fresh_subdir(spark, "quarantine")
+    bad = []
+    for table in ["cases", "parties", "titles", "mortgages", "seizures"]:
+        df = read_table(spark, root, table)
+        quality.clean_rows(df, table).write.parquet(f"{out}/typed/{table}")
+        bad.append(quality.quarantine_rows(df, table))
+    union = bad[0]
+    for b in bad[1:]:
+        union = union.unionByName(b)
+    union.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def registry_refresh(spark: SparkSession, root: str, run_at=None) -> DataFrame:
+    """A full refresh into a new folder under the shared folder."""
+    import datetime as dt
+
+    from cadastra.plans import refresh
+    from cadastra.session import fresh_subdir
+
+    return refresh.registry_refresh(_reg(spark, root), fresh_subdir(spark, "refresh"),
+                                    run_at or dt.datetime.now())
