@@ -1,17 +1,386 @@
-"""Reference SQL (DuckDB dialect) that states some jobs' results directly,
-without the Spark plans' optimisations; tests compare the jobs with it."""
+"""Reference SQL (DuckDB dialect) that states jobs' results directly, without
+the Spark plans' optimisations: plain joins, plain minimums, no pre-
+aggregation.  Tests compare the jobs with it; the registry tables are
+registered as views under their own names."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+from cadastra.plans.oracle_text import (
+    decimal_sql, digits_sql, holder_key_sql, integer_sql, lookup_key_sql, ms_sql,
+    obligor_key_sql, owner_key_sql, right_code_sql, share_sql, timestamp_sql, trim_sql,
+    valid_sql, years_sql,
+)
 
+PURCHASE_RISK_SQL = (Path(__file__).parent / "purchase_risk.sql").read_text()
 
-def _sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+SETTLED_MORTGAGES_SQL = f"""
+SELECT m.mortgage_id, m.case_id, m.unit_id,
+       {timestamp_sql('m.start_at')} AS start_at, {timestamp_sql('m.end_at')} AS end_at,
+       {decimal_sql('m.amount')} AS amount, {timestamp_sql('c.completed_at')} AS completed_at
+FROM mortgages m JOIN cases c ON m.case_id = c.case_id
+WHERE {decimal_sql('m.amount')} > 0 AND {integer_sql('c.status')} = 1
+  AND c.unit_id IS NOT NULL AND {timestamp_sql('c.completed_at')} IS NOT NULL
+"""
 
+_PAIRS = f"""
+WITH settled AS (
+  SELECT m.mortgage_id, m.case_id AS mortgage_case_id, m.unit_id,
+         {timestamp_sql('c.completed_at')} AS t
+  FROM mortgages m JOIN cases c ON m.case_id = c.case_id
+  WHERE m.unit_id IS NOT NULL AND {decimal_sql('m.amount')} > 0 AND {integer_sql('c.status')} = 1
+    AND c.unit_id IS NOT NULL AND {timestamp_sql('c.completed_at')} IS NOT NULL
+    AND {timestamp_sql('m.start_at')} IS NOT NULL AND {timestamp_sql('m.end_at')} IS NOT NULL
+),
+purchases AS (
+  SELECT case_id, unit_id, {timestamp_sql('completed_at')} AS t FROM cases
+  WHERE {right_code_sql('right_type')} IN (4, 6, 8) AND unit_id IS NOT NULL
+    AND {timestamp_sql('completed_at')} IS NOT NULL
+),
+pairs AS (
+  SELECT p.case_id, p.unit_id, s.mortgage_id, s.mortgage_case_id,
+         abs({ms_sql('p.t', 's.t')}) AS gap_ms
+  FROM purchases p JOIN settled s ON p.unit_id = s.unit_id
+)
+"""
+
+NEAREST_MORTGAGE_SQL = _PAIRS + """
+SELECT case_id, unit_id, mortgage_id, mortgage_case_id, gap_ms FROM pairs
+WHERE gap_ms = (SELECT min(q.gap_ms) FROM pairs q WHERE q.case_id = pairs.case_id)
+"""
+
+MIN_GAP_PER_CASE_SQL = _PAIRS + """
+SELECT case_id, min(gap_ms) AS min_gap_ms FROM pairs GROUP BY case_id
+"""
+
+CASE_SEIZURE_FLAG_SQL = """
+SELECT DISTINCT c.case_id,
+       CAST(EXISTS (SELECT 1 FROM seizures s WHERE s.unit_id = c.unit_id) AS INTEGER) AS seized
+FROM cases c WHERE c.unit_id IS NOT NULL
+"""
+
+CONFIRMED_SEIZURES_SQL = """
+SELECT c.case_id, c.unit_id FROM cases c
+WHERE EXISTS (SELECT 1 FROM seizures s WHERE s.case_id = c.case_id AND s.unit_id = c.unit_id)
+"""
+
+OWNERSHIP_CASES_SQL = f"""
+SELECT case_id, {right_code_sql('right_type')} AS right_code, unit_id, status, completed_at
+FROM cases WHERE {right_code_sql('right_type')} IN (4, 6, 8)
+"""
+
+_CONFIRMED = """
+confirmed AS (
+  SELECT DISTINCT c.case_id FROM cases c JOIN seizures s
+    ON s.case_id = c.case_id AND s.unit_id = c.unit_id
+)"""
+
+
+def _owner_totals(key_sql: str) -> str:
+    return f"""
+owner_rows AS (
+  SELECT {key_sql} AS person_key, p.share
+  FROM parties p
+  JOIN cases c ON c.case_id = p.case_id
+  JOIN titles t ON t.case_id = p.case_id
+  WHERE {valid_sql('p')} AND p.role = 'qlr' AND {right_code_sql('c.right_type')} IN (4, 6, 8)
+    AND (p.id_type IS NULL OR p.id_type NOT IN ('6', '7'))
+),
+totals AS (
+  SELECT person_key, sum({share_sql('share')}) AS share_total
+  FROM owner_rows GROUP BY person_key HAVING sum({share_sql('share')}) > 0
+)"""
+
+
+OWNERSHIP_SHARE_TOTAL_SQL = "WITH " + _owner_totals(owner_key_sql("p")) + """
+SELECT person_key, share_total FROM totals
+"""
+
+
+def _owner_score_sql(owner_key: str, obligor_key: str) -> str:
+    ident = "split_part(person_key, '^', 2)"
+    period = digits_sql(ident, 7, 6, 197001)
+    return "WITH " + _owner_totals(owner_key) + "," + _CONFIRMED + f""",
+scored AS (
+  SELECT person_key, share_total, {period} AS period FROM totals
+  WHERE length({trim_sql(ident)}) = 18
+),
+seized_keys AS (
+  SELECT DISTINCT {obligor_key} AS person_key FROM parties p
+  WHERE {valid_sql('p')} AND p.role = 'ywr' AND p.case_id IN (SELECT case_id FROM confirmed)
+)
+SELECT s.person_key,
+       CASE WHEN s.period = 190001 THEN NULL
+            ELSE sqrt(sqrt(sqrt(s.share_total * 100000.0 / (s.period - 190001)))) END AS score,
+       CAST(k.person_key IS NOT NULL AS INTEGER) AS seized
+FROM scored s LEFT JOIN seized_keys k ON k.person_key = s.person_key
+WHERE s.period >= 190001
+"""
+
+
+OWNER_SCORE_SQL = _owner_score_sql(owner_key_sql("p"), obligor_key_sql("p"))
+CONSISTENT_OWNER_SCORE_SQL = _owner_score_sql(lookup_key_sql("p"), lookup_key_sql("p"))
+
+ACTIVE_MORTGAGE_COUNT_SQL = f"""
+SELECT {obligor_key_sql('p')} AS person_key, count(*) AS mortgage_count
+FROM parties p JOIN mortgages m ON m.case_id = p.case_id
+WHERE {valid_sql('p')} AND p.role = 'ywr' AND {integer_sql('m.status')} = 1
+GROUP BY 1
+"""
+
+OBLIGOR_EVER_SEIZED_SQL = "WITH " + _CONFIRMED + f"""
+SELECT {obligor_key_sql('p')} AS person_key,
+       CAST(max(CASE WHEN p.case_id IN (SELECT case_id FROM confirmed) THEN 1 ELSE 0 END) AS INTEGER) AS seized
+FROM parties p WHERE {valid_sql('p')} AND p.role = 'ywr'
+GROUP BY 1
+"""
+
+OWNER_SCORE_WITH_MORTGAGES_SQL = f"""
+SELECT o.person_key, o.seized, o.score, a.mortgage_count
+FROM ({OWNER_SCORE_SQL}) o JOIN ({ACTIVE_MORTGAGE_COUNT_SQL}) a ON a.person_key = o.person_key
+"""
+
+_YEAR_KEY = f"(replace(p.name, ',', '，') || '^' || p.id_no)"
+OWNER_SCORE_BY_YEAR_SQL = "WITH " + _owner_totals(_YEAR_KEY) + "," + _CONFIRMED + f""",
+scored AS (
+  SELECT person_key, share_total, {digits_sql("split_part(person_key, '^', 2)", 7, 4, 1970)} AS yr
+  FROM totals WHERE length({trim_sql("split_part(person_key, '^', 2)")}) = 18
+),
+scores AS (
+  SELECT person_key,
+         CASE WHEN yr = 1900 THEN NULL ELSE
+           sqrt(sqrt(sqrt(sqrt(
+             sqrt(sqrt(sqrt(
+               sqrt(sqrt(sqrt(share_total * 1000.0 / (yr - 1900)))) * 10000.0
+             ))) * 10000.0)))) END AS score
+  FROM scored WHERE yr >= 1900
+),
+obligors AS (
+  SELECT {obligor_key_sql('p')} AS person_key,
+         CASE WHEN p.case_id IN (SELECT case_id FROM confirmed) THEN 1 ELSE 0 END AS flag
+  FROM parties p WHERE {valid_sql('p')} AND p.role = 'ywr'
+)
+SELECT s.person_key, s.score, CAST(coalesce(o.flag, 0) AS INTEGER) AS seized
+FROM scores s LEFT JOIN obligors o ON o.person_key = s.person_key
+"""
+
+OWNER_PORTFOLIO_SQL = "WITH " + _CONFIRMED + f""",
+rows AS (
+  SELECT {lookup_key_sql('p')} AS person_key, p.role, p.case_id FROM parties p
+  WHERE {valid_sql('p')} AND p.role IN ('qlr', 'ywr')
+),
+tc AS (
+  SELECT r.person_key, count(*) AS n FROM rows r JOIN titles t ON t.case_id = r.case_id
+  WHERE r.role = 'qlr' AND {integer_sql('t.status')} = 1 GROUP BY 1
+),
+mc AS (
+  SELECT r.person_key, count(*) AS n FROM rows r JOIN mortgages m ON m.case_id = r.case_id
+  WHERE r.role = 'ywr' AND {integer_sql('m.status')} = 1 GROUP BY 1
+),
+sz AS (
+  SELECT DISTINCT person_key FROM rows
+  WHERE role = 'ywr' AND case_id IN (SELECT case_id FROM confirmed)
+)
+SELECT k.person_key, CAST(coalesce(tc.n, 0) AS BIGINT) AS title_count,
+       CAST(coalesce(mc.n, 0) AS BIGINT) AS mortgage_count,
+       CAST(sz.person_key IS NOT NULL AS INTEGER) AS seized
+FROM (SELECT DISTINCT person_key FROM rows) k
+LEFT JOIN tc ON tc.person_key = k.person_key
+LEFT JOIN mc ON mc.person_key = k.person_key
+LEFT JOIN sz ON sz.person_key = k.person_key
+"""
+
+_HOLDERS = f"""
+holders AS (
+  SELECT p.case_id, {holder_key_sql('p')} AS person_key FROM parties p
+  WHERE p.role = 'qlr' AND p.name IS NOT NULL AND p.name <> '0'
+    AND p.id_no IS NOT NULL AND p.id_no <> '0'
+),
+counts AS (
+  SELECT h.person_key, count(*) AS title_count FROM holders h
+  JOIN titles t ON t.case_id = h.case_id
+  WHERE {integer_sql('t.status')} = 1 GROUP BY 1
+)"""
+
+ACTIVE_TITLE_COUNT_SQL = "WITH " + _HOLDERS + """
+SELECT person_key, title_count FROM counts
+"""
+
+HOLDINGS_PER_CASE_SQL = "WITH " + _HOLDERS + """
+SELECT h.case_id, c.title_count FROM holders h JOIN counts c ON c.person_key = h.person_key
+"""
+
+_BORROWER_BASE = f"""
+owned AS (
+  SELECT p.name, p.id_no, t.unit_id, p.co_ownership, p.party_nature, p.share,
+         {decimal_sql('t.price')} AS price
+  FROM parties p JOIN titles t ON t.case_id = p.case_id
+  WHERE {valid_sql('p')} AND p.role = 'qlr' AND t.unit_id IS NOT NULL AND {decimal_sql('t.price')} > 0
+),
+borrowed AS (
+  SELECT p.name, p.id_no, m.unit_id, {decimal_sql('m.amount')} AS amount,
+         {timestamp_sql('m.start_at')} AS start_at, {timestamp_sql('m.end_at')} AS end_at
+  FROM parties p JOIN mortgages m ON m.case_id = p.case_id
+  WHERE {valid_sql('p')} AND p.role = 'ywr'
+),
+seized_people AS (
+  SELECT DISTINCT p.name, p.id_no FROM parties p JOIN seizures s ON s.case_id = p.case_id
+  WHERE {valid_sql('p')} AND p.role = 'ywr' AND s.unit_id IS NOT NULL
+),
+seized_units AS (
+  SELECT DISTINCT m.unit_id FROM mortgages m JOIN seizures s ON s.unit_id = m.unit_id
+),
+pairs AS (
+  SELECT o.*, b.amount, b.start_at, b.end_at,
+         CAST(sp.name IS NOT NULL AS INTEGER) AS seized_person,
+         CAST(su.unit_id IS NOT NULL AS INTEGER) AS seized_unit
+  FROM owned o JOIN borrowed b ON b.name = o.name AND b.id_no = o.id_no AND b.unit_id = o.unit_id
+  LEFT JOIN seized_people sp ON sp.name = o.name AND sp.id_no = o.id_no
+  LEFT JOIN seized_units su ON su.unit_id = o.unit_id
+  WHERE b.amount IS NOT NULL AND b.start_at IS NOT NULL AND b.end_at IS NOT NULL
+)"""
+
+_NATURE_WEIGHT = (f"CASE WHEN party_nature IS NULL THEN NULL WHEN party_nature = '0' THEN 1.0 "
+                  f"WHEN party_nature = '1' THEN 0.5 ELSE {decimal_sql('co_ownership')} END")
+_DOCUMENTED_WEIGHT = (f"CASE WHEN co_ownership IS NULL THEN NULL WHEN co_ownership = '0' THEN 1.0 "
+                      f"WHEN co_ownership = '1' THEN 0.5 ELSE {decimal_sql('share')} END")
+
+
+def _borrower_sql(label: str, wcol: str, weight: str) -> str:
+    return "WITH " + _BORROWER_BASE + f""",
+loans AS (
+  SELECT DISTINCT name, id_no, co_ownership, {wcol}, price, amount, start_at, end_at,
+         {label} AS seized
+  FROM pairs
+),
+per_person AS (
+  SELECT name, id_no, sum({weight}) AS weighted_properties, count(*) AS loan_count
+  FROM loans GROUP BY name, id_no
+)
+SELECT DISTINCT l.seized,
+       CASE WHEN l.amount = 0 THEN NULL ELSE l.price / l.amount END AS raw_price_to_loan,
+       CASE WHEN {years_sql('l.start_at', 'l.end_at')} = 0 THEN NULL
+            ELSE l.amount / {years_sql('l.start_at', 'l.end_at')} END AS annual_amount,
+       pp.weighted_properties, pp.loan_count
+FROM loans l JOIN per_person pp ON pp.name = l.name AND pp.id_no = l.id_no
+"""
+
+
+BORROWER_FEATURES_BY_PERSON_SQL = _borrower_sql("seized_person", "party_nature", _NATURE_WEIGHT)
+BORROWER_FEATURES_BY_UNIT_SQL = _borrower_sql("seized_unit", "party_nature", _NATURE_WEIGHT)
+DOCUMENTED_WEIGHT_FEATURES_SQL = _borrower_sql("seized_person", "share", _DOCUMENTED_WEIGHT)
+
+_LOANS = "WITH " + _BORROWER_BASE + """,
+loans AS (
+  SELECT DISTINCT name, id_no, co_ownership, party_nature, price, amount, start_at, end_at,
+         seized_person AS seized
+  FROM pairs
+)"""
+
+LOAN_COUNT_SQL = _LOANS + """
+SELECT name, id_no, count(*) AS loan_count FROM loans GROUP BY name, id_no
+"""
+
+WEIGHTED_PROPERTY_COUNT_SQL = _LOANS + f"""
+SELECT name, id_no, sum({_NATURE_WEIGHT}) AS weighted_properties FROM loans GROUP BY name, id_no
+"""
+
+OWNER_LOAN_LINK_SQL = f"""
+SELECT p.name, p.id_no, t.unit_id, t.case_id AS title_case_id, q.case_id AS mortgage_case_id,
+       p.co_ownership, p.party_nature, t.price, m.amount, m.start_at, m.end_at
+FROM parties p JOIN titles t ON t.case_id = p.case_id
+JOIN parties q ON q.name = p.name AND q.id_no = p.id_no
+JOIN mortgages m ON m.case_id = q.case_id AND m.unit_id = t.unit_id
+WHERE {valid_sql('p')} AND p.role = 'qlr' AND t.unit_id IS NOT NULL AND {decimal_sql('t.price')} > 0
+  AND {valid_sql('q')} AND q.role = 'ywr'
+"""
+
+BORROWER_SEIZURE_FLAG_SQL = f"""
+SELECT p.name, p.id_no,
+       CAST(max(CASE WHEN EXISTS (SELECT 1 FROM seizures s WHERE s.case_id = p.case_id
+                                  AND s.unit_id IS NOT NULL) THEN 1 ELSE 0 END) AS INTEGER) AS seized
+FROM parties p WHERE {valid_sql('p')} AND p.role = 'ywr'
+GROUP BY p.name, p.id_no
+"""
+
+COLLATERAL_SEIZURE_FLAG_SQL = """
+SELECT DISTINCT m.unit_id,
+       CAST(EXISTS (SELECT 1 FROM seizures s WHERE s.unit_id = m.unit_id) AS INTEGER) AS seized
+FROM mortgages m WHERE m.unit_id IS NOT NULL
+"""
+
+PARTY_RIGHTS_SQL = f"""
+SELECT p.party_id, p.case_id, p.name, p.id_no, m.mortgage_id AS right_id, m.unit_id
+FROM parties p JOIN mortgages m ON m.case_id = p.case_id
+WHERE {valid_sql('p')} AND p.role = 'ywr'
+"""
+
+OWNER_HOLDINGS_SQL = f"""
+SELECT p.party_id, p.case_id, p.name, p.id_no, p.share, p.id_type, t.title_id, t.unit_id, t.price
+FROM parties p JOIN cases c ON c.case_id = p.case_id JOIN titles t ON t.case_id = p.case_id
+WHERE {valid_sql('p')} AND p.role = 'qlr' AND {right_code_sql('c.right_type')} IN (4, 6, 8)
+"""
+
+PURCHASE_PARTY_REPORT_SQL = f"""
+SELECT r.*, {lookup_key_sql('p')} AS person_key, o.score AS owner_score, o.seized AS owner_seized
+FROM ({PURCHASE_RISK_SQL}) r
+JOIN parties p ON p.case_id = r.case_id AND {valid_sql('p')}
+LEFT JOIN ({OWNER_SCORE_SQL}) o ON o.person_key = {lookup_key_sql('p')}
+"""
+
+PARSE_SHARES_SQL = f"SELECT party_id, {share_sql('share')} AS share_value FROM parties"
+
+BIRTH_PERIODS_SQL = f"""
+SELECT party_id, {digits_sql('id_no', 7, 6, 197001)} AS birth_period,
+       {digits_sql('id_no', 7, 4, 1970)} AS birth_year FROM parties
+"""
+
+MORTGAGE_TERMS_SQL = f"""
+SELECT mortgage_id, {years_sql(timestamp_sql('start_at'), timestamp_sql('end_at'))} AS term_years
+FROM mortgages
+"""
+
+REGISTRY_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ["cases", "parties", "titles", "mortgages", "seizures", "case_links"])
+
+ACTIVE_RECORD_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE {integer_sql('status')} = 1) AS active_rows, "
+    f"count(*) AS all_rows FROM {t}" for t in ["cases", "titles", "mortgages"])
 
 ORACLE_SQL: dict[str, str] = {
-    "purchase_risk": _sql("purchase_risk"),
+    "purchase_risk": PURCHASE_RISK_SQL,
+    "settled_mortgages": SETTLED_MORTGAGES_SQL,
+    "nearest_mortgage": NEAREST_MORTGAGE_SQL,
+    "min_gap_per_case": MIN_GAP_PER_CASE_SQL,
+    "case_seizure_flag": CASE_SEIZURE_FLAG_SQL,
+    "confirmed_seizures": CONFIRMED_SEIZURES_SQL,
+    "ownership_cases": OWNERSHIP_CASES_SQL,
+    "ownership_share_total": OWNERSHIP_SHARE_TOTAL_SQL,
+    "owner_score": OWNER_SCORE_SQL,
+    "consistent_owner_score": CONSISTENT_OWNER_SCORE_SQL,
+    "active_mortgage_count": ACTIVE_MORTGAGE_COUNT_SQL,
+    "obligor_ever_seized": OBLIGOR_EVER_SEIZED_SQL,
+    "owner_score_with_mortgages": OWNER_SCORE_WITH_MORTGAGES_SQL,
+    "owner_score_by_year": OWNER_SCORE_BY_YEAR_SQL,
+    "owner_portfolio": OWNER_PORTFOLIO_SQL,
+    "active_title_count": ACTIVE_TITLE_COUNT_SQL,
+    "holdings_per_case": HOLDINGS_PER_CASE_SQL,
+    "borrower_features_by_person": BORROWER_FEATURES_BY_PERSON_SQL,
+    "borrower_features_by_unit": BORROWER_FEATURES_BY_UNIT_SQL,
+    "documented_weight_features": DOCUMENTED_WEIGHT_FEATURES_SQL,
+    "loan_count": LOAN_COUNT_SQL,
+    "weighted_property_count": WEIGHTED_PROPERTY_COUNT_SQL,
+    "owner_loan_link": OWNER_LOAN_LINK_SQL,
+    "borrower_seizure_flag": BORROWER_SEIZURE_FLAG_SQL,
+    "collateral_seizure_flag": COLLATERAL_SEIZURE_FLAG_SQL,
+    "party_rights": PARTY_RIGHTS_SQL,
+    "owner_holdings": OWNER_HOLDINGS_SQL,
+    "purchase_party_report": PURCHASE_PARTY_REPORT_SQL,
+    "parse_shares": PARSE_SHARES_SQL,
+    "birth_periods": BIRTH_PERIODS_SQL,
+    "mortgage_terms": MORTGAGE_TERMS_SQL,
+    "registry_row_counts": REGISTRY_ROW_COUNTS_SQL,
+    "active_record_counts": ACTIVE_RECORD_COUNTS_SQL,
 }
