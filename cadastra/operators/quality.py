@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions import is_active, parse_decimal, parse_timestamp
-from cadastra.operators.scaling import attach_single_row
 from cadastra.sources.registry import DECIMAL_COLUMNS, LAYOUTS, TIME_COLUMNS
 
 
@@ -49,21 +48,20 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     type, and the table's count of repeated rows.
 
     Each table is scanned by one aggregation that computes every column's
-    counts at once, plus one distinct count for duplicates."""
+    counts and the table's distinct row count at once."""
     frames = []
     for name, df in tables.items():
         parsers = typed_parsers(name)
         cols = LAYOUTS.get(name, df.columns)
-        aggs = [F.count("*").alias("_rows")]
+        aggs = [F.count("*").alias("_rows"),
+                F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_distinct")]
         for i, c in enumerate(cols):
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
             if c in parsers:
                 aggs.append(F.count_if(F.col(c).isNotNull() & parsers[c].isNull()).alias(f"_u{i}"))
             else:
                 aggs.append(F.lit(0).cast("bigint").alias(f"_u{i}"))
-        stats = df.agg(*aggs)
-        distinct = df.distinct().agg(F.count("*").alias("_distinct"))
-        both = attach_single_row(stats, distinct)
+        both = df.agg(*aggs)
         pairs = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
                      F.col(f"_u{i}").cast("bigint").alias("unparseable_count"))

@@ -15,18 +15,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.operators.scaling import attach_single_row
 from cadastra.plans.borrowers import FEATURE_COLUMNS
 
 
 def with_class_weights(df: DataFrame, label: str = "seized") -> DataFrame:
     """Add ``class_weight`` = n / (2 * n_class) per row."""
-    counts = df.agg(F.count("*").alias("_n"), F.sum(F.col(label)).alias("_pos"))
-    return (attach_single_row(df, counts)
-            .withColumn("class_weight", F.when(
-                F.col(label) == 1, F.col("_n") / (F.lit(2.0) * F.col("_pos")))
-                .otherwise(F.col("_n") / (F.lit(2.0) * (F.col("_n") - F.col("_pos")))))
-            .drop("_n", "_pos"))
+    n = df.select(F.count("*").cast("double")).scalar()
+    pos = df.select(F.sum(F.col(label)).cast("double")).scalar()
+    return df.withColumn("class_weight", F.when(F.col(label) == 1, n / (F.lit(2.0) * pos))
+                                          .otherwise(n / (F.lit(2.0) * (n - pos))))
 
 
 def training_rows(features: DataFrame) -> DataFrame:
