@@ -8,13 +8,23 @@ lazy DataFrame.  Jobs that must write files use the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from cadastra.functions import parse_decimal, parse_timestamp
 from cadastra.operators import filters, linking, quality
+from cadastra.operators.chains import case_history_chain as follow_chains
 from cadastra.operators.sampling import approx_stratified_sample, stratified_sample_exact
 from cadastra.operators.scaling import min_max_scale, min_max_scale_vectors
-from cadastra.plans import borrowers, cleaning, holdings, owner_scores, purchases
+from cadastra.operators.sketches import approx_distinct_by, approx_quartiles
+from cadastra.plans import borrowers, cleaning, holdings, model, owner_scores, purchases, refresh
+from cadastra.session import fresh_subdir
+from cadastra.sources import csv as csv_io
+from cadastra.sources.csv import export_and_reload, stamped_export_and_reload
 from cadastra.sources.registry import REGISTRY_TABLES, load_registry, read_table
 
 CASE_SAMPLE_FRACTIONS = {1: 1.0, 0: 0.01}
@@ -82,8 +92,10 @@ def confirmed_seizures(spark: SparkSession, root: str) -> DataFrame:
 # ---- owners ----------------------------------------------------------------
 
 def owner_score(spark: SparkSession, root: str) -> DataFrame:
+    """Owner scores, kept as one distinct-rows CSV file and returned as read back."""
     r = _reg(spark, root)
-    return owner_scores.owner_score(r.parties, r.cases, r.titles, r.seizures)
+    scores = owner_scores.owner_score(r.parties, r.cases, r.titles, r.seizures)
+    return export_and_reload(scores, fresh_subdir(spark, "owner-score") + ".csv")
 
 
 def consistent_owner_score(spark: SparkSession, root: str) -> DataFrame:
@@ -97,8 +109,11 @@ def owner_score_with_mortgages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def owner_score_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly owner scores, kept as one CSV file without deduplication."""
     r = _reg(spark, root)
-    return owner_scores.owner_score_by_year(r.parties, r.cases, r.titles, r.seizures)
+    scores = owner_scores.owner_score_by_year(r.parties, r.cases, r.titles, r.seizures)
+    return export_and_reload(scores, fresh_subdir(spark, "owner-score-by-year") + ".csv",
+                             distinct=False)
 
 
 def ownership_share_total(spark: SparkSession, root: str) -> DataFrame:
@@ -138,14 +153,24 @@ def active_title_count(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- borrowers -------------------------------------------------------------
 
-def borrower_features_by_person(spark: SparkSession, root: str) -> DataFrame:
+def _person_features(spark: SparkSession, root: str) -> DataFrame:
     r = _reg(spark, root)
     return borrowers.borrower_features(r.parties, r.titles, r.mortgages, r.seizures, "person")
 
 
-def borrower_features_by_unit(spark: SparkSession, root: str) -> DataFrame:
+def borrower_features_by_person(spark: SparkSession, root: str, run_at=None) -> DataFrame:
+    """Borrower features labelled by person, kept as a run-stamped CSV file."""
+    return stamped_export_and_reload(_person_features(spark, root),
+                                     fresh_subdir(spark, "borrower-features"),
+                                     "borrower_features_by_person_", run_at or dt.datetime.now())
+
+
+def borrower_features_by_unit(spark: SparkSession, root: str, run_at=None) -> DataFrame:
+    """Borrower features labelled by unit, kept as a run-stamped CSV file."""
     r = _reg(spark, root)
-    return borrowers.borrower_features(r.parties, r.titles, r.mortgages, r.seizures, "unit")
+    feats = borrowers.borrower_features(r.parties, r.titles, r.mortgages, r.seizures, "unit")
+    return stamped_export_and_reload(feats, fresh_subdir(spark, "borrower-features"),
+                                     "borrower_features_by_unit_", run_at or dt.datetime.now())
 
 
 def documented_weight_features(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +210,7 @@ def balanced_borrower_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scale_borrower_features(spark: SparkSession, root: str) -> DataFrame:
-    feats = borrower_features_by_person(spark, root)
+    feats = _person_features(spark, root)
     return min_max_scale(feats, borrowers.FEATURE_COLUMNS).select(
         "seized", *[F.col(c).cast("double").alias(c) for c in borrowers.FEATURE_COLUMNS])
 
@@ -228,7 +253,7 @@ def full_length_ids(spark: SparkSession, root: str) -> DataFrame:
     return filters.full_length_ids(read_table(spark, root, "parties"))
 
 
-def find_person(spark: SparkSession, root: str, fragment: str = "1979") -> DataFrame:
+def find_person(spark: SparkSession, root: str, fragment: str = "19790612") -> DataFrame:
     return filters.find_person(read_table(spark, root, "parties"), fragment)
 
 
@@ -310,48 +335,31 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Parties written as headerless quoted CSV and read back."""
-    from cadastra.session import fresh_subdir
-    from cadastra.sources.csv import csv_scan, write_quoted_csv
-
     out = fresh_subdir(spark, "parties-csv")
-    write_quoted_csv(read_table(spark, root, "parties"), out)
-    return csv_scan(spark, out, "parties")
+    csv_io.write_quoted_csv(read_table(spark, root, "parties"), out)
+    return csv_io.csv_scan(spark, out, "parties")
 
 
 def run_stamped_export(spark: SparkSession, root: str, run_at=None) -> DataFrame:
     """Titles' (title_id, unit_id, price) kept as one run-stamped CSV file,
     returned as read back."""
-    import datetime as dt
-
-    from pyspark.sql import types as T
-
-    from cadastra.session import fresh_subdir
-    from cadastra.sources import csv
-
     titles = read_table(spark, root, "titles").select("title_id", "unit_id", "price")
-    path = csv.run_stamped_export(titles, fresh_subdir(spark, "stamped"), "titles_",
-                                  run_at or dt.datetime.now())
+    path = csv_io.run_stamped_export(titles, fresh_subdir(spark, "stamped"), "titles_",
+                                     run_at or dt.datetime.now())
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in titles.columns])
-    return csv.read_quoted_csv(spark, path, schema)
+    return csv_io.read_quoted_csv(spark, path, schema)
 
 
 def case_history_chain(spark: SparkSession, root: str) -> DataFrame:
-    from cadastra.operators.chains import case_history_chain as chain
-
-    return chain(read_table(spark, root, "case_links"))
+    return follow_chains(read_table(spark, root, "case_links"))
 
 
 def approx_distinct_persons(spark: SparkSession, root: str) -> DataFrame:
-    from cadastra.operators.sketches import approx_distinct_by
-
     valid = filters.valid_parties(read_table(spark, root, "parties"))
     return approx_distinct_by(valid, "role", ["name", "id_no"], "approx_persons")
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    from cadastra.functions import parse_decimal, parse_timestamp
-    from cadastra.operators.sketches import approx_quartiles
-
     titles = read_table(spark, root, "titles").select(
         "case_id", parse_decimal("price").alias("price")).filter(F.col("price") > 0)
     cases = read_table(spark, root, "cases").select(
@@ -362,17 +370,13 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seizure_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    from cadastra.plans import model
-
-    return model.seizure_risk_model(borrower_features_by_person(spark, root))
+    return model.seizure_risk_model(_person_features(spark, root))
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Split each typed registry table into clean typed rows and quarantined
     parse failures, write both under the shared folder, and return the
     quarantine table."""
-    from cadastra.session import fresh_subdir
-
     out = fresh_subdir(spark, "quarantine")
     bad = []
     for table in ["cases", "parties", "titles", "mortgages", "seizures"]:
@@ -388,10 +392,5 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def registry_refresh(spark: SparkSession, root: str, run_at=None) -> DataFrame:
     """A full refresh into a new folder under the shared folder."""
-    import datetime as dt
-
-    from cadastra.plans import refresh
-    from cadastra.session import fresh_subdir
-
     return refresh.registry_refresh(_reg(spark, root), fresh_subdir(spark, "refresh"),
                                     run_at or dt.datetime.now())

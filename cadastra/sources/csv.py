@@ -104,3 +104,17 @@ def run_stamped_export(df: DataFrame, root: str, prefix: str, run_at: dt.datetim
     """Keep each run's result as its own distinct-rows CSV file named by the
     run time.  An existing stamp is an error and is left untouched."""
     return single_file_export(df, stamped_path(root, prefix, run_at), distinct=True)
+
+
+def export_and_reload(df: DataFrame, path: str, distinct: bool = True) -> DataFrame:
+    """Write ``df`` as one headerless CSV file at ``path`` and return the file
+    read back with ``df``'s own schema."""
+    single_file_export(df, path, distinct=distinct)
+    return read_quoted_csv(df.sparkSession, path, df.schema)
+
+
+def stamped_export_and_reload(df: DataFrame, root: str, prefix: str,
+                              run_at: dt.datetime) -> DataFrame:
+    """Keep ``df``'s distinct rows as a run-stamped CSV file and return them as read back."""
+    path = run_stamped_export(df, root, prefix, run_at)
+    return read_quoted_csv(df.sparkSession, path, df.schema)

@@ -7,8 +7,6 @@ header and are read by position.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -61,27 +59,33 @@ def text_schema(table: str) -> T.StructType:
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one registry table stored as Parquet at ``root/<table>.parquet``,
-    projected to its layout (text columns in extract order)."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-    return df.select(*[df[c].cast("string").alias(c) for c in LAYOUTS[table]])
+    """Read one registry table stored as Parquet at ``root/<table>.parquet``
+    with its declared all-text layout (no schema inference, columns in
+    extract order; only the columns a job uses are read)."""
+    return spark.read.schema(text_schema(table)).parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
-@dataclass(frozen=True)
 class Registry:
-    """The registry tables as lazily read DataFrames."""
+    """The registry tables under one folder, each read on first use."""
 
-    cases: DataFrame
-    parties: DataFrame
-    titles: DataFrame
-    mortgages: DataFrame
-    seizures: DataFrame
-    case_links: DataFrame
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._tables = spark, root, {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in LAYOUTS:
+            raise KeyError(f"unknown registry table {name!r}")
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._root, name)
+        return self._tables[name]
+
+    cases = property(lambda self: self.table("cases"))
+    parties = property(lambda self: self.table("parties"))
+    titles = property(lambda self: self.table("titles"))
+    mortgages = property(lambda self: self.table("mortgages"))
+    seizures = property(lambda self: self.table("seizures"))
+    case_links = property(lambda self: self.table("case_links"))
 
 
 def load_registry(spark: SparkSession, root: str) -> Registry:
-    """All six registry tables from a folder of Parquet files."""
-    return Registry(**{t: read_table(spark, root, t) for t in REGISTRY_TABLES})
+    """The registry tables of a folder of Parquet files, read lazily."""
+    return Registry(spark, root)
