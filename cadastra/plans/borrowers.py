@@ -16,6 +16,7 @@ from cadastra.functions import (
     term_years,
 )
 from cadastra.operators.filters import HOLDER, OBLIGOR, parties_by_role, valid_parties
+from cadastra.operators.groups import attach_group_totals
 from cadastra.operators.linking import (
     borrower_seizure_flag, collateral_seizure_flag, flag_by_membership,
 )
@@ -99,18 +100,21 @@ def _weight(weights: str):
     return documented_weight("co_ownership", "share")
 
 
+def _person_totals(weights: str) -> dict:
+    return {"weighted_properties": F.sum(_weight(weights)), "loan_count": F.count("*")}
+
+
 def per_person_totals(loans: DataFrame, weights: str = "nature") -> DataFrame:
     """Per person: weighted property count (NULL weights left out) and loan count."""
     return loans.groupBy("name", "id_no").agg(
-        F.sum(_weight(weights)).alias("weighted_properties"),
-        F.count("*").alias("loan_count"))
+        *[expr.alias(name) for name, expr in _person_totals(weights).items()])
 
 
 def person_feature_rows(loans: DataFrame, weights: str = "nature") -> DataFrame:
     """Loan rows with the person's totals and the loan term attached; the
     totals are a grouped aggregate joined back on the person."""
-    return (loans.join(per_person_totals(loans, weights), ["name", "id_no"])
-                 .withColumn("years", term_years("start_at", "end_at")))
+    return (attach_group_totals(loans, ["name", "id_no"], _person_totals(weights))
+            .withColumn("years", term_years("start_at", "end_at")))
 
 
 def _features(rows: DataFrame) -> DataFrame:
