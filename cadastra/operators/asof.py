@@ -55,25 +55,26 @@ def nearest_gaps(left: DataFrame, right: DataFrame, left_id: str, key: str,
                                .withColumn("_lid", F.lit(None).cast(lt.schema["_lid"].dataType))))
     w = Window.partitionBy("_k", "_b").orderBy("_t", "_kind")
     right_t = F.when(F.col("_kind") == _RIGHT, F.col("_t"))
-    inner = (events
-             .withColumn("_prev_in", F.last(right_t, ignorenulls=True)
-                         .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("_next_in", F.first(right_t, ignorenulls=True)
-                         .over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
-             .filter(F.col("_kind") == _LEFT)
-             .select("_lid", "_k", "_b", "_t", "_prev_in", "_next_in"))
-
-    # 2. nearest right time in an earlier or a later bucket
-    summary = rt.groupBy("_k", "_b").agg(F.max("_t").alias("_bmax"), F.min("_t").alias("_bmin"))
-    probes = (lt.select("_k", "_b").distinct()
-                .withColumn("_bmax", F.lit(None).cast("timestamp_ntz"))
-                .withColumn("_bmin", F.lit(None).cast("timestamp_ntz"))
-                .withColumn("_probe", F.lit(True)))
+    searched = (events
+                .withColumn("_prev_in", F.last(right_t, ignorenulls=True)
+                            .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .withColumn("_next_in", F.first(right_t, ignorenulls=True)
+                            .over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
+    inner = (searched.filter(F.col("_kind") == _LEFT)
+                     .select("_lid", "_k", "_b", "_t", "_prev_in", "_next_in"))
+
+    # 2. nearest right time in an earlier or a later bucket.  The per-bucket
+    # summary is aggregated from the events already partitioned by
+    # (key, bucket), so it needs no shuffle of its own; the window over it
+    # holds at most one row per bucket of a key.
+    summary = searched.groupBy("_k", "_b").agg(
+        F.max(right_t).alias("_bmax"), F.min(right_t).alias("_bmin"),
+        F.max((F.col("_kind") == _LEFT).cast("int")).alias("_has_left"))
     wk = Window.partitionBy("_k").orderBy("_b")
-    outer = (summary.withColumn("_probe", F.lit(False)).unionByName(probes)
+    outer = (summary
              .withColumn("_prev_out", F.max("_bmax").over(wk.rangeBetween(Window.unboundedPreceding, -1)))
              .withColumn("_next_out", F.min("_bmin").over(wk.rangeBetween(1, Window.unboundedFollowing)))
-             .filter("_probe")
+             .filter(F.col("_has_left") == 1)
              .select("_k", "_b", "_prev_out", "_next_out"))
 
     # 3. the smaller of the two gaps

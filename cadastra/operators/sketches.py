@@ -22,10 +22,13 @@ def approx_distinct_by(df: DataFrame, group: str, keys: list[str],
     estimate is small are counted exactly."""
     ident = F.xxhash64(*[F.col(k) for k in keys])
     approx = df.groupBy(group).agg(F.approx_count_distinct(ident, DISTINCT_RSD).alias("_approx"))
-    small = approx.filter(F.col("_approx") < EXACT_BELOW).select(group)
-    exact = (df.join(small, group, "left_semi").select(group, *keys).distinct()
-               .groupBy(group).agg(F.count("*").alias("_exact")))
-    return (approx.join(exact, group, "left")
+    small = approx.filter(F.col("_approx") < EXACT_BELOW).select(F.col(group).alias("_g"))
+    # A NULL group is a group of its own, so the joins are NULL-safe.
+    exact = (df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi")
+               .select(group, *keys).distinct()
+               .groupBy(group).agg(F.count("*").alias("_exact"))
+               .withColumnRenamed(group, "_g"))
+    return (approx.join(exact, approx[group].eqNullSafe(exact["_g"]), "left")
                   .select(group, F.coalesce("_exact", "_approx").cast("bigint").alias(out)))
 
 
