@@ -3,7 +3,8 @@ products, prune columns at the scan and push filters into it."""
 
 import pytest
 
-from cadastra.plans import jobs
+from cadastra.plans import jobs, owner_scores
+from cadastra.sources.registry import load_registry
 
 HEAVY = ["purchase_risk", "nearest_mortgage", "owner_score", "owner_score_by_year",
          "owner_portfolio", "holdings_per_case", "borrower_features_by_person",
@@ -29,7 +30,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 
 def test_filters_reach_the_scan(spark, data_root):
-    plan = plan_text(jobs.owner_score(spark, f"{data_root}/sf0.001"))
+    r = load_registry(spark, f"{data_root}/sf0.001")
+    plan = plan_text(owner_scores.owner_score(r.parties, r.cases, r.titles, r.seizures))
     scans = [line for line in plan.split("\n") if "ReadSchema: struct<case_id:string,name:string" in line]
     assert scans
     for fragment in ["IsNotNull(name)", "Not(EqualTo(name,0))", "Not(EqualTo(id_no,0))"]:
