@@ -20,7 +20,7 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
+def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 256) -> None:
     """Store ``df`` as Parquet partitioned by hash bucket of ``key``."""
     (df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
        .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path))
@@ -31,7 +31,7 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_by_key(spark: SparkSession, path: str, changes: DataFrame, key: str,
-                 buckets: int = 64) -> None:
+                 buckets: int = 256) -> None:
     """Upsert ``changes`` into the keyed table at ``path``: each change row
     replaces the stored row with its key, new keys are added, and no key is
     lost or duplicated.  Change keys must be unique."""

@@ -3,6 +3,7 @@ checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,16 +46,20 @@ def build_session(app_name: str = "cadastra", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``; the session must name one,
-    because executor-local folders do not survive a lost executor.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder).  On a cluster the session must name one, because executor-local
+    folders do not survive a lost executor.  A local-mode session without one
+    gets a new temporary folder: there, the one machine is the whole cluster.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; give the session a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; give the session a shared folder")
+        path = tempfile.mkdtemp(prefix="cadastra-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
