@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.functions import is_active, person_key
-from cadastra.operators.filters import HOLDER, parties_by_role, valid_parties
+from cadastra.functions import person_key
+from cadastra.operators.filters import HOLDER, active_records, parties_by_role, valid_parties
 
 
 def holder_rows(parties: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def holder_rows(parties: DataFrame) -> DataFrame:
 
 def active_title_count(parties: DataFrame, titles: DataFrame) -> DataFrame:
     """Pairs of a holder row and an active title on the same case, per person."""
-    per_case = titles.filter(is_active("status")).groupBy("case_id").agg(F.count("*").alias("_n"))
+    per_case = active_records(titles).groupBy("case_id").agg(F.count("*").alias("_n"))
     return (holder_rows(parties).join(per_case, "case_id")
             .groupBy("person_key").agg(F.sum("_n").cast("bigint").alias("title_count")))
 

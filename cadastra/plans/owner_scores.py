@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions import (
-    birth_period, birth_year, is_active, java_trim, key_id, nested_root, parse_share,
-    person_key, safe_divide,
+    birth_period, birth_year, java_trim, key_id, nested_root, parse_share, person_key,
+    safe_divide,
 )
 from cadastra.operators.filters import (
-    HOLDER, OBLIGOR, natural_persons, parties_by_role, valid_parties,
+    HOLDER, OBLIGOR, active_records, natural_persons, parties_by_role, valid_parties,
+)
+from cadastra.operators.linking import (
+    confirmed_seizures, enrich_with_default, flag_by_membership, owner_holdings,
 )
-from cadastra.operators.linking import confirmed_seizures, flag_by_membership, owner_holdings
 
 PERIOD_BASE = 190001      # score periods count from January 1900 (yyyyMM)
 YEAR_BASE = 1900          # the yearly score counts from 1900
@@ -84,7 +86,7 @@ def active_mortgage_count(parties: DataFrame, mortgages: DataFrame,
     """Pairs of a valid obligor row and an active mortgage on its case, per person.
 
     Mortgages are counted per case first, so nothing fans out before the sum."""
-    per_case = mortgages.filter(is_active("status")).groupBy("case_id").agg(F.count("*").alias("_n"))
+    per_case = active_records(mortgages).groupBy("case_id").agg(F.count("*").alias("_n"))
     return (obligor_rows(parties, style).join(per_case, "case_id")
             .groupBy("person_key").agg(F.sum("_n").cast("bigint").alias("mortgage_count")))
 
@@ -115,11 +117,10 @@ def owner_score_by_year(parties: DataFrame, cases: DataFrame, titles: DataFrame,
                     .filter(F.col("_year") >= YEAR_BASE)
                     .select("person_key", nested_root(b * F.lit(DAMPING_SCALE), 4).alias("score")))
     confirmed = confirmed_case_ids(cases, seizures).withColumn("_hit", F.lit(1))
-    obligors = obligor_rows(parties, "obligor").join(confirmed, "case_id", "left") \
-        .select("person_key", F.coalesce("_hit", F.lit(0)).alias("_flag"))
-    return (scored.join(obligors, "person_key", "left")
-                  .select("person_key", "score",
-                          F.coalesce("_flag", F.lit(0)).cast("int").alias("seized")))
+    obligors = enrich_with_default(obligor_rows(parties, "obligor"), confirmed, "case_id", {"_hit": 0}) \
+        .select("person_key", F.col("_hit").alias("_flag"))
+    return (enrich_with_default(scored, obligors, "person_key", {"_flag": 0})
+            .select("person_key", "score", F.col("_flag").cast("int").alias("seized")))
 
 
 def owner_portfolio(parties: DataFrame, titles: DataFrame, mortgages: DataFrame,
@@ -131,8 +132,8 @@ def owner_portfolio(parties: DataFrame, titles: DataFrame, mortgages: DataFrame,
     per-person totals are one grouped aggregation with map-side combine."""
     rows = (valid_parties(parties).filter(F.col("role").isin(HOLDER, OBLIGOR))
             .select(person_key("lookup").alias("person_key"), "role", "case_id"))
-    titles_per_case = titles.filter(is_active("status")).groupBy("case_id").agg(F.count("*").alias("_nt"))
-    loans_per_case = mortgages.filter(is_active("status")).groupBy("case_id").agg(F.count("*").alias("_nm"))
+    titles_per_case = active_records(titles).groupBy("case_id").agg(F.count("*").alias("_nt"))
+    loans_per_case = active_records(mortgages).groupBy("case_id").agg(F.count("*").alias("_nm"))
     confirmed = confirmed_case_ids(cases, seizures).withColumn("_conf", F.lit(1))
     joined = (rows.join(titles_per_case, "case_id", "left")
                   .join(loans_per_case, "case_id", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions import lookup_key, parse_decimal, parse_timestamp, safe_divide, term_years
 from cadastra.operators.asof import nearest_gaps, nearest_in_time
-from cadastra.operators.filters import ownership_cases, valid_parties
+from cadastra.operators.filters import ownership_cases, positive_values, valid_parties
 from cadastra.operators.linking import flag_by_membership, seizure_units, settled_mortgages
 
 PRICE_UNITS_PER_AMOUNT_UNIT = 10000.0  # mortgage amounts are in units of 10,000 yuan
@@ -69,9 +69,7 @@ def purchase_risk(cases: DataFrame, mortgages: DataFrame, titles: DataFrame,
     ``price_to_loan`` is price / 10,000 / amount and ``annual_ratio`` further
     divides by the term in whole years (NULL for a zero-year term)."""
     near = nearest_mortgage_rows(cases, mortgages)
-    priced = (titles.withColumn("price_v", parse_decimal("price"))
-                    .filter(F.col("price_v") > 0)
-                    .select("case_id", "price_v"))
+    priced = positive_values(titles, "price").select("case_id", parse_decimal("price").alias("price_v"))
     price_in_amount_units = safe_divide(F.col("price_v"), F.lit(PRICE_UNITS_PER_AMOUNT_UNIT))
     years = term_years("start_at", "end_at")
     rows = (near.join(priced, "case_id")

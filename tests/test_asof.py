@@ -3,10 +3,8 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from cadastra.operators.asof import nearest_gaps, nearest_in_time
-from tests.conftest import rows_of
 
 BASE = dt.datetime(2016, 1, 1)
 

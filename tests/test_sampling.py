@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from cadastra.operators.sampling import approx_stratified_sample, stratified_sample_exact
 

@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from cadastra.operators.sketches import approx_distinct_by, approx_quartiles
 

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from cadastra.operators.linking import case_seizure_flag
 from cadastra.sources.csv import write_quoted_csv
