@@ -12,6 +12,8 @@ def spark():
     session = build_session(
         "cadastra-tests", master="local[4]", shuffle_partitions=8,
         extra_conf={"spark.checkpoint.dir": f"{scratch}/checkpoints",
+                    "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+                    "spark.sql.warehouse.dir": f"{scratch}/warehouse",
                     "spark.sql.session.timeZone": "UTC"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
