@@ -16,8 +16,8 @@ from cadastra.functions.keys import (
     fullwidth_key, holder_key, key_id, lookup_key, obligor_key, owner_key, person_key, plain_key,
 )
 from cadastra.functions.measures import (
-    documented_weight, nested_root, ownership_weight, round_to_bucket, safe_divide,
-    term_years, time_gap_ms,
+    documented_weight, millis_between, nested_root, ownership_weight, round_to_bucket,
+    safe_divide, term_years, time_gap_ms, wall_clock_micros,
 )
 
 __all__ = [
@@ -26,6 +26,6 @@ __all__ = [
     "first_number", "name_fullwidth", "name_lookup", "name_no_commas", "name_position",
     "scrub_line_breaks", "strip_date_tags",
     "fullwidth_key", "holder_key", "key_id", "lookup_key", "obligor_key", "owner_key", "person_key", "plain_key",
-    "documented_weight", "nested_root", "ownership_weight", "round_to_bucket", "safe_divide",
+    "documented_weight", "millis_between", "nested_root", "wall_clock_micros", "ownership_weight", "round_to_bucket", "safe_divide",
     "term_years", "time_gap_ms",
 ]

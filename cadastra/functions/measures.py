@@ -8,16 +8,33 @@ from pyspark.sql import functions as F
 from cadastra.functions.parse import _col, parse_decimal
 
 MS_PER_365_DAY_YEAR = 31536000000.0
+MICROS_PER_DAY = 86400000000
+
+
+def wall_clock_micros(t: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a timestamp_ntz, counted on the
+    wall clock: no session time zone takes part."""
+    t = _col(t)
+    return (F.unix_date(F.to_date(t)).cast("bigint") * F.lit(MICROS_PER_DAY)
+            + F.hour(t).cast("bigint") * F.lit(3600000000)
+            + F.minute(t).cast("bigint") * F.lit(60000000)
+            + (F.date_part(F.lit("SECOND"), t) * F.lit(1000000)).cast("bigint"))
+
+
+def millis_between(a: Column | str, b: Column | str) -> Column:
+    """Signed whole milliseconds from a to b (truncated toward zero)."""
+    us = wall_clock_micros(b) - wall_clock_micros(a)
+    return (F.signum(us) * F.floor(F.abs(us) / F.lit(1000))).cast("bigint")
 
 
 def time_gap_ms(a: Column | str, b: Column | str) -> Column:
     """Absolute difference of two timestamps in milliseconds."""
-    return F.abs(F.timestamp_diff("MILLISECOND", _col(a), _col(b)))
+    return F.abs(millis_between(a, b))
 
 
 def term_years(start: Column | str, end: Column | str) -> Column:
     """Signed term in 365-day years, halves rounded toward +infinity."""
-    ms = F.timestamp_diff("MILLISECOND", _col(start), _col(end))
+    ms = millis_between(start, end)
     return F.floor(ms / F.lit(MS_PER_365_DAY_YEAR) + F.lit(0.5)).cast("bigint")
 
 

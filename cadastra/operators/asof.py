@@ -25,13 +25,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastra.functions.measures import millis_between, wall_clock_micros
+
 DAY_SECONDS = 86400
 _LEFT, _RIGHT = 1, 0
 
 
 def _bucket(t, seconds: int):
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.floor(F.timestamp_diff("SECOND", epoch, t) / F.lit(seconds)).cast("bigint")
+    return F.floor(wall_clock_micros(t) / F.lit(seconds * 1000000)).cast("bigint")
 
 
 def nearest_gaps(left: DataFrame, right: DataFrame, left_id: str, key: str,
@@ -81,8 +82,8 @@ def nearest_gaps(left: DataFrame, right: DataFrame, left_id: str, key: str,
     both = inner.join(outer, ["_k", "_b"])
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_out"))
     nxt = F.coalesce(F.col("_next_in"), F.col("_next_out"))
-    gap_prev = F.timestamp_diff("MILLISECOND", prev, F.col("_t"))
-    gap_next = F.timestamp_diff("MILLISECOND", F.col("_t"), nxt)
+    gap_prev = millis_between(prev, F.col("_t"))
+    gap_next = millis_between(F.col("_t"), nxt)
     return (both.select("_lid", "_k", "_t", prev.alias("_prev"), nxt.alias("_next"),
                         F.least(gap_prev, gap_next).alias("gap_ms"))
                 .filter(F.col("gap_ms").isNotNull())
@@ -99,8 +100,8 @@ def nearest_in_time(left: DataFrame, right: DataFrame, left_id: str, key: str,
     Output: ``left_id``, ``key``, ``gap_ms`` and all right columns except the
     key."""
     gaps = nearest_gaps(left, right, left_id, key, left_time, right_time, bucket_seconds)
-    gap_prev = F.timestamp_diff("MILLISECOND", F.col("_prev"), F.col("_t"))
-    gap_next = F.timestamp_diff("MILLISECOND", F.col("_t"), F.col("_next"))
+    gap_prev = millis_between(F.col("_prev"), F.col("_t"))
+    gap_next = millis_between(F.col("_t"), F.col("_next"))
     targets = gaps.select(
         left_id, key, "gap_ms",
         F.explode(F.array_compact(F.array(

@@ -112,3 +112,18 @@ def test_java_trim_keeps_inner_text(spark):
 def test_unknown_key_style(style):
     with pytest.raises(ValueError):
         C.person_key(style)
+
+
+def test_gaps_ignore_the_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2016-03-13 01:00:00", "2016-03-13 03:00:00.5"),
+                                    ("2016-03-13 02:30:00", "2016-03-13 02:00:00"),
+                                    ("1969-12-31 23:59:59.5", "1970-01-01 00:00:00")], "a string, b string")
+        got = [tuple(r) for r in df.select(
+            C.millis_between(C.parse_timestamp("a"), C.parse_timestamp("b")),
+            C.time_gap_ms(C.parse_timestamp("a"), C.parse_timestamp("b"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [(7200500, 7200500), (-1800000, 1800000), (500, 500)]
