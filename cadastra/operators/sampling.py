@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastra.session import materialize
+
 HASH_BUCKET_BITS = 16
 
 
@@ -38,11 +40,14 @@ def stratified_sample_exact(df: DataFrame, label: str, fractions: dict, seed: in
     cols = df.columns
     lab = F.col(label)
     frac = _fraction_of(lab, fractions)
-    hashed = (df.withColumn("_frac", F.when(frac.isNotNull(), frac).otherwise(
-                  F.raise_error(F.concat(F.lit("no sampling fraction for class "),
-                                         lab.cast("string")))))
-                .withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols]))
-                .withColumn("_b", F.shiftrightunsigned("_h", 64 - HASH_BUCKET_BITS)))
+    # The rows are read twice (bucket counts, then the pick), so they are
+    # computed once and kept in the shared folder.
+    hashed = materialize(
+        df.withColumn("_frac", F.when(frac.isNotNull(), frac).otherwise(
+              F.raise_error(F.concat(F.lit("no sampling fraction for class "),
+                                     lab.cast("string")))))
+          .withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols]))
+          .withColumn("_b", F.shiftrightunsigned("_h", 64 - HASH_BUCKET_BITS)))
     counts = hashed.groupBy(label, "_b").agg(F.count("*").alias("_cnt"), F.first("_frac").alias("_frac"))
     per_class = Window.partitionBy(label)
     in_order = per_class.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,6 +21,7 @@ from cadastra.operators.linking import (
     borrower_seizure_flag, collateral_seizure_flag, flag_by_membership,
 )
 from cadastra.operators.sampling import stratified_sample_exact
+from cadastra.session import materialize
 
 FEATURE_COLUMNS = ["raw_price_to_loan", "annual_amount", "weighted_properties", "loan_count"]
 BALANCE_FRACTIONS = {1: 1.0, 0: 0.01}
@@ -90,8 +91,10 @@ def loan_rows(parties: DataFrame, titles: DataFrame, mortgages: DataFrame,
         pairs = flag_by_membership(pairs, flags.select("unit_id"), "unit_id")
     else:
         raise ValueError("label_by must be 'person' or 'unit'")
-    return pairs.select("name", "id_no", *wcols, "price", "amount", "start_at", "end_at",
-                        "seized").distinct()
+    # Loan rows feed both the per-person totals and the rows they are joined
+    # back to, so they are computed once.
+    return materialize(pairs.select("name", "id_no", *wcols, "price", "amount", "start_at",
+                                    "end_at", "seized").distinct())
 
 
 def _weight(weights: str):

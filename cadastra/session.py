@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the package is written for: adaptive execution so
 # joins pick broadcast or sort-merge from runtime sizes, skew splitting for the
@@ -63,6 +63,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder.
+
+    Used where a plan reads one intermediate result several times (a count
+    pass and a pick pass, a total joined back to its rows): without it each
+    consumer would recompute the whole upstream plan.  The result survives
+    lost executors, unlike cached blocks."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_subdir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
