@@ -34,31 +34,34 @@ def case_history_chain(links: DataFrame, max_rounds: int = 64) -> DataFrame:
                   .select("case_id", "ptr", F.lit(1).alias("depth"),
                           F.coalesce("_end", F.lit(True)).alias("done"))
                   .checkpoint())
-    finished = state.filter("done").select("case_id", F.col("ptr").alias("root_case_id"), "depth")
+    # Finished cases keep their root in ``ptr``; active cases point ahead.
+    finished = [state.filter("done").select("case_id", "ptr", "depth")]
     active = state.filter(~F.col("done")).select("case_id", "ptr", "depth")
-    done_parts = [finished]
+    remaining = active.count()
     for _ in range(max_rounds):
-        if active.isEmpty():
+        if remaining == 0:
             break
-        # The pointer's own state: either finished (its root is known) or
-        # still active (jump to its pointer).
-        lookup = (state.select(F.col("case_id").alias("ptr"), F.col("ptr").alias("_ptr2"),
-                               F.col("depth").alias("_d2"), F.col("done").alias("_done2")))
+        # Every case's latest state: the finished pieces and the active set.
+        latest = active.withColumn("done", F.lit(False))
+        for part in finished:
+            latest = latest.unionByName(part.withColumn("done", F.lit(True)))
+        lookup = latest.select(F.col("case_id").alias("ptr"), F.col("ptr").alias("_ptr2"),
+                               F.col("depth").alias("_d2"), F.col("done").alias("_done2"))
         stepped = (active.join(lookup, "ptr")
                          .select("case_id", F.col("_ptr2").alias("ptr"),
                                  (F.col("depth") + F.col("_d2")).alias("depth"),
                                  F.col("_done2").alias("done"))
                          .checkpoint())
-        newly = stepped.filter("done")
-        if newly.isEmpty():
-            break
-        done_parts.append(newly.select("case_id", F.col("ptr").alias("root_case_id"), "depth"))
+        still_active = stepped.filter(~F.col("done")).count()
+        if still_active == remaining:
+            break  # nothing finished this round: the rest are on or lead into cycles
+        remaining = still_active
+        finished.append(stepped.filter("done").select("case_id", "ptr", "depth"))
         active = stepped.filter(~F.col("done")).select("case_id", "ptr", "depth")
-        state = (state.join(stepped.select("case_id"), "case_id", "left_anti")
-                      .unionByName(stepped).checkpoint())
-    result = done_parts[0]
-    for part in done_parts[1:]:
+    result = finished[0]
+    for part in finished[1:]:
         result = result.unionByName(part)
-    cycles = active.select("case_id", F.lit(None).cast("string").alias("root_case_id"),
+    cycles = active.select("case_id", F.lit(None).cast("string").alias("ptr"),
                            F.lit(None).cast("int").alias("depth"))
-    return result.unionByName(cycles).select("case_id", "root_case_id", F.col("depth").cast("int"))
+    return (result.unionByName(cycles)
+                  .select("case_id", F.col("ptr").alias("root_case_id"), F.col("depth").cast("int")))

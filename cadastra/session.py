@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.files.maxPartitionBytes": "128MB",
+    # Checkpoint files of materialised intermediates are removed once no
+    # DataFrame refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming de-duplication keeps one entry per distinct key; RocksDB keeps
     # that state on disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
