@@ -32,3 +32,12 @@ def test_chains_roots_and_cycles(spark):
     got = {r["case_id"]: (r["root_case_id"], r["depth"]) for r in case_history_chain(df).collect()}
     assert got == brute(edges)
     assert got["c299"] == ("c0", 299) and got["y0"] == (None, None) and got["z1"] == ("legacy", 1)
+
+
+def test_chains_on_the_registry_links(spark, data_root):
+    from cadastra.sources.registry import read_table
+
+    links = read_table(spark, f"{data_root}/sf0.01", "case_links")
+    edges = [(r.case_id, r.prior_case_id) for r in links.select("case_id", "prior_case_id").collect()]
+    got = {r["case_id"]: (r["root_case_id"], r["depth"]) for r in case_history_chain(links).collect()}
+    assert got == brute(edges)
