@@ -41,3 +41,23 @@ def test_seizure_flags_equal_batch_labels(spark, data_root, scratch_dir):
     streams.track_seizure_flags(spark, cases, src, f"{scratch_dir}/flags", f"{scratch_dir}/ck")
     got = sorted(streams.current_seizure_flags(spark, cases, f"{scratch_dir}/flags").collect())
     assert got == sorted(case_seizure_flag(cases, seizures).collect())
+
+
+def test_ingest_stopped_mid_stream_resumes_exactly(spark, data_root, scratch_dir):
+    import time
+
+    cases = read_table(spark, f"{data_root}/sf0.01", "cases")
+    src = f"{scratch_dir}/in"
+    write_quoted_csv(cases.repartition(6), src, mode="append")
+    q = streams.ingest_cases(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/ck",
+                             wait=False, max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while q.isActive and q.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    partial = spark.read.parquet(f"{scratch_dir}/out").count()
+    streams.ingest_cases(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    out = spark.read.parquet(f"{scratch_dir}/out")
+    assert partial <= cases.count()
+    assert out.count() == cases.count()
+    assert out.select("case_id").distinct().count() == cases.count()
