@@ -17,7 +17,8 @@ events:
    (key, time), so ties are all kept and nothing else is paired.
 
 Every shuffle is keyed by (key, bucket) or (key, time), so a key that holds a
-third of all rows is still spread over many tasks.
+third of all rows is still spread over many tasks.  The sorted events are
+materialised once, so both inputs are read a single time.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.functions.measures import millis_between, wall_clock_micros
+from cadastra.session import materialize
 
 DAY_SECONDS = 86400
 _LEFT, _RIGHT = 1, 0
@@ -35,28 +37,28 @@ def _bucket(t, seconds: int):
     return F.floor(wall_clock_micros(t) / F.lit(seconds * 1000000)).cast("bigint")
 
 
-def nearest_gaps(left: DataFrame, right: DataFrame, left_id: str, key: str,
-                 left_time: str, right_time: str,
-                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Per left row: ``left_id``, ``key``, its time as ``_t``, and the nearest
-    right time before (``_prev``) and after (``_next``) plus ``gap_ms``.
-
-    Left rows with no right row on their key are dropped.  ``left_id`` must
-    identify left rows uniquely."""
+def _search(left: DataFrame, right: DataFrame, left_id: str, key: str, left_time: str,
+            right_time: str, bucket_seconds: int, carry: list[str] | None):
+    """The sorted-event search.  Returns the searched events (right events
+    carry the ``carry`` columns in ``_r``) and the per-left-row gaps."""
     lt = left.filter(F.col(key).isNotNull() & F.col(left_time).isNotNull()).select(
         F.col(left_id).alias("_lid"), F.col(key).alias("_k"), F.col(left_time).alias("_t"))
-    rt = right.filter(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(right_time).alias("_t"))
-    lt = lt.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
-    rt = rt.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
+    rsel = [F.col(key).alias("_k"), F.col(right_time).alias("_t")]
+    if carry:
+        rsel.append(F.struct(*[F.col(c) for c in carry]).alias("_r"))
+    rt = right.filter(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(*rsel)
+    lt = lt.withColumn("_b", _bucket(F.col("_t"), bucket_seconds)).withColumn("_kind", F.lit(_LEFT))
+    rt = rt.withColumn("_b", _bucket(F.col("_t"), bucket_seconds)).withColumn("_kind", F.lit(_RIGHT))
+    if carry:
+        lt = lt.withColumn("_r", F.lit(None).cast(rt.schema["_r"].dataType))
 
     # 1. nearest right time inside the same bucket
-    events = (lt.withColumn("_kind", F.lit(_LEFT))
-                .unionByName(rt.withColumn("_kind", F.lit(_RIGHT))
-                               .withColumn("_lid", F.lit(None).cast(lt.schema["_lid"].dataType))))
+    events = lt.unionByName(rt.withColumn("_lid", F.lit(None).cast(lt.schema["_lid"].dataType)))
     w = Window.partitionBy("_k", "_b").orderBy("_t", "_kind")
     right_t = F.when(F.col("_kind") == _RIGHT, F.col("_t"))
-    searched = (events
+    # The searched events feed three consumers (left rows, bucket summaries,
+    # tie rows); they are computed once, so the inputs are read only once.
+    searched = materialize(events
                 .withColumn("_prev_in", F.last(right_t, ignorenulls=True)
                             .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                 .withColumn("_next_in", F.first(right_t, ignorenulls=True)
@@ -84,11 +86,22 @@ def nearest_gaps(left: DataFrame, right: DataFrame, left_id: str, key: str,
     nxt = F.coalesce(F.col("_next_in"), F.col("_next_out"))
     gap_prev = millis_between(prev, F.col("_t"))
     gap_next = millis_between(F.col("_t"), nxt)
-    return (both.select("_lid", "_k", "_t", prev.alias("_prev"), nxt.alias("_next"),
+    gaps = (both.select("_lid", "_k", "_t", prev.alias("_prev"), nxt.alias("_next"),
                         F.least(gap_prev, gap_next).alias("gap_ms"))
-                .filter(F.col("gap_ms").isNotNull())
-                .withColumnRenamed("_lid", left_id)
-                .withColumnRenamed("_k", key))
+                .filter(F.col("gap_ms").isNotNull()))
+    return searched, gaps
+
+
+def nearest_gaps(left: DataFrame, right: DataFrame, left_id: str, key: str,
+                 left_time: str, right_time: str,
+                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Per left row: ``left_id``, ``key``, its time as ``_t``, and the nearest
+    right time before (``_prev``) and after (``_next``) plus ``gap_ms``.
+
+    Left rows with no right row on their key are dropped.  ``left_id`` must
+    identify left rows uniquely."""
+    _, gaps = _search(left, right, left_id, key, left_time, right_time, bucket_seconds, None)
+    return gaps.withColumnRenamed("_lid", left_id).withColumnRenamed("_k", key)
 
 
 def nearest_in_time(left: DataFrame, right: DataFrame, left_id: str, key: str,
@@ -98,15 +111,19 @@ def nearest_in_time(left: DataFrame, right: DataFrame, left_id: str, key: str,
     absolute time gap of that left row, ties kept.
 
     Output: ``left_id``, ``key``, ``gap_ms`` and all right columns except the
-    key."""
-    gaps = nearest_gaps(left, right, left_id, key, left_time, right_time, bucket_seconds)
+    key.  Right rows ride along in the sorted events, so the right input is
+    computed once; the tie rows are joined back from those events on
+    (key, exact time)."""
+    carry = [c for c in right.columns if c != key]
+    searched, gaps = _search(left, right, left_id, key, left_time, right_time, bucket_seconds, carry)
     gap_prev = millis_between(F.col("_prev"), F.col("_t"))
     gap_next = millis_between(F.col("_t"), F.col("_next"))
     targets = gaps.select(
-        left_id, key, "gap_ms",
+        F.col("_lid").alias(left_id), "_k", "gap_ms",
         F.explode(F.array_compact(F.array(
             F.when(gap_prev == F.col("gap_ms"), F.col("_prev")),
             F.when(gap_next == F.col("gap_ms"), F.col("_next"))))).alias("_target"))
-    r = right.filter(F.col(key).isNotNull() & F.col(right_time).isNotNull()) \
-             .withColumn("_target", F.col(right_time))
-    return targets.join(r, [key, "_target"]).drop("_target")
+    rights = (searched.filter(F.col("_kind") == _RIGHT)
+                      .select("_k", F.col("_t").alias("_target"), "_r"))
+    return (targets.join(rights, ["_k", "_target"])
+                   .select(left_id, F.col("_k").alias(key), "gap_ms", "_r.*"))
