@@ -48,6 +48,6 @@ def registry_refresh(r: Registry, out_root: str, run_at: dt.datetime) -> DataFra
         written.append((f"extract_{table}", path, n))
     for name, df in refresh_results(r).items():
         path = csv.run_stamped_export(df, f"{out_root.rstrip('/')}/{name}", f"{name}_", run_at)
-        n = csv.text_scan(spark, path).count()
+        n = csv.read_quoted_csv(spark, path, df.schema).count()
         written.append((name, path, n))
     return spark.createDataFrame(written, SUMMARY_SCHEMA)
