@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from cadastra.operators import filters
 from cadastra.operators.linking import enrich_with_default
