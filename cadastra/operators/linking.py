@@ -16,6 +16,7 @@ from cadastra.functions import is_active, parse_decimal, parse_timestamp
 from cadastra.operators.filters import (
     HOLDER, OBLIGOR, ownership_cases, parties_by_role, valid_parties,
 )
+from cadastra.session import materialize
 
 
 def party_rights(parties: DataFrame, rights: DataFrame, role: str,
@@ -77,9 +78,11 @@ def flag_by_membership(df: DataFrame, keys: DataFrame, on: list[str] | str,
                        flag: str = "seized") -> DataFrame:
     """Add an int column that is 1 when the row's key is among ``keys``.
 
-    ``keys`` is deduplicated first, so the left side is never multiplied."""
+    ``keys`` is deduplicated first, so the left side is never multiplied, and
+    materialised, so a hot key on the left can be split by adaptive skew
+    handling (or the key set broadcast when it is small)."""
     on = [on] if isinstance(on, str) else on
-    marked = keys.select(*on).distinct().withColumn("_hit", F.lit(1))
+    marked = materialize(keys.select(*on).distinct().withColumn("_hit", F.lit(1)))
     return (df.join(marked, on, "left")
               .withColumn(flag, F.coalesce(F.col("_hit"), F.lit(0)).cast("int"))
               .drop("_hit"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions import person_key
 from cadastra.operators.filters import HOLDER, active_records, parties_by_role, valid_parties
+from cadastra.session import materialize
 
 
 def holder_rows(parties: DataFrame) -> DataFrame:
@@ -26,5 +27,7 @@ def active_title_count(parties: DataFrame, titles: DataFrame) -> DataFrame:
 def holdings_per_case(parties: DataFrame, titles: DataFrame) -> DataFrame:
     """Each holder row whose person holds an active title: its case id and the
     person's active title count.  Co-holders and repeated rows repeat."""
-    counts = active_title_count(parties, titles)
+    # Per-person counts are materialised so the join back can split a hot
+    # holder (a large lender) over many tasks.
+    counts = materialize(active_title_count(parties, titles))
     return holder_rows(parties).join(counts, "person_key").select("case_id", "title_count")

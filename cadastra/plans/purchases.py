@@ -15,6 +15,7 @@ from cadastra.functions import lookup_key, parse_decimal, parse_timestamp, safe_
 from cadastra.operators.asof import nearest_gaps, nearest_in_time
 from cadastra.operators.filters import ownership_cases, positive_values, valid_parties
 from cadastra.operators.linking import flag_by_membership, seizure_units, settled_mortgages
+from cadastra.session import materialize
 
 PRICE_UNITS_PER_AMOUNT_UNIT = 10000.0  # mortgage amounts are in units of 10,000 yuan
 
@@ -93,8 +94,8 @@ def purchase_party_report(risk: DataFrame, parties: DataFrame, owner_scores: Dat
     """Purchase risk rows with each valid party on the purchase case (any role),
     keyed by the consistent lookup key, and that key's owner score and label."""
     p = valid_parties(parties).select("case_id", lookup_key("name", "id_no").alias("person_key"))
-    scores = owner_scores.select("person_key", F.col("score").alias("owner_score"),
-                                 F.col("seized").alias("owner_seized"))
+    scores = materialize(owner_scores.select("person_key", F.col("score").alias("owner_score"),
+                                             F.col("seized").alias("owner_seized")))
     return (risk.join(p, "case_id")
                 .join(scores, "person_key", "left")
                 .select("case_id", "seized", "unit_id", "price_to_loan", "annual_ratio",

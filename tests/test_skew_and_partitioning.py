@@ -83,3 +83,40 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", old)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert before == after
+
+
+def test_a_hot_holder_is_split_over_tasks(spark):
+    """A made-up lender holds two thirds of all holder rows; with broadcasts
+    off and small skew thresholds the join back is split."""
+    from cadastra.plans.holdings import holdings_per_case
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = []
+        for i in range(12000):
+            name, idn = ("Fund", "ORG1") if i % 3 else (f"N{i}", f"ID{i}")
+            rows.append((f"P{i}", f"C{i}", name, idn, "qlr", None, "0", "0", "1", None, "0", "1"))
+        parties = spark.createDataFrame(rows, text_schema("parties"))
+        titles = spark.createDataFrame([(f"T{i}", "U", f"C{i}", None, "1", "1")
+                                        for i in range(0, 12000, 2)], text_schema("titles"))
+        df = holdings_per_case(parties, titles)
+        got = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    hot_rows = sum(1 for i in range(12000) if i % 3)
+    hot_titles = sum(1 for i in range(0, 12000, 2) if i % 3)
+    assert sum(1 for r in got if r["title_count"] == hot_titles) == hot_rows
+    assert "SortMergeJoin(skew=true)" in plan
