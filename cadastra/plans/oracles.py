@@ -349,7 +349,78 @@ ACTIVE_RECORD_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE {integer_sql('status')} = 1) AS active_rows, "
     f"count(*) AS all_rows FROM {t}" for t in ["cases", "titles", "mortgages"])
 
+VALID_PARTIES_SQL = f"SELECT * FROM parties p WHERE {valid_sql('p')}"
+
+NATURAL_PERSONS_SQL = "SELECT * FROM parties WHERE id_type IS NULL OR id_type NOT IN ('6', '7')"
+
+FULL_LENGTH_IDS_SQL = f"SELECT * FROM parties WHERE length({trim_sql('id_no')}) = 18"
+
+FIND_PERSON_SQL = "SELECT * FROM parties WHERE contains(id_no, '19790612')"
+
+CLEAN_NAMES_SQL = f"""
+SELECT party_id, replace(name, ',', '') AS name_no_commas, replace(name, ',', '，') AS name_fullwidth,
+       {trim_sql("replace(name, ',', '，')")} AS name_lookup
+FROM parties
+"""
+
+PERSON_KEYS_SQL = f"""
+SELECT p.party_id, {owner_key_sql('p')} AS owner_key, {obligor_key_sql('p')} AS obligor_key,
+       {lookup_key_sql('p')} AS lookup_key, {holder_key_sql('p')} AS holder_key,
+       (p.name || p.id_no) AS plain_key, split_part({owner_key_sql('p')}, '^', 2) AS key_id
+FROM parties p
+"""
+
+STRIP_DATE_TAGS_SQL = """
+SELECT party_id, regexp_replace(name, '<[0-9]+.[0-9]+.[0-9]+>', '', 'gs') AS name_clean FROM parties
+"""
+
+NORMALIZE_RIGHT_TYPES_SQL = f"SELECT case_id, {right_code_sql('right_type')} AS right_code FROM cases"
+
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT mortgage_id, {timestamp_sql('start_at')} AS start_at, {timestamp_sql('end_at')} AS end_at,
+       {timestamp_sql('cancelled_at')} AS cancelled_at
+FROM mortgages
+"""
+
+SHARE_NOTE_NUMBERS_SQL = r"""
+SELECT party_id, NULLIF(regexp_extract(share_note, '-?[0-9]+(\.[0-9]+)?'), '') AS first_number,
+       CAST(strpos(share_note, name) - 1 AS INTEGER) AS name_position
+FROM parties WHERE share_note IS NOT NULL
+"""
+
+PRICE_BUCKETS_SQL = f"""
+SELECT title_id, floor({decimal_sql('price')} / 10.0 + 0.5) * 10.0 AS price_bucket FROM titles
+"""
+
+OWNERSHIP_WEIGHTS_SQL = f"SELECT party_id, {_NATURE_WEIGHT} AS weight FROM parties"
+
+SCRUB_LINE_BREAKS_SQL = "SELECT mortgage_id, replace(debtor, chr(13) || chr(10), ' ') AS debtor FROM mortgages"
+
+DEDUPE_PARTIES_SQL = "SELECT DISTINCT * FROM parties"
+
+ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {first} AS row_id, {c} AS ref_value "
+    f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT case_id FROM cases WHERE case_id IS NOT NULL)"
+    for t, c, first in [("parties", "case_id", "party_id"), ("titles", "case_id", "title_id"),
+                        ("mortgages", "case_id", "mortgage_id"), ("seizures", "case_id", "seizure_id"),
+                        ("case_links", "case_id", "link_id"), ("case_links", "prior_case_id", "link_id")])
+
 ORACLE_SQL: dict[str, str] = {
+    "valid_parties": VALID_PARTIES_SQL,
+    "natural_persons": NATURAL_PERSONS_SQL,
+    "full_length_ids": FULL_LENGTH_IDS_SQL,
+    "find_person": FIND_PERSON_SQL,
+    "clean_names": CLEAN_NAMES_SQL,
+    "person_keys": PERSON_KEYS_SQL,
+    "strip_date_tags": STRIP_DATE_TAGS_SQL,
+    "normalize_right_types": NORMALIZE_RIGHT_TYPES_SQL,
+    "parse_timestamps": PARSE_TIMESTAMPS_SQL,
+    "share_note_numbers": SHARE_NOTE_NUMBERS_SQL,
+    "price_buckets": PRICE_BUCKETS_SQL,
+    "ownership_weights": OWNERSHIP_WEIGHTS_SQL,
+    "scrub_line_breaks": SCRUB_LINE_BREAKS_SQL,
+    "dedupe_parties": DEDUPE_PARTIES_SQL,
+    "orphan_references": ORPHAN_REFERENCES_SQL,
     "purchase_risk": PURCHASE_RISK_SQL,
     "settled_mortgages": SETTLED_MORTGAGES_SQL,
     "nearest_mortgage": NEAREST_MORTGAGE_SQL,
