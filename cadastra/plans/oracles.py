@@ -12,6 +12,7 @@ from cadastra.plans.oracle_text import (
     obligor_key_sql, owner_key_sql, right_code_sql, share_sql, timestamp_sql, trim_sql,
     valid_sql, years_sql,
 )
+from cadastra.sources.registry import DECIMAL_COLUMNS, LAYOUTS, TIME_COLUMNS
 
 PURCHASE_RISK_SQL = (Path(__file__).parent / "purchase_risk.sql").read_text()
 
@@ -405,7 +406,67 @@ ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
                         ("mortgages", "case_id", "mortgage_id"), ("seizures", "case_id", "seizure_id"),
                         ("case_links", "case_id", "link_id"), ("case_links", "prior_case_id", "link_id")])
 
+def _typed_check(table: str, column: str) -> str | None:
+    if column in TIME_COLUMNS.get(table, []):
+        return timestamp_sql(column)
+    if column in DECIMAL_COLUMNS.get(table, []):
+        return decimal_sql(column)
+    return None
+
+
+def _quality_rows(table: str) -> str:
+    parts = []
+    for column in LAYOUTS[table]:
+        parsed = _typed_check(table, column)
+        bad = (f"count(*) FILTER (WHERE {column} IS NOT NULL AND {parsed} IS NULL)"
+               if parsed else "0")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+            f"count(*) FILTER (WHERE {column} IS NULL) AS null_count, {bad} AS unparseable_count, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicate_rows "
+            f"FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+REGISTRY_QUALITY_REPORT_SQL = " UNION ALL ".join(_quality_rows(t) for t in LAYOUTS)
+
+QUARANTINE_BAD_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {LAYOUTS[t][0]} AS row_id, '{c}' AS column_name, {c} AS raw_value "
+    f"FROM {t} WHERE {c} IS NOT NULL AND {_typed_check(t, c)} IS NULL"
+    for t in ["cases", "parties", "titles", "mortgages", "seizures"]
+    for c in LAYOUTS[t] if _typed_check(t, c))
+
+SORTED_MIN_GAPS_SQL = MIN_GAP_PER_CASE_SQL + " ORDER BY case_id"
+
+PURCHASE_RISK_PREVIEW_SQL = f"""
+SELECT * FROM ({PURCHASE_RISK_SQL}) r
+ORDER BY case_id NULLS FIRST, mortgage_case_id NULLS FIRST, price_to_loan NULLS FIRST,
+         seized NULLS FIRST, unit_id NULLS FIRST, annual_ratio NULLS FIRST
+LIMIT 10
+"""
+
+_SCALED = ", ".join(
+    f"CASE WHEN s.hi_{c} = s.lo_{c} THEN 0.5 ELSE (CAST(f.{c} AS DOUBLE) - s.lo_{c}) / (s.hi_{c} - s.lo_{c}) END AS {c}"
+    for c in ["raw_price_to_loan", "annual_amount", "weighted_properties", "loan_count"])
+_BOUNDS = ", ".join(
+    f"min(CAST({c} AS DOUBLE)) AS lo_{c}, max(CAST({c} AS DOUBLE)) AS hi_{c}"
+    for c in ["raw_price_to_loan", "annual_amount", "weighted_properties", "loan_count"])
+SCALE_BORROWER_FEATURES_SQL = f"""
+WITH f AS (
+  SELECT * FROM ({BORROWER_FEATURES_BY_PERSON_SQL}) x
+  WHERE raw_price_to_loan IS NOT NULL AND annual_amount IS NOT NULL
+    AND weighted_properties IS NOT NULL AND loan_count IS NOT NULL
+),
+s AS (SELECT {_BOUNDS} FROM f)
+SELECT f.seized, {_SCALED} FROM f, s
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "registry_quality_report": REGISTRY_QUALITY_REPORT_SQL,
+    "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
+    "sorted_min_gaps": SORTED_MIN_GAPS_SQL,
+    "purchase_risk_preview": PURCHASE_RISK_PREVIEW_SQL,
+    "scale_borrower_features": SCALE_BORROWER_FEATURES_SQL,
     "valid_parties": VALID_PARTIES_SQL,
     "natural_persons": NATURAL_PERSONS_SQL,
     "full_length_ids": FULL_LENGTH_IDS_SQL,

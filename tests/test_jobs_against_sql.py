@@ -12,6 +12,8 @@ from cadastra.plans.oracles import ORACLE_SQL
 from cadastra.sources.registry import REGISTRY_TABLES
 
 DATASETS = ["sf0.01", "odd"]
+# Jobs whose row order is part of the result.
+ORDERED = {"sorted_min_gaps", "purchase_risk_preview"}
 
 
 def _norm(row):
@@ -31,6 +33,9 @@ def dataset(request, data_root):
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_reference_sql(spark, dataset, name):
     root, con = dataset
-    expected = Counter(map(_norm, con.execute(ORACLE_SQL[name]).fetchall()))
-    got = Counter(_norm(tuple(r)) for r in getattr(jobs, name)(spark, root).collect())
-    assert got == expected
+    expected = [_norm(r) for r in con.execute(ORACLE_SQL[name]).fetchall()]
+    got = [_norm(tuple(r)) for r in getattr(jobs, name)(spark, root).collect()]
+    if name in ORDERED:
+        assert got == expected
+    else:
+        assert Counter(got) == Counter(expected)
