@@ -461,7 +461,26 @@ s AS (SELECT {_BOUNDS} FROM f)
 SELECT f.seized, {_SCALED} FROM f, s
 """
 
+CASE_HISTORY_CHAIN_SQL = """
+WITH RECURSIVE nxt AS (
+  SELECT case_id, min(prior_case_id) AS p FROM case_links
+  WHERE case_id IS NOT NULL AND prior_case_id IS NOT NULL GROUP BY case_id
+),
+walk(start, cur, depth, seen, cyc) AS (
+  SELECT case_id, p, 1, [case_id, p], case_id = p FROM nxt
+  UNION ALL
+  SELECT w.start, n.p, w.depth + 1, list_append(w.seen, n.p), list_contains(w.seen, n.p)
+  FROM walk w JOIN nxt n ON n.case_id = w.cur
+  WHERE NOT w.cyc
+)
+SELECT start AS case_id,
+       CASE WHEN bool_or(cyc) THEN NULL ELSE arg_max(cur, depth) END AS root_case_id,
+       CAST(CASE WHEN bool_or(cyc) THEN NULL ELSE max(depth) END AS INTEGER) AS depth
+FROM walk GROUP BY start
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "case_history_chain": CASE_HISTORY_CHAIN_SQL,
     "registry_quality_report": REGISTRY_QUALITY_REPORT_SQL,
     "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
     "sorted_min_gaps": SORTED_MIN_GAPS_SQL,
