@@ -479,7 +479,22 @@ SELECT start AS case_id,
 FROM walk GROUP BY start
 """
 
+MIN_MAX_SCALE_VECTORS_SQL = """
+WITH v AS (
+  SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
+  WHERE embedding IS NOT NULL AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL))
+),
+usual AS (SELECT len(e) AS n FROM v GROUP BY 1 ORDER BY count(*) DESC, len(e) DESC LIMIT 1),
+kept AS (SELECT v.* FROM v JOIN usual ON len(v.e) = usual.n),
+u AS (SELECT vec_id, unnest(e) AS x, generate_subscripts(e, 1) AS i FROM kept),
+b AS (SELECT i, min(x) AS lo, max(x) AS hi FROM u GROUP BY i)
+SELECT u.vec_id,
+       list(CASE WHEN b.hi = b.lo THEN 0.5 ELSE (u.x - b.lo) / (b.hi - b.lo) END ORDER BY u.i) AS scaled
+FROM u JOIN b USING (i) GROUP BY u.vec_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "min_max_scale_vectors": MIN_MAX_SCALE_VECTORS_SQL,
     "case_history_chain": CASE_HISTORY_CHAIN_SQL,
     "registry_quality_report": REGISTRY_QUALITY_REPORT_SQL,
     "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
