@@ -493,7 +493,18 @@ SELECT u.vec_id,
 FROM u JOIN b USING (i) GROUP BY u.vec_id
 """
 
+CSV_ROUND_TRIP_SQL = ("SELECT " + ", ".join(f"NULLIF({c}, '') AS {c}" for c in LAYOUTS["parties"])
+                      + " FROM parties")
+
+RUN_STAMPED_EXPORT_SQL = """
+SELECT DISTINCT NULLIF(title_id, '') AS title_id, NULLIF(unit_id, '') AS unit_id,
+       NULLIF(price, '') AS price
+FROM titles
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "csv_round_trip": CSV_ROUND_TRIP_SQL,
+    "run_stamped_export": RUN_STAMPED_EXPORT_SQL,
     "min_max_scale_vectors": MIN_MAX_SCALE_VECTORS_SQL,
     "case_history_chain": CASE_HISTORY_CHAIN_SQL,
     "registry_quality_report": REGISTRY_QUALITY_REPORT_SQL,
