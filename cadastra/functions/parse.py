@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 CONTROL_AND_BLANK = "".join(chr(c) for c in range(0, 0x21))
 
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of a second.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # Plain decimal text: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Ownership right types: 4, 6 and 8; '4,6,8' is a combined code read as 4.
 OWNERSHIP_RIGHT_CODES = (4, 6, 8)

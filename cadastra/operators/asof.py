@@ -6,7 +6,7 @@ minimum would emit every left x right pair of a key, which is quadratic for
 hot keys such as bulk property units.  Instead the search runs on sorted
 events:
 
-1. Within a time bucket (a day by default) left and right events are sorted
+1. Within a time bucket (an hour by default) left and right events are sorted
    together per (key, bucket); a running ``last``/``first`` gives the nearest
    right time before and after each left row.
 2. Across buckets, right times are summarised per (key, bucket) as min/max;
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cadastra.functions.measures import millis_between, wall_clock_micros
 from cadastra.session import materialize
 
-DAY_SECONDS = 86400
+HOUR_SECONDS = 3600
 _LEFT, _RIGHT = 1, 0
 
 
@@ -54,15 +54,17 @@ def _search(left: DataFrame, right: DataFrame, left_id: str, key: str, left_time
 
     # 1. nearest right time inside the same bucket
     events = lt.unionByName(rt.withColumn("_lid", F.lit(None).cast(lt.schema["_lid"].dataType)))
-    w = Window.partitionBy("_k", "_b").orderBy("_t", "_kind")
+    # Both windows grow from their start: a frame that reaches to the end would be
+    # computed anew for every row.
+    w = Window.partitionBy("_k", "_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     right_t = F.when(F.col("_kind") == _RIGHT, F.col("_t"))
     # The searched events feed three consumers (left rows, bucket summaries,
     # tie rows); they are computed once, so the inputs are read only once.
     searched = materialize(events
                 .withColumn("_prev_in", F.last(right_t, ignorenulls=True)
-                            .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                .withColumn("_next_in", F.first(right_t, ignorenulls=True)
-                            .over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
+                            .over(w.orderBy("_t", "_kind")))
+                .withColumn("_next_in", F.last(right_t, ignorenulls=True)
+                            .over(w.orderBy(F.desc("_t"), F.desc("_kind")))))
     inner = (searched.filter(F.col("_kind") == _LEFT)
                      .select("_lid", "_k", "_b", "_t", "_prev_in", "_next_in"))
 
@@ -73,10 +75,10 @@ def _search(left: DataFrame, right: DataFrame, left_id: str, key: str, left_time
     summary = searched.groupBy("_k", "_b").agg(
         F.max(right_t).alias("_bmax"), F.min(right_t).alias("_bmin"),
         F.max((F.col("_kind") == _LEFT).cast("int")).alias("_has_left"))
-    wk = Window.partitionBy("_k").orderBy("_b")
+    wk = Window.partitionBy("_k")
     outer = (summary
-             .withColumn("_prev_out", F.max("_bmax").over(wk.rangeBetween(Window.unboundedPreceding, -1)))
-             .withColumn("_next_out", F.min("_bmin").over(wk.rangeBetween(1, Window.unboundedFollowing)))
+             .withColumn("_prev_out", F.max("_bmax").over(wk.orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_next_out", F.min("_bmin").over(wk.orderBy(F.desc("_b")).rangeBetween(Window.unboundedPreceding, -1)))
              .filter(F.col("_has_left") == 1)
              .select("_k", "_b", "_prev_out", "_next_out"))
 
@@ -94,7 +96,7 @@ def _search(left: DataFrame, right: DataFrame, left_id: str, key: str, left_time
 
 def nearest_gaps(left: DataFrame, right: DataFrame, left_id: str, key: str,
                  left_time: str, right_time: str,
-                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                 bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Per left row: ``left_id``, ``key``, its time as ``_t``, and the nearest
     right time before (``_prev``) and after (``_next``) plus ``gap_ms``.
 
@@ -106,7 +108,7 @@ def nearest_gaps(left: DataFrame, right: DataFrame, left_id: str, key: str,
 
 def nearest_in_time(left: DataFrame, right: DataFrame, left_id: str, key: str,
                     left_time: str, right_time: str,
-                    bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                    bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Every (left row, right row) pair on the same key at the smallest
     absolute time gap of that left row, ties kept.
 

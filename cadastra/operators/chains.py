@@ -23,7 +23,7 @@ def next_links(links: DataFrame) -> DataFrame:
                  .groupBy("case_id").agg(F.min("prior_case_id").alias("ptr")))
 
 
-def case_history_chain(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def case_history_chain(links: DataFrame) -> DataFrame:
     """Per linked case: ``root_case_id`` (possibly a legacy id absent from the
     cases table) and ``depth`` (edges followed); NULL for cycles."""
     spark = links.sparkSession
@@ -38,9 +38,7 @@ def case_history_chain(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     finished = [state.filter("done").select("case_id", "ptr", "depth")]
     active = state.filter(~F.col("done")).select("case_id", "ptr", "depth")
     remaining = active.count()
-    for _ in range(max_rounds):
-        if remaining == 0:
-            break
+    while remaining:
         # Every case's latest state: the finished pieces and the active set.
         latest = active.withColumn("done", F.lit(False))
         for part in finished:

@@ -22,15 +22,16 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
-        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(
-            least.where("a != least").select("a", F.col("least").alias("b"))).distinct()
-        least = materialize(edges.groupBy("a").agg(F.min("b").alias("least")))
-        edges = materialize(edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
+        large = materialize(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(
+            least.where("a != least").select("a", F.col("least").alias("b"))).distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        edges = materialize(large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
                             .unionAll(least.select("a", F.col("least").alias("b"))).distinct())
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == state:
             break
         state = new
-    nodes = start.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return nodes.join(edges.where("a != b").groupBy("a").agg(F.min("b").alias("component")), nodes.node == F.col("a"), "left").select(
-        "node", F.coalesce("component", "node").alias("component"))
+    # Each value now hangs on the smallest of its component; the smallest ones hang on none.
+    alone = start.where("a = b").select("a", "b")
+    return (edges.unionAll(edges.select("b", "b")).unionAll(alone).groupBy(F.col("a").alias("node"))
+            .agg(F.min("b").alias("component")))

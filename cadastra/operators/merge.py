@@ -14,39 +14,56 @@ from pyspark.sql import functions as F
 from cadastra.sources import files
 
 BUCKET_COLUMN = "key_bucket"
+COUNT_COLUMN = "key_buckets"  # the table's number of buckets, kept in its folder names
 
 
 def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Rows with their bucket, those of one bucket in one task, so that each has one file."""
+    return (df.withColumn(COUNT_COLUMN, F.lit(buckets)).withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+            .repartition(BUCKET_COLUMN))
+
+
 def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 256) -> None:
     """Store ``df`` as Parquet partitioned by hash bucket of ``key``."""
-    (df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-       .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path))
+    _bucketed(df, key, buckets).write.mode("errorifexists").partitionBy(COUNT_COLUMN, BUCKET_COLUMN).parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    return spark.read.parquet(path).drop(COUNT_COLUMN, BUCKET_COLUMN)
+
+
+def touched_rows(stored: DataFrame, touched: list[int]) -> DataFrame:
+    """The stored rows of some buckets; files of other buckets aren't opened."""
+    return stored.where(F.col(BUCKET_COLUMN).isin(touched))
 
 
 def merge_by_key(spark: SparkSession, path: str, changes: DataFrame, key: str,
-                 buckets: int = 256) -> None:
+                 buckets: int | None = None) -> None:
     """Upsert ``changes`` into the keyed table at ``path``: each change row
     replaces the stored row with its key, new keys are added, and no key is
-    lost or duplicated.  Change keys must be unique."""
+    lost or duplicated.  Repeated change keys are an error, as is a number of
+    buckets other than the stored table's.  A missing table is created."""
+    if changes.groupBy(key).count().where("count > 1").limit(1).count():
+        raise ValueError(f"the changes have rows with equal {key}")
     if not files.exists(spark, path):
-        write_keyed_table(changes, path, key, buckets)
+        write_keyed_table(changes, path, key, buckets or 256)
         return
     stored = spark.read.parquet(path)
-    cols = [c for c in stored.columns if c != BUCKET_COLUMN]
-    ch = changes.select(*cols).withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-    touched = ch.select(BUCKET_COLUMN).distinct()
-    kept = (stored.join(touched, BUCKET_COLUMN, "left_semi")
-                  .join(ch.select(key), key, "left_anti"))
-    merged = kept.select(*cols, BUCKET_COLUMN).unionByName(ch.select(*cols, BUCKET_COLUMN))
+    first = stored.select(COUNT_COLUMN).first()
+    if first is None:
+        raise ValueError(f"the table at {path} has no rows that tell its number of buckets")
+    if buckets not in (None, first[0]):
+        raise ValueError(f"the table has {first[0]} buckets, not {buckets}")
+    cols = [c for c in stored.columns if c not in (COUNT_COLUMN, BUCKET_COLUMN)]
+    new = changes.select(*cols)
+    touched = [r[0] for r in new.select(bucket_of(key, first[0])).distinct().collect()]
+    kept = touched_rows(stored, touched).join(new.select(key), key, "left_anti").select(*cols)
     # Materialise the new bucket contents before overwriting the buckets they
     # were read from.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET_COLUMN).parquet(path))
+    merged = kept.unionByName(new).checkpoint()
+    (_bucketed(merged, key, first[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(COUNT_COLUMN, BUCKET_COLUMN).parquet(path))

@@ -47,21 +47,21 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, values that fail to parse as their
     type, and the table's count of repeated rows.
 
-    Each table is scanned by one aggregation that computes every column's
-    counts and the table's distinct row count at once."""
+    Column counts need no shuffle of rows; repeated rows are counted apart from
+    them, so the shuffled rows carry no counters."""
     frames = []
     for name, df in tables.items():
         parsers = typed_parsers(name)
         cols = LAYOUTS.get(name, df.columns)
-        aggs = [F.count("*").alias("_rows"),
-                F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_distinct")]
+        distinct = df.select(*cols).distinct().agg(F.count("*").alias("_distinct"))
+        aggs = [F.count("*").alias("_rows")]
         for i, c in enumerate(cols):
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
             if c in parsers:
                 aggs.append(F.count_if(F.col(c).isNotNull() & parsers[c].isNull()).alias(f"_u{i}"))
             else:
                 aggs.append(F.lit(0).cast("bigint").alias(f"_u{i}"))
-        both = df.agg(*aggs)
+        both = df.agg(*aggs).join(F.broadcast(distinct), F.lit(True))
         pairs = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
                      F.col(f"_u{i}").cast("bigint").alias("unparseable_count"))

@@ -1,5 +1,5 @@
 """Approximate aggregates for sizing and monitoring: distinct people per
-role (HyperLogLog++) and price quartiles (Greenwald-Khanna style
+role (theta sketches) and price quartiles (Greenwald-Khanna style
 ``percentile_approx``).  Both merge partial sketches across partitions, so
 no group is ever gathered into one task."""
 
@@ -8,28 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of the distinct-count sketch; the error
-# stays well inside 5%.
-DISTINCT_RSD = 0.01
-# Estimates below this size are recounted exactly, so small groups are exact.
-EXACT_BELOW = 1000
+# Groups of up to about 2^15 people are counted exactly; the error of larger ones stays near 0.6%.
+DISTINCT_LOG_SIZE = 15
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_by(df: DataFrame, group: str, keys: list[str],
                        out: str = "approx_count") -> DataFrame:
-    """Approximate number of distinct ``keys`` per ``group``; groups whose
-    estimate is small are counted exactly."""
+    """Approximate number of distinct ``keys`` per ``group``, in one pass; small groups are exact."""
     ident = F.xxhash64(*[F.col(k) for k in keys])
-    approx = df.groupBy(group).agg(F.approx_count_distinct(ident, DISTINCT_RSD).alias("_approx"))
-    small = approx.filter(F.col("_approx") < EXACT_BELOW).select(F.col(group).alias("_g"))
-    # A NULL group is a group of its own, so the joins are NULL-safe.
-    exact = (df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi")
-               .select(group, *keys).distinct()
-               .groupBy(group).agg(F.count("*").alias("_exact"))
-               .withColumnRenamed(group, "_g"))
-    return (approx.join(exact, approx[group].eqNullSafe(exact["_g"]), "left")
-                  .select(group, F.coalesce("_exact", "_approx").cast("bigint").alias(out)))
+    return df.groupBy(group).agg(F.theta_sketch_estimate(
+        F.theta_sketch_agg(ident, DISTINCT_LOG_SIZE)).cast("bigint").alias(out))
 
 
 def approx_quartiles(df: DataFrame, group: str, value: str) -> DataFrame:

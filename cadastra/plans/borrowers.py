@@ -150,14 +150,19 @@ def loan_count(parties: DataFrame, titles: DataFrame, mortgages: DataFrame,
     return per_person_totals(loans).select("name", "id_no", "loan_count")
 
 
+def people_rows(parties: DataFrame, titles: DataFrame, mortgages: DataFrame,
+                seizures: DataFrame, label_by: str = "person") -> DataFrame:
+    """Distinct rows of each person's loans and totals, before ratios are taken."""
+    return person_feature_rows(loan_rows(parties, titles, mortgages, seizures, label_by)).select(
+        "name", "id_no", "seized", "price", "amount", "years",
+        "weighted_properties", "loan_count").distinct()
+
+
 def balanced_borrower_features(parties: DataFrame, titles: DataFrame, mortgages: DataFrame,
                                seizures: DataFrame, seed: int = 1,
-                               fractions: dict | None = None) -> DataFrame:
-    """Borrower features by person after exact class rebalancing of the
+                               fractions: dict | None = None, label_by: str = "person") -> DataFrame:
+    """Borrower features, labelled by person or unit, after exact class rebalancing of the
     per-person rows: all seized rows and 1% of the others by default."""
-    loans = loan_rows(parties, titles, mortgages, seizures)
-    people = person_feature_rows(loans).select(
-        "name", "id_no", "seized", "price", "amount", "years",
-        "weighted_properties", "loan_count").distinct()
+    people = people_rows(parties, titles, mortgages, seizures, label_by)
     sample = stratified_sample_exact(people, "seized", fractions or BALANCE_FRACTIONS, seed)
     return _features(sample)

@@ -235,6 +235,12 @@ def balanced_borrower_features(spark: SparkSession, root: str) -> DataFrame:
     return borrowers.balanced_borrower_features(r.parties, r.titles, r.mortgages, r.seizures)
 
 
+def balanced_borrower_features_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """As balanced_borrower_features, labelled by whether the unit was seized."""
+    r = _reg(spark, root)
+    return borrowers.balanced_borrower_features(r.parties, r.titles, r.mortgages, r.seizures, label_by="unit")
+
+
 def scale_borrower_features(spark: SparkSession, root: str) -> DataFrame:
     """The four borrower features min-max scaled to [0, 1], with the label."""
     feats = _person_features(spark, root)
@@ -429,6 +435,12 @@ def seizure_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return model.seizure_risk_model(_person_features(spark, root))
 
 
+def seizure_risk_model_eval(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out precision and recall of the seizure classifier."""
+    r = _reg(spark, root)
+    return model.evaluate_seizure_model(borrowers.people_rows(r.parties, r.titles, r.mortgages, r.seizures))
+
+
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Split each typed registry table into clean typed rows and quarantined
     parse failures, write both under the shared folder, and return the

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions import (
-    birth_period, birth_year, java_trim, key_id, nested_root, parse_share, person_key,
+    birth_period, birth_year, java_trim, nested_root, parse_share, person_key,
     safe_divide,
 )
 from cadastra.operators.filters import (
@@ -48,18 +48,25 @@ def obligor_ever_seized(parties: DataFrame, cases: DataFrame, seizures: DataFram
     return flag_by_membership(rows.select("person_key").distinct(), hits, "person_key")
 
 
+def _owner_totals(parties: DataFrame, cases: DataFrame, titles: DataFrame, style: str) -> DataFrame:
+    """Share total and identity number per owner.  The number is kept beside the key, as a
+    name may hold the key's separator."""
+    rows = natural_persons(owner_holdings(parties, cases, titles))
+    ident = java_trim("id_no") if style == "lookup" else F.col("id_no")
+    return (rows.groupBy(person_key(style).alias("person_key"))
+                .agg(F.sum(parse_share("share")).alias("share_total"), F.min(ident).alias("_id"))
+                .filter(F.col("share_total") > 0))
+
+
 def ownership_share_total(parties: DataFrame, cases: DataFrame, titles: DataFrame,
                           style: str = "owner") -> DataFrame:
     """Sum of parsed shares per natural-person owner over ownership titles;
     only positive totals are kept."""
-    rows = natural_persons(owner_holdings(parties, cases, titles))
-    return (rows.groupBy(person_key(style).alias("person_key"))
-                .agg(F.sum(parse_share("share")).alias("share_total"))
-                .filter(F.col("share_total") > 0))
+    return _owner_totals(parties, cases, titles, style).drop("_id")
 
 
 def _scored_by_period(totals: DataFrame) -> DataFrame:
-    ident = key_id("person_key")
+    ident = F.col("_id")
     period = birth_period(ident)
     return (totals.filter(F.length(java_trim(ident)) == 18)
                   .withColumn("_period", period)
@@ -74,7 +81,7 @@ def owner_score(parties: DataFrame, cases: DataFrame, titles: DataFrame,
     """Score per owner: (share total x 10^5 / (birth period - 190001)) ** (1/8),
     labelled 1 if the owner's obligor key is on a confirmed seizure case."""
     owner_style, obligor_style = ("lookup", "lookup") if consistent_keys else ("owner", "obligor")
-    scored = _scored_by_period(ownership_share_total(parties, cases, titles, owner_style))
+    scored = _scored_by_period(_owner_totals(parties, cases, titles, owner_style))
     seized_keys = obligor_rows(parties, obligor_style) \
         .join(confirmed_case_ids(cases, seizures), "case_id", "left_semi")
     return flag_by_membership(scored, seized_keys, "person_key") \
@@ -106,8 +113,8 @@ def owner_score_by_year(parties: DataFrame, cases: DataFrame, titles: DataFrame,
     Labels are not reduced per person: each owner repeats once per matching
     obligor row (0 when that row's case is not confirmed), and an owner with
     no obligor row appears once with 0."""
-    totals = ownership_share_total(parties, cases, titles, "fullwidth")
-    ident = key_id("person_key")
+    totals = _owner_totals(parties, cases, titles, "fullwidth")
+    ident = F.col("_id")
     year = birth_year(ident)
     x = safe_divide(F.col("share_total") * F.lit(YEAR_SCALE), F.col("_year") - F.lit(YEAR_BASE))
     a = nested_root(x, 3)

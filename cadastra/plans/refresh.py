@@ -47,7 +47,8 @@ def registry_refresh(r: Registry, out_root: str, run_at: dt.datetime) -> DataFra
         n = extracts.extract_table(r.table(table), table, path).count()
         written.append((f"extract_{table}", path, n))
     for name, df in refresh_results(r).items():
-        path = csv.run_stamped_export(df, f"{out_root.rstrip('/')}/{name}", f"{name}_", run_at)
+        path = f"{out_root.rstrip('/')}/{name}/{name}_{stamp}"
+        csv.write_quoted_csv(df.distinct(), path)
         n = csv.read_quoted_csv(spark, path, df.schema).count()
         written.append((name, path, n))
     return spark.createDataFrame(written, SUMMARY_SCHEMA)

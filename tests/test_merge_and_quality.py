@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from cadastra.operators import quality
-from cadastra.operators.merge import merge_by_key, read_keyed_table, write_keyed_table
+from cadastra.operators.merge import merge_by_key, read_keyed_table, touched_rows, write_keyed_table
 from cadastra.sources.registry import text_schema
 
 
@@ -17,6 +18,20 @@ def test_merge_replaces_adds_and_is_idempotent(spark, scratch_dir):
     assert [tuple(r) for r in first] == [("C1", "1"), ("C2", "2"), ("C3", "0"), ("C9", "1")]
 
 
+def test_merge_keeps_the_tables_buckets_and_rejects_repeated_keys(spark, scratch_dir):
+    path = f"{scratch_dir}/cases"
+    write_keyed_table(spark.range(100).select(F.col("id").alias("k"), F.lit("old").alias("v")), path, "k", buckets=16)
+    changes = spark.range(90, 110).select(F.col("id").alias("k"), F.lit("new").alias("v"))
+    with pytest.raises(ValueError, match="16 buckets"):
+        merge_by_key(spark, path, changes, "k", buckets=8)
+    with pytest.raises(ValueError, match="equal k"):
+        merge_by_key(spark, path, changes.unionAll(changes), "k")
+    merge_by_key(spark, path, changes, "k")
+    assert dict(read_keyed_table(spark, path).collect()) == {k: "old" if k < 90 else "new" for k in range(110)}
+    plan = touched_rows(spark.read.parquet(path), [3])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(key_bucket" in plan
+
+
 def test_quality_report_and_quarantine(spark):
     # Made-up title rows with unparseable prices for the test.
     rows = [("T1", "U1", "C1", None, "1,200", "1"), ("T1", "U1", "C1", None, "1,200", "1"),
