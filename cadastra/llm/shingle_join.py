@@ -208,6 +208,17 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataF
     return materialize(both.where((100 + PERCENT) * overlap >= PERCENT * (F.size("x") + F.size("y"))).select("a", "b"))
 
 
+def _spread(links: DataFrame) -> DataFrame:
+    """Give each linked set the smallest set within three links: enough to see that most sets of a
+    large group belong together."""
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component"))
+    for _ in range(2):
+        known = near.withColumnRenamed("a", "b")
+        near = both.join(known, "b").groupBy("a").agg(F.min("component").alias("component"))
+    return near.withColumnRenamed("a", "node")
+
+
 def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's number of shingles and its group: the smallest key among all documents that
     it is linked to, directly or through others.
@@ -260,9 +271,8 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     least = F.slice(F.array_sort(F.collect_set("shingle")), 1, FIRST)
     few = shared.groupBy("node").agg(least.alias("own")).select("node", F.explode("own").alias("shingle"), F.col("node").alias("component"))
     links = _verified(candidates(few, True), nodes, documents)
-    groups = materialize(connected_components(links))
-    named = materialize(shared.join(groups, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component")))
-    open_ = materialize(named.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle"))
+    named = materialize(shared.join(_spread(links), "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component")))
+    open_ = named.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
     more = _verified(candidates(named.join(open_, "shingle"), False), nodes, documents)
     groups = connected_components(links.unionAll(more))
     members = materialize(rows.join(groups, "node", "left").select(
