@@ -64,6 +64,6 @@ def merge_by_key(spark: SparkSession, path: str, changes: DataFrame, key: str,
     kept = touched_rows(stored, touched).join(new.select(key), key, "left_anti").select(*cols)
     # Materialise the new bucket contents before overwriting the buckets they
     # were read from.
-    merged = kept.unionByName(new).checkpoint()
-    (_bucketed(merged, key, first[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged = _bucketed(kept.unionByName(new), key, first[0]).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(COUNT_COLUMN, BUCKET_COLUMN).parquet(path))
