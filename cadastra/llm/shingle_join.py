@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ SHINGLE = 5
 #: Link sets when 100 times their overlap is at least this many times their union.
 PERCENT = 75
 #: Bits of a signature, and children of a tree node.
-BITS, CHILDREN = 2048, 4
+BITS, CHILDREN = 16384, 4
 #: Counters for how common shingles are.
 COUNTERS = 1 << 20
 #: Shared shingles by which each set first meets a likely match.
@@ -74,21 +75,31 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def describe(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of each text: the hash of its set, its size and signature; and of the rarest shingles
-    among which it must meet any match, the shingle and its set."""
-    keys, bounds = shingles(texts)
+def set_hashes(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each text's set, the same for equal sets."""
     size = np.diff(bounds)
-    row = np.repeat(np.arange(len(texts)), size)
     full = np.flatnonzero(size)
-    own = np.zeros(len(texts), np.uint64)
-    own[full] = mix(np.add.reduceat(mix(keys), bounds[full]) + size[full].astype(np.uint64)) if len(full) else 0
-    bits = np.zeros((len(texts), BITS), bool)
-    bits[row, (keys >> np.uint64(40)).astype(np.int64) % BITS] = True
+    own = np.zeros(len(size), np.uint64)
+    if len(full):
+        own[full] = mix(np.add.reduceat(mix(keys), bounds[full]) + size[full].astype(np.uint64))
+    return own
+
+
+def signatures(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The compressed bitmap of each text's set."""
+    bits = np.zeros((len(bounds) - 1, BITS), bool)
+    bits[np.repeat(np.arange(len(bits)), np.diff(bounds)), (keys >> np.uint64(40)).astype(np.int64) % BITS] = True
+    compressor = zstandard.ZstdCompressor(level=1)
+    return [compressor.compress(x) for x in np.packbits(bits, axis=1)]
+
+
+def rarest(keys: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, among which it shares one with any similar set, and their texts."""
+    size = np.diff(bounds)
+    row = np.repeat(np.arange(len(size)), size)
     order = np.lexsort((keys, common[(keys % np.uint64(COUNTERS)).astype(np.int64)], row))
-    needed = size - -(-PERCENT * size // 100) + 1
-    kept = order[np.arange(len(keys)) - bounds[row] < needed[row]]
-    return own.view(np.int64), size, np.packbits(bits, axis=1), keys[kept], own[row[kept]]
+    kept = order[np.arange(len(keys)) - bounds[row] < (size - -(-PERCENT * size // 100) + 1)[row]]
+    return keys[kept], row[kept]
 
 
 def _find_shared(group: pa.Table) -> pa.Table:
@@ -162,7 +173,8 @@ def _candidates(first_only: bool):
     def find(group: pa.Table) -> pa.Table:
         group = group.sort_by([("shingle", "ascending"), ("component", "ascending"), ("n", "ascending"), ("node", "ascending")])
         block, node, size, component = (group[c].to_numpy() for c in ("shingle", "node", "n", "component"))
-        bits = np.frombuffer(b"".join(group["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
+        expand = zstandard.ZstdDecompressor().decompress
+        bits = np.frombuffer(b"".join(map(expand, group["bits"].to_pylist())), np.uint64).reshape(-1, BITS // 64)
         levels = build_tree(block, size, bits, component)
         if first_only:  # each set with the middle one of its block
             start = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
@@ -234,30 +246,29 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     bits = (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     kind = documents.schema["key"].dataType.simpleString()
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "node", "n", "bits", "shard", "packed"]
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = []
             for row, texts in slices(batch.column(1)):
-                node, size, signature, rare, sets = describe(texts, common.value)
-                shared.append((rare, sets))
-                none = pa.nulls(len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(texts)), pa.array(node), pa.array(size), pa.array(list(map(bytes, signature)), pa.binary()),
-                     none.cast(pa.int32()), none.cast(pa.binary())], names)
-            if shared:
-                rare, sets = (np.concatenate(x) for x in zip(*shared))
-                order = np.argsort(rare)
-                rare, sets = rare[order], sets[order]
-                parts = [(k, pack(rare[own], sets[own])) for k, own in by_shard(rare, bits)]
-                none = pa.nulls(len(parts))
+                keys, bounds = shingles(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [none.cast(batch.schema.types[0]), none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()),
-                     pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], names)
+                    [batch.column(0).slice(row, len(texts)), pa.array(set_hashes(keys, bounds).view(np.int64)),
+                     pa.array(np.diff(bounds)), pa.array(signatures(keys, bounds), pa.binary())], ["key", "node", "n", "bits"])
 
-    looked = materialize(documents.mapInArrow(look, f"key {kind}, node bigint, n bigint, bits binary, shard int, packed binary"))
-    rows = looked.where("shard is null").select("key", "node", "n", "bits")
-    shared = materialize(looked.where("shard is not null").select("shard", "packed").groupBy("shard")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for _, texts in slices(batch.column(0)):
+                keys, bounds = shingles(texts)
+                rare, row = rarest(keys, bounds, common.value)
+                found.append((rare, set_hashes(keys, bounds)[row]))
+            rare, sets = (np.concatenate([np.zeros(0, np.uint64), *x]) for x in (zip(*found) if found else ((), ())))
+            order = np.argsort(rare)
+            parts = [(k, pack(rare[order][own], sets[order][own])) for k, own in by_shard(rare[order], bits)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["shard", "packed"])
+
+    rows = materialize(documents.mapInArrow(describe, f"key {kind}, node bigint, n bigint, bits binary"))
+    shared = materialize(documents.select("text").mapInArrow(deal, "shard int, packed binary").groupBy("shard")
                          .applyInArrow(_find_shared, "shingle bigint, node bigint"))
     nodes = materialize(rows.where("n > 0").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")))
