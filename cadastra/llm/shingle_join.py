@@ -114,11 +114,14 @@ def _find_shared(group: pa.Table) -> pa.Table:
     return pa.table({"shingle": keys[shared].view(np.int64), "node": sets[shared].view(np.int64)})
 
 
-def alike(bits_a, size_a, bits_b, size_b, spare) -> np.ndarray:
-    """Whether sets of at least these sizes can be similar: their overlap is at most the bits that both
-    signatures have, plus the shingles that share a bit with others of their set."""
-    overlap = np.bitwise_count(bits_a & bits_b).sum(axis=1, dtype=np.int64) + spare
-    return (100 + PERCENT) * overlap >= PERCENT * (size_a + size_b)
+def alike(level: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, at_once: int = 4096) -> np.ndarray:
+    """Whether sets below tree nodes ``a`` and ``b`` can be similar: their overlap is at most the bits that
+    both bitmaps have, plus the shingles that share a bit with others of their set."""
+    overlap = np.minimum(level["spare"][a], level["spare"][b])
+    for k in range(0, len(a), at_once):
+        part = slice(k, k + at_once)
+        overlap[part] += np.bitwise_count(level["bits"][a[part]] & level["bits"][b[part]]).sum(axis=1, dtype=np.int64)
+    return (100 + PERCENT) * overlap >= PERCENT * (level["low"][a] + level["low"][b])
 
 
 def build_tree(block: np.ndarray, size: np.ndarray, bits: np.ndarray, group: np.ndarray) -> list[dict[str, np.ndarray]]:
@@ -155,7 +158,7 @@ def traverse(levels: list[dict[str, np.ndarray]], at_once: int = 200_000) -> Ite
         fitting = (100 * own["high"][a] >= PERCENT * own["low"][b]) & (100 * own["high"][b] >= PERCENT * own["low"][a])
         keep = np.flatnonzero(~linked & fitting)
         a, b = a[keep], b[keep]
-        keep = alike(own["bits"][a], own["low"][a], own["bits"][b], own["low"][b], np.minimum(own["spare"][a], own["spare"][b]))
+        keep = alike(own, a, b)
         a, b = a[keep], b[keep]
         if not depth:
             yield a[a != b], b[a != b]
@@ -180,7 +183,7 @@ def _candidates(first_only: bool):
             start = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
             many = np.diff(np.append(start, len(block)))
             a, b = np.arange(len(block)), np.repeat(start + many // 2, many)
-            keep = (a != b) & alike(bits[a], size[a], bits[b], size[b], np.minimum(levels[0]["spare"][a], levels[0]["spare"][b]))
+            keep = (a != b) & alike(levels[0], a, b)
             found = [(a[keep], b[keep])]
         else:
             found = list(traverse(levels))

@@ -24,6 +24,9 @@ from cadastra.llm.words import NOT_LETTERS, slices, split
 SAMPLE = 20_000
 #: Words that the classifier knows, and how many of them vote.
 FEATURES, VOTERS = 500, 100
+#: A word is known if its likelihood ratio between toxic and other texts is at least this; chance
+#: reaches it for one word in ten thousand.
+SURPRISE = 15.0
 #: Shouting, direct insults and masked swear words.
 PATTERNS = [r"\b[A-Z]{4,}\b.*\b[A-Z]{4,}\b", r"(?i)\byou('re| are) (a|an|so|such)\b", r"!{3,}",
             r"(?i)\b(f[*@#]+k|s[*@#]+t|b[*@#]+h)\w*", r"(?i)\b(shut up|go to hell|drop dead)\b"]
@@ -124,7 +127,10 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     counted = (own.mapInArrow(_count_words, "word string, toxic double, texts bigint").groupBy("word")
                .agg(F.sum("toxic").alias("a"), F.sum("texts").alias("n")).where("n >= 3")
                .withColumn("odds", F.log((F.col("a") + 0.5) / toxic / ((F.col("n") - F.col("a") + 0.5) / clean))))
-    lexicon = [r["word"] for r in counted.orderBy((F.abs("odds") * F.sqrt("n")).desc(), "word").limit(FEATURES)
+    rate, rest = toxic / (toxic + clean), F.col("n") - F.col("a")
+    surprise = 2 * sum(F.when(k > 0, k * F.log(k / (F.col("n") * share))).otherwise(0.0)
+                       for k, share in ((F.col("a"), rate), (rest, 1 - rate)))
+    lexicon = [r["word"] for r in counted.where(surprise >= SURPRISE).orderBy(surprise.desc(), "word").limit(FEATURES)
                .orderBy(F.col("odds").desc(), "word").collect()]
     size = len(lexicon) + len(PATTERNS)
 

@@ -16,9 +16,6 @@ from cadastra.llm import decontamination, languages, packing, shingle_join, toxi
 from cadastra.llm.queries import read, tokenizer
 from cadastra.session import fresh_subdir
 
-#: Least share of a document in its main language, or probability of that language.
-MAIN_LANGUAGE = 0.5
-
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
     """The documents that meet a condition on columns which ``judge`` adds to a table with a
@@ -36,10 +33,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter or a main language, null and empty texts among them.
-    If no document names its language, all those with letters stay."""
+    """Drop the documents that are in no language, as they have no letter; null and empty texts are
+    among them.  If no document names its language, all those with letters stay."""
     model = languages.train(docs)
-    known = F.col("score") >= MAIN_LANGUAGE if model.names else F.col("text").rlike(r"\p{L}")
+    known = F.col("lang_pred") != languages.UNKNOWN if model.names else F.col("text").rlike(r"\p{L}")
     return _keep(docs, lambda own: languages.identify(own, model), known)
 
 
