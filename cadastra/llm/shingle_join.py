@@ -5,7 +5,7 @@ rarest quarter of their shingles, so sets meet in blocks, one for each such shin
 In a block, a signature tree holds a bitmap, the range of sizes and the groups of the sets
 below each of its nodes.  Traversing the tree against itself drops every pair of nodes
 whose bitmaps overlap too little, whose sizes differ too much, or that are linked
-already.  What remains is compared exactly.
+already.  What remains is compared exactly, where it is found, until the block's groups are known.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,12 @@ PERCENT = 75
 BITS, CHILDREN = 16384, 4
 #: Counters for how common shingles are.
 COUNTERS = 1 << 20
-#: Shared shingles by which each set first meets a likely match.
-FIRST = 4
+#: Shared shingles by which each set first meets likely matches, and the sets of a block that it is then compared with.
+FIRST, HUBS = 3, 4
+#: Sets of a block that one group of rows holds; larger blocks are dealt out over several.
+PIECE = 4096
+#: Bytes of a shingle's hash that are compared.
+WIDTH = 6
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +89,31 @@ def set_hashes(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return own
 
 
-def signatures(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """The compressed bitmap of each text's set."""
-    bits = np.zeros((len(bounds) - 1, BITS), bool)
-    bits[np.repeat(np.arange(len(bits)), np.diff(bounds)), (keys >> np.uint64(40)).astype(np.int64) % BITS] = True
-    compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(x) for x in np.packbits(bits, axis=1)]
+def to_bytes(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's set as a binary value."""
+    data = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :WIDTH])
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
+        None, pa.py_buffer(np.ascontiguousarray(bounds * WIDTH, np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def from_bytes(sets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of sets made by ``to_bytes``, and the sets' bounds in them."""
+    raw = np.frombuffer(b"".join(sets.to_pylist()), np.uint8).reshape(-1, WIDTH)
+    keys = np.zeros((len(raw), 8), np.uint8)
+    keys[:, :WIDTH] = raw
+    sizes = pc.binary_length(sets).to_numpy() // WIDTH
+    return keys.view(np.uint64).ravel(), np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def signatures(keys: np.ndarray, bounds: np.ndarray, at_once: int = 2048) -> np.ndarray:
+    """The bitmap of each set."""
+    bits = np.zeros((len(bounds) - 1, BITS // 8), np.uint8)
+    for k in range(0, len(bits), at_once):
+        own = bounds[k:k + at_once + 1]
+        flags = np.zeros((len(own) - 1, BITS), bool)
+        flags[np.repeat(np.arange(len(flags)), np.diff(own)), (keys[own[0]:own[-1]] % np.uint64(BITS)).astype(np.int64)] = True
+        bits[k:k + at_once] = np.packbits(flags, axis=1)
+    return bits.view(np.uint64)
 
 
 def rarest(keys: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,33 +195,85 @@ def traverse(levels: list[dict[str, np.ndarray]], at_once: int = 200_000) -> Ite
         waiting.append((depth - 1, left[keep], right[keep]))
 
 
-def _candidates(first_only: bool):
-    def find(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("shingle", "ascending"), ("component", "ascending"), ("n", "ascending"), ("node", "ascending")])
-        block, node, size, component = (group[c].to_numpy() for c in ("shingle", "node", "n", "component"))
-        expand = zstandard.ZstdDecompressor().decompress
-        bits = np.frombuffer(b"".join(map(expand, group["bits"].to_pylist())), np.uint64).reshape(-1, BITS // 64)
-        levels = build_tree(block, size, bits, component)
-        if first_only:  # each set with the middle one of its block
+class Groups:
+    """Groups of sets that grow as similar sets are found."""
+
+    def __init__(self, keys: np.ndarray, bounds: np.ndarray, group: np.ndarray):
+        self.bounds = bounds
+        self.names, self.own = np.unique(group, return_inverse=True)
+        self.root = np.arange(len(self.names))
+        distinct, self.index = np.unique(keys, return_inverse=True)
+        self.width = len(distinct)
+        self.members = np.sort(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * self.width + self.index)
+
+    def similar(self, a: np.ndarray, b: np.ndarray, at_once: int = 1 << 21) -> np.ndarray:
+        """Whether the sets ``a`` and ``b`` link."""
+        size = np.diff(self.bounds)
+        ends = np.cumsum(size[a])
+        overlap, k = np.zeros(len(a), np.int64), 0
+        while k < len(a):
+            to = max(k + 1, int(np.searchsorted(ends, (ends[k - 1] if k else 0) + at_once)))
+            many = size[a[k:to]]
+            pair = np.repeat(np.arange(to - k), many)
+            place = np.arange(len(pair)) - np.repeat(np.cumsum(many) - many, many) + self.bounds[a[k:to]][pair]
+            wanted = b[k:to][pair] * self.width + self.index[place]
+            at = np.minimum(np.searchsorted(self.members, wanted), len(self.members) - 1)
+            overlap[k:to] = np.bincount(pair[self.members[at] == wanted], minlength=to - k)
+            k = to
+        return (100 + PERCENT) * overlap >= PERCENT * (size[a] + size[b])
+
+    def merge(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Join the groups of those sets ``a`` and ``b`` that link.  Two groups are compared by few of their
+        pairs first, then by ever more, until they are one or no pair is left."""
+        take = 1
+        while len(a):
+            x, y = self.root[self.own[a]], self.root[self.own[b]]
+            open_ = np.flatnonzero(x != y)
+            a, b, x, y = a[open_], b[open_], x[open_], y[open_]
+            both = np.minimum(x, y) * len(self.names) + np.maximum(x, y)
+            order = np.argsort(both, kind="stable")
+            a, b, both = a[order], b[order], both[order]
+            now = np.arange(len(both)) - np.searchsorted(both, both) < take
+            linked = np.flatnonzero(now)[self.similar(a[now], b[now])]
+            for x, y in zip(self.own[a[linked]].tolist(), self.own[b[linked]].tolist()):
+                x, y = self._find(x), self._find(y)
+                self.root[max(x, y)] = min(x, y)
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]
+            a, b, take = a[~now], b[~now], take * 4
+
+    def _find(self, group: int) -> int:
+        while self.root[group] != group:
+            group = self.root[group]
+        return group
+
+
+def _join_groups(first: bool):
+    """Find the groups that belong together as sets of the same block link; with ``first``, by comparing
+    each set with a few others of its block, else by the block's signature tree."""
+    def find(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("shingle", "piece", "component", "node")])
+        shingle, piece, component = (rows[c].to_numpy() for c in ("shingle", "piece", "component"))
+        block = np.cumsum(np.append(True, (shingle[1:] != shingle[:-1]) | (piece[1:] != piece[:-1])))
+        keys, bounds = from_bytes(rows["shingles"])
+        groups = Groups(keys, bounds, component)
+        if first:
             start = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
             many = np.diff(np.append(start, len(block)))
-            a, b = np.arange(len(block)), np.repeat(start + many // 2, many)
-            keep = (a != b) & alike(levels[0], a, b)
-            found = [(a[keep], b[keep])]
+            for k in range(HUBS):
+                groups.merge(np.arange(len(block)), np.repeat(start + many * (2 * k + 1) // (2 * HUBS), many))
         else:
-            found = list(traverse(levels))
-        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found))
-        pairs = np.unique(np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])]), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+            for a, b in traverse(build_tree(block, np.diff(bounds), signatures(keys, bounds), component)):
+                groups.merge(a, b)
+        joined = np.flatnonzero(groups.root != np.arange(len(groups.root)))
+        return pa.table({"a": groups.names[joined], "b": groups.names[groups.root[joined]]})
     return find
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar.  Only texts that occur in pairs are cut into shingles again."""
-    pairs = materialize(pairs.distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key"), "node")
+def _stored_sets(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The shingles of each set in ``nodes``, which names a document that has it."""
     slot = F.pmod(F.xxhash64("key"), F.lit(1 << 24))
-    marks = wanted.select(slot.alias("slot")).groupBy(F.expr("slot div 32768").alias("at")).agg(
+    marks = nodes.select(slot.alias("slot")).groupBy(F.expr("slot div 32768").alias("at")).agg(
         F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")).collect()
     flags = np.zeros((512, 4096), np.uint8)
     for row in marks:
@@ -210,17 +285,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataF
         for batch in batches:
             own = batch.filter(pa.array(known[batch.column(2).to_numpy()]))
             for row, texts in slices(own.column(1)):
-                keys, bounds = shingles(texts)
-                yield pa.RecordBatch.from_arrays([own.column(0).slice(row, len(texts)), pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64)))], ["key", "shingles"])
+                yield pa.RecordBatch.from_arrays([own.column(0).slice(row, len(texts)), to_bytes(*shingles(texts))], ["key", "shingles"])
 
     kind = documents.schema["key"].dataType.simpleString()
-    sets = materialize(documents.select("key", "text", slot.alias("slot")).mapInArrow(cut, f"key {kind}, shingles array<bigint>")
-                       .join(wanted, "key").select("node", "shingles"))
-    both = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(
-        sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
-    overlap = F.size(F.array_intersect("x", "y"))
-    return materialize(both.where((100 + PERCENT) * overlap >= PERCENT * (F.size("x") + F.size("y"))).select("a", "b"))
+    return materialize(documents.select("key", "text", slot.alias("slot")).mapInArrow(cut, f"key {kind}, shingles binary")
+                       .join(nodes, "key").select("node", "shingles"))
 
 
 def _spread(links: DataFrame) -> DataFrame:
@@ -255,7 +324,7 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
                 keys, bounds = shingles(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(texts)), pa.array(set_hashes(keys, bounds).view(np.int64)),
-                     pa.array(np.diff(bounds)), pa.array(signatures(keys, bounds), pa.binary())], ["key", "node", "n", "bits"])
+                     pa.array(np.diff(bounds))], ["key", "node", "n"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,25 +339,33 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["shard", "packed"])
 
-    rows = materialize(documents.mapInArrow(describe, f"key {kind}, node bigint, n bigint, bits binary"))
+    rows = materialize(documents.mapInArrow(describe, f"key {kind}, node bigint, n bigint"))
     shared = materialize(documents.select("text").mapInArrow(deal, "shard int, packed binary").groupBy("shard")
                          .applyInArrow(_find_shared, "shingle bigint, node bigint"))
-    nodes = materialize(rows.where("n > 0").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")))
-    parts = F.pmod(F.xxhash64("shingle"), F.lit(4 << bits)).alias("part")
-
-    def candidates(blocks: DataFrame, first_only: bool) -> DataFrame:
-        """``blocks`` has a shingle, a set and the set's component in each row."""
-        return (blocks.join(nodes.drop("key"), "node").select(parts, "shingle", "node", "n", "component", "bits")
-                .groupBy("part").applyInArrow(_candidates(first_only), "a bigint, b bigint"))
+    nodes = materialize(rows.where("n > 0").join(shared.select("node").distinct(), "node", "left_semi")
+                        .groupBy("node").agg(F.min("key").alias("key")))
+    sets = _stored_sets(nodes, documents)
+    part = F.pmod(F.xxhash64("shingle", "piece"), F.lit(4 << bits)).alias("part")
+
+    def links(blocks: DataFrame, first: bool) -> DataFrame:
+        """Groups that belong together; ``blocks`` has a shingle, a set and the set's group in each row.
+
+        Of a large block, the sets of its largest group are dealt out, and all others meet each of them.
+        """
+        largest = (blocks.groupBy("shingle", "component").agg(F.count("*").alias("many")).groupBy("shingle").agg(
+            F.max_by("component", "many").alias("largest"), F.sum("many").alias("many"), F.count("*").alias("groups"))
+            .where("groups > 1").select("shingle", "largest", F.expr(f"(many - 1) div {PIECE}").alias("last")))
+        own = F.array(F.pmod(F.xxhash64("node"), F.col("last") + 1))
+        pieces = own if first else F.when(F.col("component") == F.col("largest"), own).otherwise(F.sequence(F.lit(0).cast("bigint"), "last"))
+        return materialize(blocks.join(largest, "shingle").select("shingle", "node", "component", F.explode(pieces).alias("piece"))
+                           .join(sets, "node").select(part, "shingle", "piece", "node", "component", "shingles")
+                           .groupBy("part").applyInArrow(_join_groups(first), "a bigint, b bigint").distinct())
 
     least = F.slice(F.array_sort(F.collect_set("shingle")), 1, FIRST)
     few = shared.groupBy("node").agg(least.alias("own")).select("node", F.explode("own").alias("shingle"), F.col("node").alias("component"))
-    links = _verified(candidates(few, True), nodes, documents)
-    named = materialize(shared.join(_spread(links), "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component")))
-    open_ = named.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
-    more = _verified(candidates(named.join(open_, "shingle"), False), nodes, documents)
-    groups = connected_components(links.unionAll(more))
+    near = links(few, True)
+    named = materialize(shared.join(_spread(near), "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component")))
+    groups = connected_components(near.unionAll(links(named, False)))
     members = materialize(rows.join(groups, "node", "left").select(
         "key", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component")))
     firsts = materialize(members.where("component is not null").groupBy("component").agg(F.min("key").alias("first")))
