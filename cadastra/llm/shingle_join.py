@@ -5,16 +5,17 @@ rarest quarter of their shingles, so sets meet in blocks, one for each such shin
 In a block, a signature tree holds a bitmap, the range of sizes and the groups of the sets
 below each of its nodes.  Traversing the tree against itself drops every pair of nodes
 whose bitmaps overlap too little, whose sizes differ too much, or that are linked
-already.  What remains is compared exactly, where it is found, until the block's groups are known.
+already.  What remains is compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +32,11 @@ BITS, CHILDREN = 16384, 4
 #: Counters for how common shingles are.
 COUNTERS = 1 << 20
 #: Shared shingles by which each set first meets likely matches, and the sets of a block that it is then compared with.
-FIRST, HUBS = 3, 4
+FIRST, HUBS = 2, 4
 #: Sets of a block that one group of rows holds; larger blocks are dealt out over several.
 PIECE = 4096
 #: Bytes of a shingle's hash that are compared.
-WIDTH = 6
+WIDTH = 5
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,15 +106,12 @@ def from_bytes(sets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.uint64).ravel(), np.append(0, np.cumsum(sizes, dtype=np.int64))
 
 
-def signatures(keys: np.ndarray, bounds: np.ndarray, at_once: int = 2048) -> np.ndarray:
-    """The bitmap of each set."""
-    bits = np.zeros((len(bounds) - 1, BITS // 8), np.uint8)
-    for k in range(0, len(bits), at_once):
-        own = bounds[k:k + at_once + 1]
-        flags = np.zeros((len(own) - 1, BITS), bool)
-        flags[np.repeat(np.arange(len(flags)), np.diff(own)), (keys[own[0]:own[-1]] % np.uint64(BITS)).astype(np.int64)] = True
-        bits[k:k + at_once] = np.packbits(flags, axis=1)
-    return bits.view(np.uint64)
+def signatures(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The compressed bitmap of each text's set."""
+    bits = np.zeros((len(bounds) - 1, BITS), bool)
+    bits[np.repeat(np.arange(len(bits)), np.diff(bounds)), (keys >> np.uint64(40)).astype(np.int64) % BITS] = True
+    compressor = zstandard.ZstdCompressor(level=1)
+    return [compressor.compress(x) for x in np.packbits(bits, axis=1)]
 
 
 def rarest(keys: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -248,30 +246,35 @@ class Groups:
         return group
 
 
-def _join_groups(first: bool):
-    """Find the groups that belong together as sets of the same block link; with ``first``, by comparing
-    each set with a few others of its block, else by the block's signature tree."""
-    def find(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(c, "ascending") for c in ("shingle", "piece", "component", "node")])
-        shingle, piece, component = (rows[c].to_numpy() for c in ("shingle", "piece", "component"))
-        block = np.cumsum(np.append(True, (shingle[1:] != shingle[:-1]) | (piece[1:] != piece[:-1])))
-        keys, bounds = from_bytes(rows["shingles"])
-        groups = Groups(keys, bounds, component)
-        if first:
-            start = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-            many = np.diff(np.append(start, len(block)))
-            for k in range(HUBS):
-                groups.merge(np.arange(len(block)), np.repeat(start + many * (2 * k + 1) // (2 * HUBS), many))
-        else:
-            for a, b in traverse(build_tree(block, np.diff(bounds), signatures(keys, bounds), component)):
-                groups.merge(a, b)
-        joined = np.flatnonzero(groups.root != np.arange(len(groups.root)))
-        return pa.table({"a": groups.names[joined], "b": groups.names[groups.root[joined]]})
-    return find
-
-
-def _stored_sets(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The shingles of each set in ``nodes``, which names a document that has it."""
+def _join_groups(rows: pa.Table) -> pa.Table:
+    """Links found by comparing each set with a few others of its block, as pairs of a set and the smallest
+    one that it is linked to here."""
+    rows = rows.sort_by([(c, "ascending") for c in ("shingle", "piece", "node")])
+    shingle, piece = (rows[c].to_numpy() for c in ("shingle", "piece"))
+    start = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (piece[1:] != piece[:-1])))
+    many = np.diff(np.append(start, len(shingle)))
+    groups = Groups(*from_bytes(rows["shingles"]), rows["node"].to_numpy())
+    for k in range(HUBS):
+        groups.merge(np.arange(len(shingle)), np.repeat(start + many * (2 * k + 1) // (2 * HUBS), many))
+    joined = np.flatnonzero(groups.root != np.arange(len(groups.root)))
+    return pa.table({"a": groups.names[joined], "b": groups.names[groups.root[joined]]})
+
+
+def _candidates(group: pa.Table) -> pa.Table:
+    """Pairs of sets that can be similar, meet in a block and aren't in one component yet."""
+    group = group.sort_by([("shingle", "ascending"), ("component", "ascending"), ("n", "ascending"), ("node", "ascending")])
+    block, node, size, component = (group[c].to_numpy() for c in ("shingle", "node", "n", "component"))
+    expand = zstandard.ZstdDecompressor().decompress
+    bits = np.frombuffer(b"".join(map(expand, group["bits"].to_pylist())), np.uint64).reshape(-1, BITS // 64)
+    pairs = np.zeros((2, 0), np.int64)
+    for a, b in traverse(build_tree(block, size, bits, component)):
+        own = np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])])
+        pairs = np.unique(np.concatenate([pairs, own], axis=1), axis=1)
+    return pa.table({"a": pairs[0], "b": pairs[1]})
+
+
+def _with_shingles(nodes: DataFrame, documents: DataFrame, encode: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str) -> DataFrame:
+    """``nodes`` with the shingles of each set, from the document that it names as having it."""
     slot = F.pmod(F.xxhash64("key"), F.lit(1 << 24))
     marks = nodes.select(slot.alias("slot")).groupBy(F.expr("slot div 32768").alias("at")).agg(
         F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")).collect()
@@ -285,11 +288,25 @@ def _stored_sets(nodes: DataFrame, documents: DataFrame) -> DataFrame:
         for batch in batches:
             own = batch.filter(pa.array(known[batch.column(2).to_numpy()]))
             for row, texts in slices(own.column(1)):
-                yield pa.RecordBatch.from_arrays([own.column(0).slice(row, len(texts)), to_bytes(*shingles(texts))], ["key", "shingles"])
+                yield pa.RecordBatch.from_arrays([own.column(0).slice(row, len(texts)), encode(*shingles(texts))], ["key", "shingles"])
 
-    kind = documents.schema["key"].dataType.simpleString()
-    return materialize(documents.select("key", "text", slot.alias("slot")).mapInArrow(cut, f"key {kind}, shingles binary")
-                       .join(nodes, "key").select("node", "shingles"))
+    key = documents.schema["key"].dataType.simpleString()
+    return documents.select("key", "text", slot.alias("slot")).mapInArrow(cut, f"key {key}, shingles {kind}").join(nodes, "key").drop("key")
+
+
+def _as_lists(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64)))
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs whose sets are similar.  Only texts that occur in pairs are cut into shingles again."""
+    pairs = materialize(pairs.distinct())
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key"), "node"))
+    sets = materialize(_with_shingles(wanted, documents, _as_lists, "array<bigint>"))
+    both = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(
+        sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
+    overlap = F.size(F.array_intersect("x", "y"))
+    return materialize(both.where((100 + PERCENT) * overlap >= PERCENT * (F.size("x") + F.size("y"))).select("a", "b"))
 
 
 def _spread(links: DataFrame) -> DataFrame:
@@ -324,7 +341,7 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
                 keys, bounds = shingles(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(texts)), pa.array(set_hashes(keys, bounds).view(np.int64)),
-                     pa.array(np.diff(bounds))], ["key", "node", "n"])
+                     pa.array(np.diff(bounds)), pa.array(signatures(keys, bounds), pa.binary())], ["key", "node", "n", "bits"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -339,33 +356,27 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["shard", "packed"])
 
-    rows = materialize(documents.mapInArrow(describe, f"key {kind}, node bigint, n bigint"))
+    rows = materialize(documents.mapInArrow(describe, f"key {kind}, node bigint, n bigint, bits binary"))
     shared = materialize(documents.select("text").mapInArrow(deal, "shard int, packed binary").groupBy("shard")
                          .applyInArrow(_find_shared, "shingle bigint, node bigint"))
-    nodes = materialize(rows.where("n > 0").join(shared.select("node").distinct(), "node", "left_semi")
-                        .groupBy("node").agg(F.min("key").alias("key")))
-    sets = _stored_sets(nodes, documents)
-    part = F.pmod(F.xxhash64("shingle", "piece"), F.lit(4 << bits)).alias("part")
-
-    def links(blocks: DataFrame, first: bool) -> DataFrame:
-        """Groups that belong together; ``blocks`` has a shingle, a set and the set's group in each row.
-
-        Of a large block, the sets of its largest group are dealt out, and all others meet each of them.
-        """
-        largest = (blocks.groupBy("shingle", "component").agg(F.count("*").alias("many")).groupBy("shingle").agg(
-            F.max_by("component", "many").alias("largest"), F.sum("many").alias("many"), F.count("*").alias("groups"))
-            .where("groups > 1").select("shingle", "largest", F.expr(f"(many - 1) div {PIECE}").alias("last")))
-        own = F.array(F.pmod(F.xxhash64("node"), F.col("last") + 1))
-        pieces = own if first else F.when(F.col("component") == F.col("largest"), own).otherwise(F.sequence(F.lit(0).cast("bigint"), "last"))
-        return materialize(blocks.join(largest, "shingle").select("shingle", "node", "component", F.explode(pieces).alias("piece"))
-                           .join(sets, "node").select(part, "shingle", "piece", "node", "component", "shingles")
-                           .groupBy("part").applyInArrow(_join_groups(first), "a bigint, b bigint").distinct())
+    nodes = materialize(rows.where("n > 0").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")))
+    parts = F.pmod(F.xxhash64("shingle"), F.lit(4 << bits)).alias("part")
 
     least = F.slice(F.array_sort(F.collect_set("shingle")), 1, FIRST)
-    few = shared.groupBy("node").agg(least.alias("own")).select("node", F.explode("own").alias("shingle"), F.col("node").alias("component"))
-    near = links(few, True)
+    sizes = shared.groupBy("shingle").agg(F.count("*").alias("many"))
+    few = shared.groupBy("node").agg(least.alias("own")).select("node", F.explode("own").alias("shingle"))
+    piece = F.expr(f"pmod(xxhash64(node), 1 + many div {PIECE})")
+    places = few.join(sizes, "shingle").groupBy("node").agg(F.collect_list(F.struct("shingle", piece.alias("piece"))).alias("places"))
+    wanted = materialize(places.join(nodes.select("node", "key"), "node"))
+    near = materialize(_with_shingles(wanted, documents, to_bytes, "binary").select("node", "shingles", F.inline("places"))
+                       .withColumn("part", F.pmod(F.xxhash64("shingle", "piece"), F.lit(4 << bits)))
+                       .groupBy("part").applyInArrow(_join_groups, "a bigint, b bigint"))
     named = materialize(shared.join(_spread(near), "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component")))
-    groups = connected_components(near.unionAll(links(named, False)))
+    open_ = named.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
+    pairs = (named.join(open_, "shingle").join(nodes.drop("key"), "node").select(parts, "shingle", "node", "n", "component", "bits")
+             .groupBy("part").applyInArrow(_candidates, "a bigint, b bigint"))
+    groups = connected_components(near.unionAll(_verified(pairs, nodes, documents)))
     members = materialize(rows.join(groups, "node", "left").select(
         "key", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component")))
     firsts = materialize(members.where("component is not null").groupBy("component").agg(F.min("key").alias("first")))
