@@ -2,7 +2,8 @@
 
 A text is the set of its five-word shingles.  Similar sets always share one of the
 rarest quarter of their shingles, so sets meet in blocks, one for each such shingle.
-In a block, a signature tree holds a bitmap, the range of sizes and the groups of the sets
+Each set is first compared with a few others of two of its blocks, which joins most sets of a
+large group.  Then, in every block with sets that aren't joined yet, a signature tree holds a bitmap, the range of sizes and the groups of the sets
 below each of its nodes.  Traversing the tree against itself drops every pair of nodes
 whose bitmaps overlap too little, whose sizes differ too much, or that are linked
 already.  What remains is compared exactly.
