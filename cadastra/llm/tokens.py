@@ -40,8 +40,9 @@ class TextEncoder:
         data, bounds = utf8(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        cuts = np.flatnonzero((data[:-1] == 0x20) & _NOT_SPACE[data[1:]])
-        starts = np.union1d(cuts, bounds[:-1][np.diff(bounds) > 0])
+        cut = np.append((data[:-1] == 0x20) & _NOT_SPACE[data[1:]], False)
+        cut[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(cut)
         pieces = strings(data, np.append(starts, len(data))).dictionary_encode()
         lengths, ids = self._ids_of(pieces.dictionary.to_pylist())
         index = pieces.indices.to_numpy()
