@@ -6,7 +6,8 @@ Each set is first compared with a few others of two of its blocks, which joins m
 large group.  Then, in every block with sets that aren't joined yet, a signature tree holds a bitmap, the range of sizes and the groups of the sets
 below each of its nodes.  Traversing the tree against itself drops every pair of nodes
 whose bitmaps overlap too little, whose sizes differ too much, or that are linked
-already.  What remains is compared exactly.
+already.  Of what remains, a few pairs for each two groups are compared exactly.  Groups that link
+become one; if any two stay apart, more of their pairs follow, until all have been compared.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BITS, CHILDREN = 16384, 4
 COUNTERS = 1 << 20
 #: Shared shingles by which each set first meets likely matches, and the sets of a block that it is then compared with.
 FIRST, HUBS = 2, 4
+#: Pairs of two groups' sets that are compared first, and how many times more in each further round.
+TRIED, MORE = 4, 16
 #: Sets of a block that one group of rows holds; larger blocks are dealt out over several.
 PIECE = 4096
 #: Bytes of a shingle's hash that are compared.
@@ -261,17 +264,39 @@ def _join_groups(rows: pa.Table) -> pa.Table:
     return pa.table({"a": groups.names[joined], "b": groups.names[groups.root[joined]]})
 
 
-def _candidates(group: pa.Table) -> pa.Table:
-    """Pairs of sets that can be similar, meet in a block and aren't in one component yet."""
-    group = group.sort_by([("shingle", "ascending"), ("component", "ascending"), ("n", "ascending"), ("node", "ascending")])
-    block, node, size, component = (group[c].to_numpy() for c in ("shingle", "node", "n", "component"))
-    expand = zstandard.ZstdDecompressor().decompress
-    bits = np.frombuffer(b"".join(map(expand, group["bits"].to_pylist())), np.uint64).reshape(-1, BITS // 64)
-    pairs = np.zeros((2, 0), np.int64)
-    for a, b in traverse(build_tree(block, size, bits, component)):
-        own = np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])])
-        pairs = np.unique(np.concatenate([pairs, own], axis=1), axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+def _fewest(pairs: dict[str, np.ndarray], take: int) -> dict[str, np.ndarray]:
+    """Up to ``take`` different pairs of sets for each two groups, picked by a hash.  ``more`` is true if there are others."""
+    order = np.lexsort((mix(pairs["a"].view(np.uint64) + mix(pairs["b"].view(np.uint64))), pairs["y"], pairs["x"]))
+    pairs = {k: v[order] for k, v in pairs.items()}
+    again = np.append(False, (pairs["a"][1:] == pairs["a"][:-1]) & (pairs["b"][1:] == pairs["b"][:-1]))[:len(order)]
+    pairs = {k: v[~again] for k, v in pairs.items()}
+    x, y = pairs["x"], pairs["y"]
+    start = np.flatnonzero(np.append(True, (x[1:] != x[:-1]) | (y[1:] != y[:-1]))[:len(x)])
+    if len(start):
+        many = np.diff(np.append(start, len(x)))
+        pairs["more"] = np.repeat(np.logical_or.reduceat(pairs["more"], start) | (many > take), many)
+        kept = np.arange(len(x)) - np.repeat(start, many) < take
+        pairs = {k: v[kept] for k, v in pairs.items()}
+    return pairs
+
+
+def _candidates(take: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds pairs of sets that can be similar, meet in a block and aren't in one component yet."""
+
+    def find(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("shingle", "ascending"), ("component", "ascending"), ("n", "ascending"), ("node", "ascending")])
+        block, node, size, component = (group[c].to_numpy() for c in ("shingle", "node", "n", "component"))
+        expand = zstandard.ZstdDecompressor().decompress
+        bits = np.frombuffer(b"".join(map(expand, group["bits"].to_pylist())), np.uint64).reshape(-1, BITS // 64)
+        pairs = {**{k: np.zeros(0, np.int64) for k in "abxy"}, "more": np.zeros(0, bool)}
+        for a, b in traverse(build_tree(block, size, bits, component)):
+            new = {"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b]),
+                   "x": np.minimum(component[a], component[b]), "y": np.maximum(component[a], component[b]),
+                   "more": np.zeros(len(a), bool)}
+            pairs = _fewest({k: np.concatenate([v, new[k]]) for k, v in pairs.items()}, take)
+        return pa.table({k: pairs[k] for k in ("a", "b", "more")})
+
+    return find
 
 
 def _with_shingles(nodes: DataFrame, documents: DataFrame, encode: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str) -> DataFrame:
@@ -301,7 +326,6 @@ def _as_lists(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose sets are similar.  Only texts that occur in pairs are cut into shingles again."""
-    pairs = materialize(pairs.distinct())
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key"), "node"))
     sets = materialize(_with_shingles(wanted, documents, _as_lists, "array<bigint>"))
     both = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(
@@ -373,11 +397,22 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     near = materialize(_with_shingles(wanted, documents, to_bytes, "binary").select("node", "shingles", F.inline("places"))
                        .withColumn("part", F.pmod(F.xxhash64("shingle", "piece"), F.lit(4 << bits)))
                        .groupBy("part").applyInArrow(_join_groups, "a bigint, b bigint"))
-    named = materialize(shared.join(_spread(near), "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component")))
-    open_ = named.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
-    pairs = (named.join(open_, "shingle").join(nodes.drop("key"), "node").select(parts, "shingle", "node", "n", "component", "bits")
-             .groupBy("part").applyInArrow(_candidates, "a bigint, b bigint"))
-    groups = connected_components(near.unionAll(_verified(pairs, nodes, documents)))
+    links, groups, take = near, _spread(near), TRIED
+    while True:
+        named = materialize(shared.join(groups, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component")))
+        open_ = named.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
+        pairs = materialize(
+            named.join(open_, "shingle").join(nodes.drop("key"), "node").select(parts, "shingle", "node", "n", "component", "bits")
+            .groupBy("part").applyInArrow(_candidates(take), "a bigint, b bigint, more boolean")
+            .groupBy("a", "b").agg(F.max("more").alias("more")))
+        links = links.unionAll(_verified(pairs.select("a", "b"), nodes, documents))
+        groups = materialize(connected_components(links))
+        left = pairs.where("more")
+        for end in "ab":
+            left = left.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+        if left.where(~F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))).isEmpty():
+            break
+        take *= MORE
     members = materialize(rows.join(groups, "node", "left").select(
         "key", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component")))
     firsts = materialize(members.where("component is not null").groupBy("component").agg(F.min("key").alias("first")))

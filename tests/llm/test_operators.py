@@ -168,7 +168,10 @@ def test_edited_benchmark_passages_are_found(spark, documents, nothing):
     assert decontamination.find_items(nothing, benchmark).count() == 0
 
 
-def test_groups_of_near_duplicates_match_all_pairs(spark, nothing):
+@pytest.mark.parametrize("tried", [1, shingle_join.TRIED])
+def test_groups_of_near_duplicates_match_all_pairs(spark, nothing, monkeypatch, tried):
+    monkeypatch.setattr(shingle_join, "TRIED", tried)
+    monkeypatch.setattr(shingle_join, "MORE", 2)
     rng = random.Random(11)
     rows = corpus(12, 150)
     for key, text, lang in rows[:60]:  # copies with more and more changes
@@ -193,6 +196,15 @@ def test_groups_of_near_duplicates_match_all_pairs(spark, nothing):
     assert shingle_join.link_texts(nothing).count() == 0
 
 
+def test_few_pairs_of_two_groups_come_first():
+    new = {"a": np.array([1, 1, 2, 3, 9]), "b": np.array([5, 5, 5, 6, 10]), "x": np.array([1, 1, 1, 1, 9]),
+           "y": np.array([5, 5, 5, 5, 10]), "more": np.zeros(5, bool)}
+    few = shingle_join._fewest(new, 2)
+    assert few["x"].tolist() == [1, 1, 9] and few["more"].tolist() == [True, True, False]
+    every = shingle_join._fewest(new, 3)
+    assert set(zip(every["a"].tolist(), every["b"].tolist())) == {(1, 5), (2, 5), (3, 6), (9, 10)} and not every["more"].any()
+
+
 def test_token_files_give_every_text_back(documents, nothing, monkeypatch):
     path = tokenizer("byte_bpe_50k.json")
     rows = token_files.read_checksums(token_files.write_tokens(documents, path, length=64)).orderBy("doc_id").collect()
