@@ -2,8 +2,8 @@
 
 A text is the set of its five-word shingles.  Similar sets always share one of the
 rarest quarter of their shingles, so sets meet in blocks, one for each such shingle.
-Each set is first compared with a few others of two of its blocks, which joins most sets of a
-large group.  Then, in every block with sets that aren't joined yet, a signature tree holds a bitmap, the range of sizes and the groups of the sets
+Each set that is in large blocks is first compared with a few others of one of them, which joins
+most sets of a large group.  Then, in every block with sets that aren't joined yet, a signature tree holds a bitmap, the range of sizes and the groups of the sets
 below each of its nodes.  Traversing the tree against itself drops every pair of nodes
 whose bitmaps overlap too little, whose sizes differ too much, or that are linked
 already.  Of what remains, a few pairs for each two groups are compared exactly.  Groups that link
@@ -33,8 +33,8 @@ PERCENT = 75
 BITS, CHILDREN = 16384, 4
 #: Counters for how common shingles are.
 COUNTERS = 1 << 20
-#: Shared shingles by which each set first meets likely matches, and the sets of a block that it is then compared with.
-FIRST, HUBS = 2, 4
+#: Blocks of more sets are large, and the sets of such a block that each of its sets is first compared with.
+LARGE, HUBS = 8, 4
 #: Pairs of two groups' sets that are compared first, and how many times more in each further round.
 TRIED, MORE = 4, 16
 #: Sets of a block that one group of rows holds; larger blocks are dealt out over several.
@@ -388,13 +388,11 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")))
     parts = F.pmod(F.xxhash64("shingle"), F.lit(4 << bits)).alias("part")
 
-    least = F.slice(F.array_sort(F.collect_set("shingle")), 1, FIRST)
-    sizes = shared.groupBy("shingle").agg(F.count("*").alias("many"))
-    few = shared.groupBy("node").agg(least.alias("own")).select("node", F.explode("own").alias("shingle"))
+    large = materialize(shared.groupBy("shingle").agg(F.count("*").alias("many")).where(F.col("many") > LARGE))
     piece = F.expr(f"pmod(xxhash64(node), 1 + many div {PIECE})")
-    places = few.join(sizes, "shingle").groupBy("node").agg(F.collect_list(F.struct("shingle", piece.alias("piece"))).alias("places"))
+    places = shared.join(large, "shingle").groupBy("node").agg(F.min(F.struct("shingle", piece.alias("piece"))).alias("place"))
     wanted = materialize(places.join(nodes.select("node", "key"), "node"))
-    near = materialize(_with_shingles(wanted, documents, to_bytes, "binary").select("node", "shingles", F.inline("places"))
+    near = materialize(_with_shingles(wanted, documents, to_bytes, "binary").select("node", "shingles", "place.*")
                        .withColumn("part", F.pmod(F.xxhash64("shingle", "piece"), F.lit(4 << bits)))
                        .groupBy("part").applyInArrow(_join_groups, "a bigint, b bigint"))
     links, groups, take = near, _spread(near), TRIED
