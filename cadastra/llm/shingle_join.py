@@ -395,9 +395,11 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     near = materialize(_with_shingles(wanted, documents, to_bytes, "binary").select("node", "shingles", "place.*")
                        .withColumn("part", F.pmod(F.xxhash64("shingle", "piece"), F.lit(4 << bits)))
                        .groupBy("part").applyInArrow(_join_groups, "a bigint, b bigint"))
-    links, groups, take = near, _spread(near), TRIED
+    links, groups, take, apart = near, _spread(near), TRIED, None
     while True:
         named = materialize(shared.join(groups, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component")))
+        if apart is not None:  # of all other groups, every pair has been compared
+            named = materialize(named.join(apart, "component", "left_semi"))
         open_ = named.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
         pairs = materialize(
             named.join(open_, "shingle").join(nodes.drop("key"), "node").select(parts, "shingle", "node", "n", "component", "bits")
@@ -407,8 +409,10 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
         groups = materialize(connected_components(links))
         left = pairs.where("more")
         for end in "ab":
-            left = left.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
-        if left.where(~F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))).isEmpty():
+            left = (left.join(groups.select(F.col("node").alias(end), "component"), end, "left")
+                    .withColumn(f"of_{end}", F.coalesce("component", end)).drop("component"))
+        apart = materialize(left.where("of_a != of_b").select(F.explode(F.array("of_a", "of_b")).alias("component")).distinct())
+        if apart.isEmpty():
             break
         take *= MORE
     members = materialize(rows.join(groups, "node", "left").select(
