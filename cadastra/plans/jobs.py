@@ -21,7 +21,7 @@ from cadastra.operators.chains import case_history_chain as follow_chains
 from cadastra.operators.sampling import approx_stratified_sample, stratified_sample_exact
 from cadastra.operators.scaling import min_max_scale, min_max_scale_vectors
 from cadastra.operators.sketches import approx_distinct_by, approx_quartiles
-from cadastra.plans import borrowers, cleaning, holdings, model, owner_scores, purchases, refresh
+from cadastra.plans import borrowers, cleaning, holdings, lenders, model, owner_scores, purchases, refresh
 from cadastra.session import fresh_subdir
 from cadastra.sources import csv as csv_io
 from cadastra.sources.csv import export_and_reload, stamped_export_and_reload
@@ -99,6 +99,14 @@ def confirmed_seizures(spark: SparkSession, root: str) -> DataFrame:
     return linking.confirmed_seizures(r.cases, r.seizures)
 
 
+# ---- lenders ---------------------------------------------------------------
+
+def lender_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per lender, its current mortgages and amounts, and how much is secured on units under seizure."""
+    r = _reg(spark, root)
+    return lenders.lender_exposure(r.parties, r.mortgages, r.seizures)
+
+
 # ---- owners ----------------------------------------------------------------
 
 def owner_score(spark: SparkSession, root: str) -> DataFrame:
