@@ -16,9 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.llm.columns import annotate
 from cadastra.llm.words import NOT_ALPHANUMERIC, chain, mix, slices, split, whole_runs
 
 #: Share of similar passages that the samples should find together.
@@ -96,6 +98,8 @@ class Items:
     def find(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
         """Row, item, first word and edits of each item in each text; of several places, that
         which the most samples point to."""
+        if not self.items:
+            return []
         words = split(texts, NOT_ALPHANUMERIC, lower=True)
         hashes, first = words.hashes(), words.first
         runs = whole_runs(first, 3)
@@ -141,6 +145,17 @@ class Items:
         return [(*place, *where) for place, where in sorted(found.items())]
 
 
+def _blocks(benchmark: DataFrame, min_words: int, key: str, text: str) -> list[Broadcast]:
+    """The benchmark's items, ready to be looked for, in blocks of bounded size."""
+    items = benchmark.select(F.col(key).alias("item"), F.col(text).alias("text")).dropna(subset=["text"])
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK + 1
+    found = []
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
+        found.append(benchmark.sparkSession.sparkContext.broadcast(Items([r[0] for r in rows], [r[1] for r in rows], min_words)))
+    return found
+
+
 def find_items(documents: DataFrame, benchmark: DataFrame, min_words: int = 8, key: str = "doc_id", text: str = "text",
                item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """Every benchmark item that a text contains with at most one edited word in six.
@@ -151,26 +166,34 @@ def find_items(documents: DataFrame, benchmark: DataFrame, min_words: int = 8, k
     reported, and an empty table on either side gives an empty result.
     """
     own = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).dropna(subset=["text"])
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = total // BLOCK + 1
-    kinds = [f.dataType.simpleString() for f in (own.schema["key"], items.schema["item"])]
+    kinds = [f.dataType.simpleString() for f in (own.schema["key"], benchmark.schema[item_key])]
+    item_type = pa.int64() if kinds[1] in ("int", "bigint") else pa.string()
     out = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        shared = documents.sparkSession.sparkContext.broadcast(Items([r[0] for r in rows], [r[1] for r in rows], min_words))
+    for shared in _blocks(benchmark, min_words, item_key, item_text):
 
         def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items = shared.value
             for batch in batches:
                 for row, texts in slices(batch.column(1)):
-                    found = np.array(items.find(texts) if items.items else [], np.int64).reshape(-1, 4)
+                    found = np.array(items.find(texts), np.int64).reshape(-1, 4)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(found[:, 0] + row)),
                          pa.array([items.keys[k] for k in found[:, 1]], item_type), *map(pa.array, found[:, 2:].T)],
                         ["key", "item", "first_word", "edits"])
 
-        item_type = pa.int64() if kinds[1] in ("int", "bigint") else pa.string()
         part = own.mapInArrow(find, f"key {kinds[0]}, item {'bigint' if item_type == pa.int64() else 'string'}, first_word bigint, edits bigint")
         out = part if out is None else out.unionAll(part)
     return out.withColumnsRenamed({"key": key, "item": item_key})
+
+
+def count_items(documents: DataFrame, benchmark: DataFrame, min_words: int = 8, text: str = "text",
+                item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Add ``n_items``, how many benchmark items ``find_items`` finds in each text.  All rows and
+    other columns stay, so texts need no key."""
+    blocks = _blocks(benchmark, min_words, item_key, item_text)
+
+    def count(texts: pa.Array) -> dict[str, np.ndarray]:
+        rows = [row for shared in blocks for row, *_ in shared.value.find(texts)]
+        return {"n_items": np.bincount(np.array(rows, np.int64), minlength=len(texts))}
+
+    return annotate(documents, text, {"n_items": "bigint"}, count)

@@ -41,16 +41,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of smallest id, of each group of near-duplicates, and one row of
-    each id.  Texts without words have no duplicates and stay."""
-    first = shingle_join.link_texts(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document, that of smallest id, of each group of near-duplicates.  Texts without
+    words have no duplicates and stay.  Rows are told apart by a number of their own, as ids can
+    be missing or, in tables merged from several sources, stand for different texts."""
+    row, folder = "row", fresh_subdir(spark, "numbered")
+    while row in docs.columns:
+        row += "_"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    own = spark.read.parquet(folder)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row)
+    kept = shingle_join.link_texts(own, row).join(own.select(row, "doc_id"), row).groupBy("component_id").agg(first)
+    return own.join(kept.select(row), row, "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item.  Null and empty texts contain none."""
-    leaks = decontamination.find_items(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    benchmark = read(spark, sf_dir, "benchmark")
+    return _keep(docs, lambda own: decontamination.count_items(own, benchmark), F.col("n_items") == 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

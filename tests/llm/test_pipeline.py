@@ -27,3 +27,16 @@ def test_each_stage_takes_out_what_it_should(spark, scratch_dir):
     assert {r[0] for r in packed.select("doc_id").collect()} == {r[0] for r in docs.select("doc_id").collect()}
     empty = table.limit(0)
     assert all(stage(spark, empty, scratch_dir).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_different_texts_stay_whatever_their_ids(spark, scratch_dir):
+    texts = [x[1] for x in corpus(24, 7)]
+    passage = " ".join(words(random.Random(25), "en", 30))
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[4]), (3, texts[4]), (None, texts[4]),
+            (4, texts[5]), (4, f"{texts[6]} {passage}"), (None, passage), (5, None), (5, None)]
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    assert sorted(map(str, once.collect())) == sorted(map(str, docs.where("text is null or text != '%s' or doc_id = 2" % texts[4]).collect()))
+    clean = corpus_pipeline.drop_leaks(spark, once, scratch_dir)
+    assert sorted(map(str, clean.collect())) == sorted(map(str, once.where(f"text is null or text not like '%{passage}'").collect()))
