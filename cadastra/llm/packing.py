@@ -9,10 +9,11 @@ ranked within each length, out to the patterns' places.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,12 +140,47 @@ def cut_texts(documents: DataFrame, tokenizer: str, end: int = 2, capacity: int
                           + ", ids array<int>" * with_ids).withColumnRenamed("key", key)
 
 
+def _compress(ids: pa.Array) -> pa.Array:
+    """Each list of ids as a compressed binary value, with the bytes of equal rank side by side."""
+    bounds, data = ids.offsets.to_numpy(), ids.values.to_numpy()
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(data[a:b].view(np.uint8).reshape(-1, 4).T.tobytes()) for a, b in zip(bounds, bounds[1:])], pa.binary())
+
+
+def _expand(packed: pa.Array) -> pa.Array:
+    expand = zstandard.ZstdDecompressor().decompress
+    own = [np.frombuffer(expand(x), np.uint8).reshape(4, -1).T for x in packed.to_pylist()]
+    return pa.array([np.ascontiguousarray(x).view(np.int32).ravel() for x in own], pa.list_(pa.int32()))
+
+
+def _recode(pieces: DataFrame, change: Callable[[pa.Array], pa.Array], kind: str, at_once: int = 1000) -> DataFrame:
+    """Replace the column ``ids``, some rows at a time."""
+    at = pieces.columns.index("ids")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, at_once):
+                part = batch.slice(row, at_once)
+                yield part.set_column(at, "ids", change(part.column(at)))
+
+    return pieces.mapInArrow(run, ", ".join(
+        f"`{f.name}` {kind if f.name == 'ids' else f.dataType.simpleString()}" for f in pieces.schema))
+
+
 def pack(pieces: DataFrame, capacity: int = 4096, key: str = "doc_id") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of texts, given by key, ``start`` and ``length``.
 
     The pieces of a sequence follow each other without a gap and hold at most ``capacity``
-    tokens.  Other columns stay.  Equal rows are separate pieces.  An empty table gives an empty one.
+    tokens.  Other columns stay; ``ids`` are compressed while they are dealt out.  Equal rows are
+    separate pieces.  An empty table gives an empty one.
     """
+    if "ids" in pieces.columns:
+        packed = _place(_recode(pieces, _compress, "binary"), capacity, key)
+        return _recode(packed, _expand, "array<int>")
+    return _place(pieces, capacity, key)
+
+
+def _place(pieces: DataFrame, capacity: int, key: str) -> DataFrame:
     spark = pieces.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     own = materialize(pieces.withColumn("size", F.ceil(F.col("length") / STEP).cast("int"))

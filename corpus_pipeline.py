@@ -61,8 +61,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into pieces and pack them into training sequences."""
-    return packing.pack(packing.cut_texts(docs, tokenizer("word_bpe_49k.json")))
+    """Cut the documents' tokens into pieces and pack them, ids included, into training sequences."""
+    return packing.pack(packing.cut_texts(docs, tokenizer("word_bpe_49k.json"), with_ids=True))
 
 
 STAGES = [

@@ -2,7 +2,10 @@
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from cadastra.llm.token_files import checksum
 from tests.llm.data import INSULTS, ODD, SCHEMA, corpus, words
 
 
@@ -25,6 +28,7 @@ def test_each_stage_takes_out_what_it_should(spark, scratch_dir):
     assert gone == [{k for k, _, _ in toxic}, {9000, 9001, 9002, 9003}, {2000, 9005}, {2001}]
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert {r[0] for r in packed.select("doc_id").collect()} == {r[0] for r in docs.select("doc_id").collect()}
+    assert all(len(r["ids"]) == r["length"] and checksum(np.array(r["ids"])) == r["ids_crc32"] for r in packed.collect())
     empty = table.limit(0)
     assert all(stage(spark, empty, scratch_dir).count() == 0 for _, stage in corpus_pipeline.STAGES)
 
