@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from cadastra.llm.words import WHITE_SPACE, byte_set, slices, split, utf8
 
-#: From a text's length in bytes on: least and greatest ratio of its size to its compressed size.
-BANDS = {0: (0.0, 2.0), 64: (0.75, 3.0), 512: (1.2, 3.6), 2048: (1.4, 4.2), 16384: (1.5, 5.0)}
+#: From a text's length in bytes on: least and greatest ratio of its size to its compressed size.  The least ratios lie
+#: between random base64 words and prose; below 112 bytes neither compresses, so nothing tells them apart.
+BANDS = {0: (0.0, 2.0), 64: (0.0, 3.0), 112: (0.935, 3.0), 128: (0.99, 3.0), 192: (1.1, 3.0), 256: (1.17, 3.0), 384: (1.24, 3.0),
+         512: (1.32, 3.6), 768: (1.36, 3.6), 1024: (1.4, 3.6), 2048: (1.4, 4.2), 16384: (1.5, 5.0)}
 CHUNK = 4096
 CHUNK_BAND = (1.4, 4.5)
 #: Greatest share of a text's whole chunks that may lie outside their band.

@@ -1,5 +1,6 @@
 """Each corpus operator against a plain version of what it computes, odd rows included."""
 
+import base64
 import random
 import re
 from collections import Counter
@@ -79,6 +80,16 @@ def test_compression_bands_keep_prose_and_reject_noise(spark):
     assert [kept[k] for k in range(6)] == [True] * 4 + [False] * 2
 
 
+def test_short_encoded_texts_are_told_from_prose():
+    rng = random.Random(15)
+    for size in (300, 450, 600, 900, 1400, 2000):
+        # Made-up random data in base64, cut into words.
+        noise = [re.sub("(.{12})", r"\1 ", base64.b64encode(rng.randbytes(size)).decode())[:size] for _ in range(50)]
+        prose = [" ".join(words(rng, lang, size))[:size] for lang in ("en", "es", "de") for _ in range(20)]
+        fine = compression.measure(pa.array(noise + prose, pa.large_string()))["in_band"]
+        assert not fine[:50].any() and fine[50:].all()
+
+
 def test_languages_of_unseen_and_mixed_texts(spark, documents, nothing):
     model = languages.train(documents)
     rng = random.Random(5)
