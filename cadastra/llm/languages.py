@@ -23,6 +23,8 @@ STEPS = 8
 #: A text has at most this many languages.
 MOST = 3
 UNKNOWN = "und"
+#: With less evidence a text is in no known language.  Below 0, so that a few rare words aren't enough.
+EVIDENCE = -10.0
 
 
 def trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +67,9 @@ class LanguageModel:
         smooth = counts + 0.5
         self.scores = np.log(smooth / smooth.sum(axis=0, keepdims=True)).astype(np.float32)
 
-    def mixture(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's share of each language, and the probability of its best single language."""
+    def mixture(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's share of each language, the probability of its best single language, and how much
+        likelier its mixture makes it than chance does, where all buckets are equally frequent (logarithm)."""
         words = split(texts, NOT_LETTERS, lower=True)
         bucket, owner = trigrams(words)
         many, known = len(words.distinct), len(self.names)
@@ -106,18 +109,19 @@ class LanguageModel:
                 fit -= (size - 1) * penalty
                 better = fit > best
                 best[better], share[better] = fit[better], shares[better]
-        return share, sure
-
+        chance = -np.log(BUCKETS) * np.bincount(owner, minlength=many)
+        return share, sure, best + total((top[:, 0] - chance)[words.index])
 
     def predict(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Each text's main language and how sure or how large a part of it that is."""
-        best, score = np.full(len(texts), len(self.names)), np.zeros(len(texts))
+        """Each text's main language, how sure or how large a part of it that is, and what speaks for its mixture."""
+        best, score, evidence = np.full(len(texts), len(self.names)), *np.zeros((2, len(texts)))
         spoken = np.flatnonzero(_has_letter(texts))
         if self.names and len(spoken):
-            share, sure = self.mixture(texts)
+            share, sure, gain = self.mixture(texts)
+            evidence[spoken] = gain[spoken]
             best[spoken] = share[spoken].argmax(axis=1)
             score[spoken] = np.where(share.max(axis=1) == 1, sure, share.max(axis=1))[spoken]
-        return {"lang_pred": np.array([*self.names, UNKNOWN], object)[best], "score": score.clip(0, 1)}
+        return {"lang_pred": np.array([*self.names, UNKNOWN], object)[best], "score": score.clip(0, 1), "evidence": evidence}
 
 
 def train(documents: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
@@ -136,14 +140,17 @@ def train(documents: DataFrame, text: str = "text", language: str = "lang") -> L
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the main language of each whole text, and ``score``, its share of
-    the text or, for a text in one language, the probability of that language.
+    the text or, for a text in one language, the probability of that language.  ``evidence``
+    is the logarithm of how much better the known languages explain the text than chance does: for
+    random letters and most texts in other languages it is far below 0.
 
     Texts that are null or without a letter get ``und`` and 0, as do all texts if the
     model knows no language.  All rows and all other columns stay; columns that already
-    have one of the two names are replaced.
+    have one of the names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return annotate(documents, text, {"lang_pred": "string", "score": "double"}, lambda texts: shared.value.predict(texts))
+    return annotate(documents, text, {"lang_pred": "string", "score": "double", "evidence": "double"},
+                    lambda texts: shared.value.predict(texts))
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

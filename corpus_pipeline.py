@@ -33,10 +33,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in no language, as they have no letter; null and empty texts are
-    among them.  If no document names its language, all those with letters stay."""
+    """Drop the documents that none of the corpus's languages explains, such as random letters or texts in
+    other languages, and those without a letter; null and empty texts are among them.  If no document
+    names its language, all those with letters stay."""
     model = languages.train(docs)
-    known = F.col("lang_pred") != languages.UNKNOWN if model.names else F.col("text").rlike(r"\p{L}")
+    known = F.col("text").rlike(r"\p{L}")
+    if model.names:
+        known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("evidence") >= languages.EVIDENCE)
     return _keep(docs, lambda own: languages.identify(own, model), known)
 
 

@@ -1,6 +1,7 @@
 """The corpus pipeline on a small folder of tables."""
 
 import random
+import string
 
 import numpy as np
 
@@ -44,3 +45,14 @@ def test_different_texts_stay_whatever_their_ids(spark, scratch_dir):
     assert sorted(map(str, once.collect())) == sorted(map(str, docs.where("text is null or text != '%s' or doc_id = 2" % texts[4]).collect()))
     clean = corpus_pipeline.drop_leaks(spark, once, scratch_dir)
     assert sorted(map(str, clean.collect())) == sorted(map(str, once.where(f"text is null or text not like '%{passage}'").collect()))
+
+
+def test_texts_in_no_known_language_go(spark, scratch_dir):
+    rng = random.Random(26)
+    # Made-up gibberish, and a language that no document names.
+    gibberish = [(1000 + k, " ".join("".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(40)), None) for k in range(20)]
+    foreign = [(2000, "все люди рождаются свободными и равными в своем достоинстве и правах", None)]
+    fresh = [(3000 + k, text, None) for k, text, _ in corpus(27, 30)]
+    docs = spark.createDataFrame(corpus(28, 600) + gibberish + foreign + fresh, SCHEMA)
+    left = {r[0] for r in corpus_pipeline.keep_known_languages(spark, docs, scratch_dir).collect()}
+    assert left == {*range(600), *range(3000, 3030)}
