@@ -7,6 +7,8 @@ passages.  Candidates found that way are verified by their exact edit distance.
 
 Windows start where a text has several triples of neighbouring words of the items: a
 passage within the limit of one edit in six words always keeps about half of its triples.
+
+Short items are only found unedited, by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.llm.columns import annotate
-from cadastra.llm.words import NOT_ALPHANUMERIC, chain, mix, slices, split, whole_runs
+from cadastra.llm.words import NOT_ALPHANUMERIC, chain, mix, set_apart, slices, split, whole_runs
 
 #: Share of similar passages that the samples should find together.
 RECALL = 0.99
@@ -49,11 +51,18 @@ class Items:
     """Benchmark items, ready to be looked for."""
 
     def __init__(self, keys: list, texts: list[str], min_words: int):
-        words = split(pa.array(texts, pa.large_string()), NOT_ALPHANUMERIC, lower=True)
+        words = split(set_apart(pa.array(texts, pa.large_string())), NOT_ALPHANUMERIC, lower=True)
         hashes = words.hashes()
         own = [hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         kept = [k for k, item in enumerate(own) if len(item) >= min_words]
-        self.keys, self.items = [keys[k] for k in kept], [own[k] for k in kept]
+        short = [k for k, item in enumerate(own) if 0 < len(item) < min_words]
+        self.keys, self.items = [keys[k] for k in kept + short], [own[k] for k in kept]
+        self.short = {}  # for each number of words: the items' hashes, ascending, and places in keys
+        for size in sorted({len(own[k]) for k in short}):
+            rows = np.array([j for j, k in enumerate(short, len(kept)) if len(own[k]) == size])
+            hashed = np.array([chain(own[k], size)[0] for k in short if len(own[k]) == size], np.uint64)
+            order = np.argsort(hashed, kind="stable")
+            self.short[size] = hashed[order], rows[order]
         sizes = np.array([len(x) for x in self.items], np.int64)
         self.allowed = sizes // 6
         self.vocabularies = [set(x.tolist()) for x in self.items]
@@ -96,12 +105,30 @@ class Items:
             yield from keys.items()
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
-        """Row, item, first word and edits of each item in each text; of several places, that
-        which the most samples point to."""
+        """Row, item, first word and edits of each item in each text."""
+        words = split(set_apart(texts), NOT_ALPHANUMERIC, lower=True)
+        hashes, first = words.hashes(), words.first
+        return sorted(self._find_edited(hashes, first) + self._find_short(hashes, first))
+
+    def _find_short(self, hashes: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The first place of each short item in each text."""
+        found: dict[tuple[int, int], int] = {}
+        for size, (known, items) in self.short.items():
+            runs = whole_runs(first, size)
+            keys = chain(hashes, size)[runs]
+            hits = np.flatnonzero(np.isin(keys, known))
+            text = np.searchsorted(first, runs[hits], side="right") - 1
+            low, high = (np.searchsorted(known, keys[hits], side=s) for s in ("left", "right"))
+            _, once = np.unique(text * len(known) + low, return_index=True)
+            for k in once.tolist():
+                for item in items[low[k]:high[k]].tolist():
+                    found[int(text[k]), item] = int(runs[hits[k]] - first[text[k]])
+        return [(*place, start, 0) for place, start in found.items()]
+
+    def _find_edited(self, hashes: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The long items; of several places, that which the most samples point to."""
         if not self.items:
             return []
-        words = split(texts, NOT_ALPHANUMERIC, lower=True)
-        hashes, first = words.hashes(), words.first
         runs = whole_runs(first, 3)
         triples = chain(hashes, 3)[runs]
         near = np.flatnonzero(self.screen[triples % np.uint64(SCREEN)])
@@ -142,7 +169,7 @@ class Items:
                 edits = distance(self.items[item], window)
                 if edits <= self.allowed[item]:
                     found[place] = (start - int(first[place[0]]), edits)
-        return [(*place, *where) for place, where in sorted(found.items())]
+        return [(*place, *where) for place, where in found.items()]
 
 
 def _blocks(benchmark: DataFrame, min_words: int, key: str, text: str) -> list[Broadcast]:
@@ -161,8 +188,9 @@ def find_items(documents: DataFrame, benchmark: DataFrame, min_words: int = 8, k
     """Every benchmark item that a text contains with at most one edited word in six.
 
     Returns both keys, ``first_word``, the item's place in the text, and ``edits``.  Words are
-    runs of letters and digits, in lower case for A-Z.  An item of fewer than ``min_words`` words
-    says too little to count as a leak.  Null texts contain nothing, equal rows are each
+    runs of letters and digits, in lower case for A-Z; in scripts written without blanks, each character
+    is a word.  An item of fewer than ``min_words`` words must stand in the text unedited, and one without
+    words is never found.  Null texts contain nothing, equal rows are each
     reported, and an empty table on either side gives an empty result.
     """
     own = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))

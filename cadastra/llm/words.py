@@ -102,6 +102,31 @@ def split(texts: pa.Array, between: np.ndarray = WHITE_SPACE, lower: bool = Fals
     return Words(np.searchsorted(starts, bounds), encoded.indices.to_numpy(), encoded.dictionary)
 
 
+#: Scripts written without blanks, with their punctuation, as first and last code points: Thai and Lao, Burmese,
+#: Khmer, Chinese and Japanese, full-width signs, rare Chinese characters.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+            (0xF900, 0xFAFF), (0xFF00, 0xFF9F), (0x20000, 0x3FFFF)]
+
+
+def set_apart(texts: pa.Array) -> pa.Array:
+    """The texts with blanks around each character of a script written without them."""
+    data, bounds = utf8(texts)
+    starts = np.flatnonzero(data >= 0xE0)
+    if not len(starts):
+        return texts
+    size = 3 + (data[starts] >= 0xF0)
+    code = (data[starts] & np.where(size == 3, 15, 7)).astype(np.int64)
+    for k in range(1, 4):
+        code = np.where(k < size, code << 6 | data[np.minimum(starts + k, len(data) - 1)] & 63, code)
+    own = np.zeros(len(starts), bool)
+    for low, high in UNSPACED:
+        own |= (code >= low) & (code <= high)
+    if not own.any():
+        return texts
+    at = np.sort(np.concatenate([starts[own], (starts + size)[own]]))
+    return strings(np.insert(data, at, 32), bounds + np.searchsorted(at, bounds))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit integers evenly over all 64-bit integers."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

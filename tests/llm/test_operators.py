@@ -179,6 +179,15 @@ def test_edited_benchmark_passages_are_found(spark, documents, nothing):
     assert decontamination.find_items(nothing, benchmark).count() == 0
 
 
+def test_short_items_and_scripts_without_blanks_are_found():
+    chinese = "床前明月光疑是地上霜举头望明月低头思故乡"
+    items = decontamination.Items([10, 11, 12, 13, 14], [chinese, "Who wrote it?", "สวัสดีครับ", "who wrote it", " ?! "], 8)
+    texts = ["", f"他说：{chinese}。", f"a {chinese.replace('霜', '雪')} b", "I asked who wrote it, and who wrote it first", "who never wrote it",
+             "เขาพูดว่าสวัสดีครับ", "床前明月光", "who wrote", "it"]
+    found = [(row, items.keys[item], start, edits) for row, item, start, edits in items.find(pa.array(texts, pa.large_string()))]
+    assert sorted(found) == [(1, 10, 3, 0), (2, 10, 1, 1), (3, 11, 2, 0), (3, 13, 2, 0), (5, 12, 9, 0)]
+
+
 @pytest.mark.parametrize("tried", [1, shingle_join.TRIED])
 def test_groups_of_near_duplicates_match_all_pairs(spark, nothing, monkeypatch, tried):
     monkeypatch.setattr(shingle_join, "TRIED", tried)
