@@ -6,7 +6,8 @@ Each set that is in large blocks is first compared with a few others of one of t
 most sets of a large group.  Then, in every block with sets that aren't joined yet, a signature tree holds a bitmap, the range of sizes and the groups of the sets
 below each of its nodes.  Traversing the tree against itself drops every pair of nodes
 whose bitmaps overlap too little, whose sizes differ too much, or that are linked
-already.  Of what remains, a few pairs for each two groups are compared exactly.  Groups that link
+already.  Large blocks are dealt out in pieces with a tree each, and pairs of pieces are traversed apart from each
+other, unless the roots already rule out any link.  Of what remains, a few pairs for each two groups are compared exactly.  Groups that link
 become one; if any two stay apart, more of their pairs follow, until all have been compared.
 """
 
@@ -169,10 +170,11 @@ def build_tree(block: np.ndarray, size: np.ndarray, bits: np.ndarray, group: np.
         levels.append(level)
 
 
-def traverse(levels: list[dict[str, np.ndarray]], at_once: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of leaves in different groups that can be similar, by traversing each tree against itself."""
+def traverse(levels: list[dict[str, np.ndarray]], across: bool = False, at_once: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of leaves in different groups that can be similar, by traversing each tree against itself or,
+    if asked for, the first of two trees against the second."""
     roots = np.arange(len(levels[-1]["block"]))
-    waiting = [(len(levels) - 1, roots, roots)]
+    waiting = [(len(levels) - 1, roots[:1], roots[1:]) if across else (len(levels) - 1, roots, roots)]
     while waiting:
         depth, a, b = waiting.pop()
         if len(a) > at_once:
@@ -280,16 +282,70 @@ def _fewest(pairs: dict[str, np.ndarray], take: int) -> dict[str, np.ndarray]:
     return pairs
 
 
+def _bitmaps(packed: pa.ChunkedArray) -> np.ndarray:
+    expand = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(map(expand, packed.to_pylist())), np.uint64).reshape(-1, BITS // 64)
+
+
+def _grow(group: pa.Table, blocks: list[str]) -> tuple[pa.Table, list[dict[str, np.ndarray]]]:
+    """The sets in the order of their trees' leaves, and the levels of the trees, one for each block."""
+    group = group.sort_by([(c, "ascending") for c in (*blocks, "component", "n", "node")])
+    keys = [group[c].to_numpy() for c in blocks]
+    new = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return group, build_tree(np.append(0, np.cumsum(new)), group["n"].to_numpy(), _bitmaps(group["bits"]), group["component"].to_numpy())
+
+
+ROOT = {"low": "bigint", "high": "bigint", "least": "bigint", "most": "bigint", "spare": "bigint"}
+
+
+def _find_root(group: pa.Table) -> pa.Table:
+    """The root of the signature tree of one piece of a block."""
+    root = _grow(group, ["shingle"])[1][-1]
+    return pa.table({"shingle": group["shingle"][:1], "piece": group["piece"][:1], **{k: root[k] for k in ROOT},
+                     "bits": pa.array([zstandard.compress(root["bits"][0].tobytes(), 1)], pa.binary())})
+
+
+def _can_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of pieces whose roots' bitmaps allow a link."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, 1024):
+            part = batch.slice(row, 1024)
+            both = {k: np.concatenate([part[f"{k}_{side}"].to_numpy() for side in "xy"]) for k in ("low", "spare")}
+            both["bits"] = np.concatenate([_bitmaps(part[f"bits_{side}"]) for side in "xy"])
+            keep = alike(both, np.arange(part.num_rows), np.arange(part.num_rows) + part.num_rows)
+            yield part.select(["shingle", "piece_x", "piece_y"]).filter(pa.array(keep))
+
+
+def _in_pieces(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sets of large blocks once for each pair of pieces that they are compared in.  ``part`` names the pair and
+    ``side`` the piece.  A group of sets stays together, or fills pieces of its own, so that most pairs are linked already."""
+    many = materialize(blocks.groupBy("shingle", "component").agg(F.count("*").alias("own")))
+    alone = F.xxhash64("component", F.expr(f"pmod(xxhash64(node), 1 + own div {PIECE})"))
+    pooled = F.expr(f"pmod(xxhash64(component), 1 + many div {PIECE})")
+    pieces = materialize(blocks.join(many, ["shingle", "component"]).select(
+        "shingle", "node", "component", F.when(F.col("own") > PIECE // 4, alone).otherwise(pooled).alias("piece")))
+    roots = materialize(pieces.join(nodes, "node").groupBy("shingle", "piece").applyInArrow(
+        _find_root, "shingle bigint, piece bigint, " + ", ".join(f"{k} {v}" for k, v in ROOT.items()) + ", bits binary"))
+    x, y = (roots.withColumnsRenamed({k: f"{k}_{side}" for k in ("piece", *ROOT, "bits")}) for side in "xy")
+    pairs = materialize(x.join(y, "shingle").where(
+        f"piece_x <= piece_y and least(least_x, least_y) < greatest(most_x, most_y) "
+        f"and 100 * high_x >= {PERCENT} * low_y and 100 * high_y >= {PERCENT} * low_x")
+        .mapInArrow(_can_link, "shingle bigint, piece_x bigint, piece_y bigint"))
+    part = F.xxhash64("shingle", "piece_x", "piece_y").alias("part")
+    left = pairs.select("shingle", F.col("piece_x").alias("piece"), part, F.lit(0).alias("side"))
+    right = pairs.where("piece_x < piece_y").select("shingle", F.col("piece_y").alias("piece"), part, F.lit(1).alias("side"))
+    return pieces.join(left.unionAll(right), ["shingle", "piece"]).select("part", "side", "shingle", "node", "component")
+
+
 def _candidates(take: int) -> Callable[[pa.Table], pa.Table]:
     """Finds pairs of sets that can be similar, meet in a block and aren't in one component yet."""
 
     def find(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("shingle", "ascending"), ("component", "ascending"), ("n", "ascending"), ("node", "ascending")])
-        block, node, size, component = (group[c].to_numpy() for c in ("shingle", "node", "n", "component"))
-        expand = zstandard.ZstdDecompressor().decompress
-        bits = np.frombuffer(b"".join(map(expand, group["bits"].to_pylist())), np.uint64).reshape(-1, BITS // 64)
+        group, levels = _grow(group, ["side", "shingle"])
+        node, component = (group[c].to_numpy() for c in ("node", "component"))
+        across = bool(group["side"][-1].as_py())
         pairs = {**{k: np.zeros(0, np.int64) for k in "abxy"}, "more": np.zeros(0, bool)}
-        for a, b in traverse(build_tree(block, size, bits, component)):
+        for a, b in traverse(levels, across):
             new = {"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b]),
                    "x": np.minimum(component[a], component[b]), "y": np.maximum(component[a], component[b]),
                    "more": np.zeros(len(a), bool)}
@@ -386,7 +442,7 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
                          .applyInArrow(_find_shared, "shingle bigint, node bigint"))
     nodes = materialize(rows.where("n > 0").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")))
-    parts = F.pmod(F.xxhash64("shingle"), F.lit(4 << bits)).alias("part")
+    parts = F.pmod(F.xxhash64("shingle"), F.lit(4 << bits)).cast("bigint").alias("part")
 
     large = materialize(shared.groupBy("shingle").agg(F.count("*").alias("many")).where(F.col("many") > LARGE))
     piece = F.expr(f"pmod(xxhash64(node), 1 + many div {PIECE})")
@@ -400,9 +456,14 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
         named = materialize(shared.join(groups, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component")))
         if apart is not None:  # of all other groups, every pair has been compared
             named = materialize(named.join(apart, "component", "left_semi"))
-        open_ = named.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
+        open_ = materialize(named.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("many"))
+                            .where("a != b").select("shingle", "many"))
+        own = named.join(open_.where(F.col("many") <= PIECE), "shingle").select(parts, F.lit(0).alias("side"), "shingle", "node", "component")
+        big = open_.where(F.col("many") > PIECE)
+        if not big.isEmpty():
+            own = own.unionAll(_in_pieces(named.join(big, "shingle"), nodes))
         pairs = materialize(
-            named.join(open_, "shingle").join(nodes.drop("key"), "node").select(parts, "shingle", "node", "n", "component", "bits")
+            own.join(nodes.drop("key"), "node").select("part", "side", "shingle", "node", "n", "component", "bits")
             .groupBy("part").applyInArrow(_candidates(take), "a bigint, b bigint, more boolean")
             .groupBy("a", "b").agg(F.max("more").alias("more")))
         links = links.unionAll(_verified(pairs.select("a", "b"), nodes, documents))

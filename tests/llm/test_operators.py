@@ -188,9 +188,10 @@ def test_short_items_and_scripts_without_blanks_are_found():
     assert sorted(found) == [(1, 10, 3, 0), (2, 10, 1, 1), (3, 11, 2, 0), (3, 13, 2, 0), (5, 12, 9, 0)]
 
 
-@pytest.mark.parametrize("tried", [1, shingle_join.TRIED])
-def test_groups_of_near_duplicates_match_all_pairs(spark, nothing, monkeypatch, tried):
+@pytest.mark.parametrize("tried, piece", [(1, shingle_join.PIECE), (shingle_join.TRIED, shingle_join.PIECE), (1, 3)])
+def test_groups_of_near_duplicates_match_all_pairs(spark, nothing, monkeypatch, tried, piece):
     monkeypatch.setattr(shingle_join, "TRIED", tried)
+    monkeypatch.setattr(shingle_join, "PIECE", piece)
     monkeypatch.setattr(shingle_join, "MORE", 2)
     rng = random.Random(11)
     rows = corpus(12, 150)
@@ -216,6 +217,20 @@ def test_groups_of_near_duplicates_match_all_pairs(spark, nothing, monkeypatch,
     assert shingle_join.link_texts(nothing).count() == 0
 
 
+def test_no_task_compares_a_whole_large_block(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "PIECE", 20)
+    keys = np.arange(1, 41, dtype=np.uint64) << np.uint64(40)
+    bits = shingle_join.signatures(keys, np.array([0, 40]))[0]
+    nodes = spark.createDataFrame([(k, 40, bytearray(bits)) for k in range(400)], "node bigint, n bigint, bits binary")
+    # All sets but one are in a group already.
+    blocks = spark.createDataFrame([(7, k, min(k, 1), 400) for k in range(400)], "shingle bigint, node bigint, component bigint, many bigint")
+    rows = shingle_join._in_pieces(blocks, nodes).collect()
+    sizes = Counter(r["part"] for r in rows)
+    assert max(sizes.values()) < 60 and len(rows) < 1000
+    alone = {r["part"] for r in rows if r["node"] == 0}
+    assert {r["node"] for r in rows if r["part"] in alone} == set(range(400))
+
+
 def test_few_pairs_of_two_groups_come_first():
     new = {"a": np.array([1, 1, 2, 3, 9]), "b": np.array([5, 5, 5, 6, 10]), "x": np.array([1, 1, 1, 1, 9]),
            "y": np.array([5, 5, 5, 5, 10]), "more": np.zeros(5, bool)}
