@@ -20,8 +20,8 @@ from cadastra.llm.words import NOT_LETTERS, Words, mix, slices, split, utf8
 BUCKETS = 1 << 16
 #: Steps of expectation-maximisation for each number of languages.
 STEPS = 8
-#: A text has at most this many languages.
-MOST = 3
+#: A text may have any number of languages; no more are tried after so many that didn't improve its likelihood.
+PATIENCE = 2
 UNKNOWN = "und"
 #: With less evidence a text is in no known language.  Below 0, so that a few rare words aren't enough.
 EVIDENCE = -10.0
@@ -77,10 +77,9 @@ class LanguageModel:
         top = own.max(axis=1, initial=-np.inf, keepdims=True)
         likelihood = np.exp(own - top).astype(np.float32)[words.index]
         text, first = words.text, words.first
-        full = np.flatnonzero(np.diff(first))
 
-        def total(values: np.ndarray) -> np.ndarray:
-            out = np.zeros((len(texts), *values.shape[1:]))
+        def total(values: np.ndarray, first: np.ndarray = first) -> np.ndarray:
+            out, full = np.zeros((len(first) - 1, *values.shape[1:])), np.flatnonzero(np.diff(first))
             if len(full):
                 out[full] = np.add.reduceat(values, first[full], axis=0, dtype=np.float64)
             return out
@@ -92,23 +91,34 @@ class LanguageModel:
         sure = 1 / sure.sum(axis=1)
         penalty = np.log(np.maximum(np.diff(first), 2))
 
-        def estimate(start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def estimate(start: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The shares and likelihoods of some of the texts."""
+            chosen = np.zeros(len(texts), bool)
+            chosen[rows] = True
+            own = likelihood[chosen[text]]
+            many = np.diff(first)[rows]
+            bounds, place = np.append(0, np.cumsum(many)), np.repeat(np.arange(len(rows)), many)
             shares = start
             for _ in range(STEPS):
-                weighted = likelihood * shares.astype(np.float32)[text]
-                shares = total(weighted / weighted.sum(axis=1, keepdims=True).clip(1e-30))
+                weighted = own * shares.astype(np.float32)[place]
+                shares = total(weighted / weighted.sum(axis=1, keepdims=True).clip(1e-30), bounds)
                 shares /= shares.sum(axis=1, keepdims=True).clip(1e-30)
-            seen = np.einsum("ij,ij->i", likelihood, shares.astype(np.float32)[text])
-            return shares, total(np.log(seen.clip(1e-30)))
+            seen = np.einsum("ij,ij->i", own, shares.astype(np.float32)[place])
+            return shares, total(np.log(seen.clip(1e-30)), bounds)
 
         if known > 1:
-            order = (-estimate(np.full((len(texts), known), 1 / known))[0]).argsort(axis=1, kind="stable")
+            rows, number = np.arange(len(texts)), np.ones(len(texts), np.int64)
+            order = (-estimate(np.full((len(texts), known), 1 / known), rows)[0]).argsort(axis=1, kind="stable")
             rank = order.argsort(axis=1)
-            for size in range(2, min(MOST, known) + 1):
-                shares, fit = estimate((rank < size) / size)
-                fit -= (size - 1) * penalty
-                better = fit > best
-                best[better], share[better] = fit[better], shares[better]
+            for size in range(2, known + 1):
+                rows = rows[size - number[rows] <= PATIENCE]
+                if not len(rows):
+                    break
+                shares, fit = estimate((rank[rows] < size) / size, rows)
+                fit -= (size - 1) * penalty[rows]
+                better = fit > best[rows]
+                own = rows[better]
+                best[own], share[own], number[own] = fit[better], shares[better], size
         chance = -np.log(BUCKETS) * np.bincount(owner, minlength=many)
         return share, sure, best + total((top[:, 0] - chance)[words.index])
 

@@ -13,6 +13,7 @@ from cadastra.llm import (chat, compression, decontamination, kneser_ney, langua
                           token_files, toxicity)
 from cadastra.llm.queries import tokenizer
 from cadastra.llm.tokens import TextEncoder
+from cadastra.llm.words import split
 from tests.llm.data import INSULTS, ODD, SCHEMA, corpus, words
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -103,6 +104,22 @@ def test_languages_of_unseen_and_mixed_texts(spark, documents, nothing):
     assert {r["lang_pred"] for r in languages.identify(documents, languages.train(nothing)).collect()} == {"und"}
 
 
+def test_a_text_has_as_many_languages_as_it_needs():
+    rng = random.Random(16)
+    names = ["a", "b", "c", "d", "e", "f"]
+    letters = dict(zip(names, ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]))
+    # Made-up languages, each with letters of its own.
+    own = {n: ["".join(rng.choices(letters[n], k=5)) for _ in range(400)] for n in names}
+    counts = np.zeros((languages.BUCKETS, len(names)))
+    for k, n in enumerate(names):
+        bucket, _ = languages.trigrams(split(pa.array([" ".join(own[n])], pa.large_string())))
+        counts[:, k] = np.bincount(bucket, minlength=languages.BUCKETS)
+    texts = [" ".join(w for n in names[:many] for w in own[n][:60 if n == "a" else 30]) for many in range(1, 7)]
+    share, *_ = languages.LanguageModel(names, counts).mixture(pa.array(texts, pa.large_string()))
+    assert ((share > 0.01).sum(axis=1) == range(1, 7)).all()
+    assert np.allclose(share[:, 0], [60 / (30 + 30 * many) for many in range(1, 7)], atol=0.02)
+
+
 def test_language_model_counts_and_probabilities(spark, documents, nothing):
     model = kneser_ney.train(documents)
     texts = [(r["text"] or "").translate(CAPITALS) for r in documents.collect()]
