@@ -8,12 +8,16 @@ documents it learns from, so that ``held_out`` documents measure it.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm import (
-    compression, decontamination, kneser_ney, languages, packing, resampling, shingle_join, token_files, toxicity)
+    compression, decontamination, kneser_ney, languages, lines, packing, resampling, shingle_join, token_files, toxicity)
+
+#: States the result of ``texts_without_repeated_lines`` (DuckDB dialect).
+REPEATED_LINES_SQL = (Path(__file__).parent / "repeated_lines.sql").read_text()
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -86,3 +90,9 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight by likeness to documents labelled good, and whether it was drawn."""
     good = read(spark, folder, "labels").where("quality = 1")
     return resampling.resample(read(spark, folder, "documents"), good)
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents without the lines that an earlier document has too."""
+    return lines.drop_repeated_lines(read(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
