@@ -57,3 +57,15 @@ def mapped(uri: str) -> pa.Buffer:
 
 def mapped_array(uri: str, dtype) -> np.ndarray:
     return np.frombuffer(mapped(uri), dtype)
+
+
+def files_in(uri: str, ending: str) -> list[str]:
+    """The files of a folder whose names have an ending, in order."""
+    store, path = _located(uri)
+    names = sorted(f.base_name for f in store.get_file_info(fs.FileSelector(path)) if f.base_name.endswith(ending))
+    return [f"{uri}/{name}" for name in names]
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    store, path = _located(uri)
+    return store.open_input_file(path)
