@@ -13,10 +13,12 @@ events:
    a range window over those summaries (at most one row per bucket and key,
    so bounded by the calendar, not by data volume) gives the nearest right
    time in an earlier or a later bucket.
-3. The smaller gap wins; right rows at exactly that time are joined back on
-   (key, time), so ties are all kept and nothing else is paired.
+3. The smaller gap wins.  Gaps are counted in whole milliseconds, so right rows
+   up to a millisecond apart can tie; they are joined back on (key, millisecond)
+   and then compared by gap, so ties are all kept and hardly anything else is
+   paired.
 
-Every shuffle is keyed by (key, bucket) or (key, time), so a key that holds a
+Every shuffle is keyed by (key, bucket) or (key, millisecond), so a key that holds a
 third of all rows is still spread over many tasks.  The sorted events are
 materialised once, so both inputs are read a single time.
 """
@@ -26,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadastra.functions.measures import millis_between, wall_clock_micros
+from cadastra.functions.measures import millis_between, time_gap_ms, wall_clock_micros
 from cadastra.session import materialize
 
 HOUR_SECONDS = 3600
@@ -37,6 +39,10 @@ def _bucket(t, seconds: int):
     return F.floor(wall_clock_micros(t) / F.lit(seconds * 1000000)).cast("bigint")
 
 
+def _millisecond(micros):
+    return micros - F.pmod(micros, F.lit(1000))
+
+
 def _search(left: DataFrame, right: DataFrame, left_id: str, key: str, left_time: str,
             right_time: str, bucket_seconds: int, carry: list[str] | None):
     """The sorted-event search.  Returns the searched events (right events
@@ -115,17 +121,21 @@ def nearest_in_time(left: DataFrame, right: DataFrame, left_id: str, key: str,
     Output: ``left_id``, ``key``, ``gap_ms`` and all right columns except the
     key.  Right rows ride along in the sorted events, so the right input is
     computed once; the tie rows are joined back from those events on
-    (key, exact time)."""
+    (key, millisecond).  Times at a gap of whole milliseconds span a
+    millisecond on each side, which reaches into two of the clock's."""
     carry = [c for c in right.columns if c != key]
     searched, gaps = _search(left, right, left_id, key, left_time, right_time, bucket_seconds, carry)
-    gap_prev = millis_between(F.col("_prev"), F.col("_t"))
-    gap_next = millis_between(F.col("_t"), F.col("_next"))
+    gap, now = F.col("gap_ms"), wall_clock_micros("_t")
+    before, after = now - gap * 1000, now + gap * 1000
+    is_before = millis_between("_prev", "_t") == gap
+    is_after = millis_between("_t", "_next") == gap
+    places = [F.when(side, _millisecond(at)) for side, at in (
+        (is_before, before - 999), (is_before, before), (is_after, after), (is_after, after + 999))]
     targets = gaps.select(
-        F.col("_lid").alias(left_id), "_k", "gap_ms",
-        F.explode(F.array_compact(F.array(
-            F.when(gap_prev == F.col("gap_ms"), F.col("_prev")),
-            F.when(gap_next == F.col("gap_ms"), F.col("_next"))))).alias("_target"))
+        F.col("_lid").alias(left_id), "_k", "gap_ms", F.col("_t").alias("_own"),
+        F.explode(F.array_distinct(F.array_compact(F.array(*places)))).alias("_target"))
     rights = (searched.filter(F.col("_kind") == _RIGHT)
-                      .select("_k", F.col("_t").alias("_target"), "_r"))
+                      .select("_k", "_t", _millisecond(wall_clock_micros("_t")).alias("_target"), "_r"))
     return (targets.join(rights, ["_k", "_target"])
+                   .filter(time_gap_ms("_own", "_t") == gap)
                    .select(left_id, F.col("_k").alias(key), "gap_ms", "_r.*"))

@@ -53,7 +53,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         parsers = typed_parsers(name)
         cols = LAYOUTS.get(name, df.columns)
-        distinct = df.select(*cols).distinct().agg(F.count("*").alias("_distinct"))
+        distinct = df.select(*cols).distinct().agg(F.count("*")).scalar()
         aggs = [F.count("*").alias("_rows")]
         for i, c in enumerate(cols):
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
@@ -61,7 +61,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
                 aggs.append(F.count_if(F.col(c).isNotNull() & parsers[c].isNull()).alias(f"_u{i}"))
             else:
                 aggs.append(F.lit(0).cast("bigint").alias(f"_u{i}"))
-        both = df.agg(*aggs).join(F.broadcast(distinct), F.lit(True))
+        both = df.agg(*aggs).withColumn("_distinct", distinct)
         pairs = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
                      F.col(f"_u{i}").cast("bigint").alias("unparseable_count"))

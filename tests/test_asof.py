@@ -17,7 +17,7 @@ def brute_force(left, right):
         cands = [(rid, rt) for rid, rkey, rt in right if rkey == key and rt is not None]
         if not cands:
             continue
-        gaps = [(abs(int((rt - t).total_seconds() * 1000)), rid) for rid, rt in cands]
+        gaps = [(abs(rt - t) // dt.timedelta(milliseconds=1), rid) for rid, rt in cands]
         best = min(g for g, _ in gaps)
         out |= {(lid, key, rid, best) for g, rid in gaps if g == best}
     return out
@@ -68,6 +68,23 @@ def test_random_with_hot_key(spark):
     check(spark, left, right, bucket_seconds=86400 * 365)
 
 
+def test_ties_within_a_millisecond(spark):
+    def at(micros):
+        return BASE + dt.timedelta(microseconds=micros)
+
+    check(spark, [("c1", "u", at(0)), ("c2", "u", at(500))],
+          [("m1", "u", at(1_000_100)), ("m2", "u", at(1_000_200)), ("m3", "u", at(1_000_900)),
+           ("m4", "u", at(-1_000_999)), ("m5", "u", at(1_001_000)), ("m6", "u", at(-1_001_000))])
+
+
+def test_random_microseconds(spark):
+    rng = random.Random(8)
+    for span in (3_000, 40_000):
+        left = [(f"c{i}", rng.choice("ab"), BASE + dt.timedelta(microseconds=rng.randint(0, span))) for i in range(150)]
+        right = [(f"m{i}", rng.choice("abc"), BASE + dt.timedelta(microseconds=rng.randint(-span, span))) for i in range(60)]
+        check(spark, left, right)
+
+
 def test_no_pairs_are_enumerated(spark):
     ldf, rdf = make(spark, [("c", "u", BASE)], [("m", "u", BASE)])
     plan = nearest_in_time(ldf, rdf, "lid", "key", "t", "rt")._jdf.queryExecution().executedPlan().toString()
