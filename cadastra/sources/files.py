@@ -22,6 +22,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isFile()]
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in a folder; none if it doesn't exist."""
+    p, fs = _path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     s, fs = _path(spark, src)
     d, _ = _path(spark, dst)

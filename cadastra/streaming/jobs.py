@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cadastra.sources import files
+from cadastra.operators.merge import is_keyed_table, read_keyed_table, update_by_key, write_keyed_table
 from cadastra.sources.csv import CSV_FORMAT, typed_projection
 from cadastra.sources.registry import text_schema
 
@@ -56,33 +56,25 @@ def dedupe_parties(spark: SparkSession, source: str, sink: str, checkpoint: str,
 def track_seizure_flags(spark: SparkSession, cases: DataFrame, source: str, flags_path: str,
                         checkpoint: str, wait: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """As seizures arrive, record the cases whose unit becomes seized.
+    """As seizures arrive, label the cases on their units in a stored table.
 
-    Units seen before are dropped by streaming state, so each unit is matched
-    against the static cases once.  Each micro-batch writes its newly flagged
-    cases to its own sub-folder, overwriting it on a replay, so a restart
-    never duplicates or loses a flag."""
-    units = (read_extract_stream(spark, source, "seizures", max_files_per_trigger)
-             .filter(F.col("unit_id").isNotNull()).select("unit_id").dropDuplicates(["unit_id"]))
-    static = cases.filter(F.col("unit_id").isNotNull()).select("case_id", "unit_id")
+    The table at ``flags_path`` is keyed by unit and starts with every case that has a unit
+    at 0.  Each micro-batch rewrites only the buckets in which a label changes.  A batch that
+    is repeated after a restart finds its labels set already, and so changes nothing."""
+    if not is_keyed_table(spark, flags_path):
+        unlabelled = cases.filter(F.col("unit_id").isNotNull()).select("case_id", "unit_id", F.lit(0).alias("seized"))
+        write_keyed_table(unlabelled, flags_path, "unit_id")
 
-    def flag_batch(batch: DataFrame, batch_id: int) -> None:
-        newly = static.join(batch, "unit_id").select("case_id")
-        newly.write.mode("overwrite").parquet(f"{flags_path}/batch={batch_id}")
+    def flag_batch(batch: DataFrame, _: int) -> None:
+        update_by_key(batch.sparkSession, flags_path, batch, "unit_id", {"seized": F.lit(1)}, F.col("seized") == 0)
 
+    units = read_extract_stream(spark, source, "seizures", max_files_per_trigger).filter(
+        F.col("unit_id").isNotNull()).select("unit_id")
     q = (units.writeStream.foreachBatch(flag_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     return _finish(q, wait)
 
 
-def current_seizure_flags(spark: SparkSession, cases: DataFrame, flags_path: str) -> DataFrame:
-    """The labelled cases table as of the flags recorded so far: each case with
-    a unit, 1 once any seizure on its unit has arrived, else 0."""
-    if files.exists(spark, flags_path):
-        flagged = spark.read.parquet(flags_path).select("case_id")
-    else:
-        flagged = spark.createDataFrame([], "case_id string")
-    flagged = flagged.distinct().withColumn("_hit", F.lit(1))
-    return (cases.filter(F.col("unit_id").isNotNull()).select("case_id")
-                 .join(flagged, "case_id", "left")
-                 .select("case_id", F.coalesce("_hit", F.lit(0)).cast("int").alias("seized")))
+def current_seizure_flags(spark: SparkSession, flags_path: str) -> DataFrame:
+    """The stored labels: each case with a unit, 1 once any seizure on its unit has arrived, else 0."""
+    return read_keyed_table(spark, flags_path).select("case_id", "seized")

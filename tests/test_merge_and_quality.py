@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cadastra.operators import quality
-from cadastra.operators.merge import merge_by_key, read_keyed_table, touched_rows, write_keyed_table
+from cadastra.operators import merge, quality
+from cadastra.operators.merge import merge_by_key, read_keyed_table, update_by_key, write_keyed_table
 from cadastra.sources.registry import text_schema
 
 
@@ -28,8 +28,53 @@ def test_merge_keeps_the_tables_buckets_and_rejects_repeated_keys(spark, scratch
         merge_by_key(spark, path, changes.unionAll(changes), "k")
     merge_by_key(spark, path, changes, "k")
     assert dict(read_keyed_table(spark, path).collect()) == {k: "old" if k < 90 else "new" for k in range(110)}
-    plan = touched_rows(spark.read.parquet(path), [3])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(key_bucket" in plan
+
+
+def folders(spark, path):
+    return merge._latest(spark, path).folders
+
+
+def test_changes_write_only_the_buckets_they_touch(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    write_keyed_table(spark.range(100).select("id", F.lit(0).alias("v")), path, "id", buckets=8)
+    before = folders(spark, path)
+    merge_by_key(spark, path, spark.range(1).select("id", F.lit(1).alias("v")), "id")
+    changed = [b for b, folder in folders(spark, path).items() if folder != before[b]]
+    assert len(changed) == 1
+    update_by_key(spark, path, spark.range(3), "id", {"v": F.lit(5)}, F.col("v") == 0)
+    assert dict(read_keyed_table(spark, path).where("id < 4").collect()) == {0: 1, 1: 5, 2: 5, 3: 0}
+    before = folders(spark, path)
+    update_by_key(spark, path, spark.range(3), "id", {"v": F.lit(5)}, F.col("v") == 0)
+    update_by_key(spark, path, spark.range(200, 300), "id", {"v": F.lit(5)}, F.lit(True))
+    assert folders(spark, path) == before
+    assert read_keyed_table(spark, path).count() == 100
+
+
+def test_a_merge_that_breaks_off_changes_nothing(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/t"
+    write_keyed_table(spark.range(10).select("id", F.lit("old").alias("v")), path, "id", buckets=2)
+    changes = spark.range(5, 15).select("id", F.lit("new").alias("v"))
+
+    def lost(*_):
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(merge.files, "list_folders", lambda spark, folder: lost() if "/rows/" in folder else ["1"])
+        with pytest.raises(OSError):
+            merge_by_key(spark, path, changes, "id")
+    assert dict(read_keyed_table(spark, path).collect()) == dict.fromkeys(range(10), "old")
+    merge_by_key(spark, path, changes, "id")
+    assert dict(read_keyed_table(spark, path).collect()) == {k: "old" if k < 5 else "new" for k in range(15)}
+
+
+def test_null_keys_and_empty_tables(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    rows = spark.createDataFrame([(None, "a"), ("k", "b")], "key string, v string")
+    merge_by_key(spark, path, rows.where("false"), "key")
+    assert read_keyed_table(spark, path).count() == 0
+    for _ in range(2):
+        merge_by_key(spark, path, rows, "key")
+    assert sorted(r.v for r in read_keyed_table(spark, path).collect()) == ["a", "b"]
 
 
 def test_quality_report_and_quarantine(spark):

@@ -1,3 +1,4 @@
+import time
 
 from cadastra.operators.linking import case_seizure_flag
 from cadastra.sources.csv import write_quoted_csv
@@ -39,13 +40,31 @@ def test_seizure_flags_equal_batch_labels(spark, data_root, scratch_dir):
     streams.track_seizure_flags(spark, cases, src, f"{scratch_dir}/flags", f"{scratch_dir}/ck",
                                 max_files_per_trigger=1)
     streams.track_seizure_flags(spark, cases, src, f"{scratch_dir}/flags", f"{scratch_dir}/ck")
-    got = sorted(streams.current_seizure_flags(spark, cases, f"{scratch_dir}/flags").collect())
+    got = sorted(streams.current_seizure_flags(spark, f"{scratch_dir}/flags").collect())
     assert got == sorted(case_seizure_flag(cases, seizures).collect())
 
 
-def test_ingest_stopped_mid_stream_resumes_exactly(spark, data_root, scratch_dir):
-    import time
+def test_seizure_flags_stopped_mid_stream_resume(spark, data_root, scratch_dir):
+    cases = read_table(spark, f"{data_root}/odd", "cases")
+    seizures = read_table(spark, f"{data_root}/odd", "seizures")
+    src, flags = f"{scratch_dir}/in", f"{scratch_dir}/flags"
+    write_quoted_csv(seizures.repartition(5), src, mode="append")
+    q = streams.track_seizure_flags(spark, cases, src, flags, f"{scratch_dir}/ck", wait=False, max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while q.isActive and q.lastProgress is None and time.time() < deadline:
+        time.sleep(0.05)
+    q.stop()
+    expected = dict(case_seizure_flag(cases, seizures).collect())
+    partial = dict(streams.current_seizure_flags(spark, flags).collect())
+    assert partial.keys() == expected.keys() and all(partial[c] <= expected[c] for c in partial)
+    streams.track_seizure_flags(spark, cases, src, flags, f"{scratch_dir}/ck")
+    write_quoted_csv(seizures.repartition(1), src, mode="append")  # copies that arrive late
+    streams.track_seizure_flags(spark, cases, src, flags, f"{scratch_dir}/ck")
+    found = streams.current_seizure_flags(spark, flags)
+    assert found.count() == len(expected) and dict(found.collect()) == expected
+
 
+def test_ingest_stopped_mid_stream_resumes_exactly(spark, data_root, scratch_dir):
     cases = read_table(spark, f"{data_root}/sf0.01", "cases")
     src = f"{scratch_dir}/in"
     write_quoted_csv(cases.repartition(6), src, mode="append")
