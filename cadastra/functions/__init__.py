@@ -13,7 +13,7 @@ from cadastra.functions.text import (
     scrub_line_breaks, strip_date_tags,
 )
 from cadastra.functions.keys import (
-    fullwidth_key, holder_key, key_id, lookup_key, obligor_key, owner_key, person_key, plain_key,
+    fullwidth_key, holder_key, id_fold, key_id, lookup_key, name_fold, obligor_key, owner_key, person_key, plain_key,
 )
 from cadastra.functions.measures import (
     documented_weight, millis_between, nested_root, ownership_weight, round_to_bucket,
@@ -25,7 +25,7 @@ __all__ = [
     "parse_decimal", "parse_integer", "parse_share", "parse_timestamp",
     "first_number", "name_fullwidth", "name_lookup", "name_no_commas", "name_position",
     "scrub_line_breaks", "strip_date_tags",
-    "fullwidth_key", "holder_key", "key_id", "lookup_key", "obligor_key", "owner_key", "person_key", "plain_key",
+    "fullwidth_key", "holder_key", "id_fold", "key_id", "lookup_key", "name_fold", "obligor_key", "owner_key", "person_key", "plain_key",
     "documented_weight", "millis_between", "nested_root", "wall_clock_micros", "ownership_weight", "round_to_bucket", "safe_divide",
     "term_years", "time_gap_ms",
 ]

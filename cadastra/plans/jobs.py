@@ -21,7 +21,9 @@ from cadastra.operators.chains import case_history_chain as follow_chains
 from cadastra.operators.sampling import approx_stratified_sample, stratified_sample_exact
 from cadastra.operators.scaling import min_max_scale, min_max_scale_vectors
 from cadastra.operators.sketches import approx_distinct_by, approx_quartiles
-from cadastra.plans import borrowers, cleaning, holdings, lenders, model, owner_scores, purchases, refresh
+from cadastra.plans import (
+    borrowers, cleaning, histories, holdings, lenders, model, owner_scores, people, purchases, refresh, units,
+)
 from cadastra.session import fresh_subdir
 from cadastra.sources import csv as csv_io
 from cadastra.sources.csv import export_and_reload, stamped_export_and_reload
@@ -107,6 +109,37 @@ def lender_exposure(spark: SparkSession, root: str) -> DataFrame:
     return lenders.lender_exposure(r.parties, r.mortgages, r.seizures)
 
 
+# ---- units and people -------------------------------------------------------
+
+def unit_encumbrances(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit, its current titles, owners, mortgages with the amount they secure, and seizures."""
+    r = _reg(spark, root)
+    return units.unit_encumbrances(r.titles, r.parties, r.mortgages, r.seizures)
+
+
+def ownership_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Who owned each unit from when to when, and whether it was seized in that time."""
+    r = _reg(spark, root)
+    return histories.ownership_periods(r.cases, r.parties, r.seizures)
+
+
+def mortgage_seizure_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Per year in which mortgages started, the share whose unit was seized within a number of years."""
+    r = _reg(spark, root)
+    return histories.mortgage_seizure_vintages(r.mortgages, r.cases, r.seizures)
+
+
+def person_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One entry per person or organisation, whatever the spelling of its name and identity number."""
+    return people.person_directory(read_table(spark, root, "parties"))
+
+
+def connected_borrower_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Borrowers in groups tied together by joint mortgages, with each group's debt and seizures."""
+    r = _reg(spark, root)
+    return people.connected_borrower_groups(r.parties, r.mortgages, r.seizures)
+
+
 # ---- owners ----------------------------------------------------------------
 
 def owner_score(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions import java_trim, parse_decimal
 from cadastra.operators.filters import HOLDER, MISSING, active_records, parties_by_role
+from cadastra.session import materialize
 
 
 def lender_exposure(parties: DataFrame, mortgages: DataFrame, seizures: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def lender_exposure(parties: DataFrame, mortgages: DataFrame, seizures: DataFram
     lenders = (parties_by_role(parties, HOLDER).select("case_id", "name", lender_id.alias("lender_id"))
                .where(~F.col("lender_id").isin("", MISSING))
                .groupBy("case_id", "lender_id").agg(F.max("name").alias("name")))
-    seized = active_records(seizures).select("unit_id").distinct().withColumn("seized", F.lit(True))
+    # Stored, so that adaptive execution can split the mortgages of a unit that has very many.
+    seized = materialize(active_records(seizures).select("unit_id").distinct().withColumn("seized", F.lit(True)))
     loans = (active_records(mortgages)
              .select("case_id", "unit_id", F.coalesce(parse_decimal("amount"), parse_decimal("max_claim")).alias("secured"))
              .join(seized, "unit_id", "left"))

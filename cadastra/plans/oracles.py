@@ -12,6 +12,7 @@ from cadastra.plans.oracle_text import (
     obligor_key_sql, owner_key_sql, right_code_sql, share_sql, timestamp_sql, trim_sql,
     valid_sql, years_sql,
 )
+from cadastra.plans.unit_oracles import UNIT_ORACLE_SQL
 from cadastra.sources.registry import DECIMAL_COLUMNS, LAYOUTS, TIME_COLUMNS
 
 PURCHASE_RISK_SQL = (Path(__file__).parent / "purchase_risk.sql").read_text()
@@ -502,7 +503,7 @@ SELECT DISTINCT NULLIF(title_id, '') AS title_id, NULLIF(unit_id, '') AS unit_id
 FROM titles
 """
 
-ORACLE_SQL: dict[str, str] = {
+ORACLE_SQL: dict[str, str] = UNIT_ORACLE_SQL | {
     "csv_round_trip": CSV_ROUND_TRIP_SQL,
     "run_stamped_export": RUN_STAMPED_EXPORT_SQL,
     "min_max_scale_vectors": MIN_MAX_SCALE_VECTORS_SQL,

@@ -22,6 +22,7 @@ from cadastra.operators.filters import (
 from cadastra.operators.linking import (
     confirmed_seizures, enrich_with_default, flag_by_membership, owner_holdings,
 )
+from cadastra.session import materialize
 
 PERIOD_BASE = 190001      # score periods count from January 1900 (yyyyMM)
 YEAR_BASE = 1900          # the yearly score counts from 1900
@@ -112,22 +113,24 @@ def owner_score_by_year(parties: DataFrame, cases: DataFrame, titles: DataFrame,
 
     Labels are not reduced per person: each owner repeats once per matching
     obligor row (0 when that row's case is not confirmed), and an owner with
-    no obligor row appears once with 0."""
+    no obligor row appears once with 0.  The scores are stored first, so that adaptive execution
+    can split the rows of a very frequent obligor when the two are joined."""
     totals = _owner_totals(parties, cases, titles, "fullwidth")
     ident = F.col("_id")
     year = birth_year(ident)
     x = safe_divide(F.col("share_total") * F.lit(YEAR_SCALE), F.col("_year") - F.lit(YEAR_BASE))
     a = nested_root(x, 3)
     b = nested_root(a * F.lit(DAMPING_SCALE), 3)
-    scored = (totals.filter(F.length(java_trim(ident)) == 18)
-                    .withColumn("_year", year)
-                    .filter(F.col("_year") >= YEAR_BASE)
-                    .select("person_key", nested_root(b * F.lit(DAMPING_SCALE), 4).alias("score")))
+    scored = materialize(totals.filter(F.length(java_trim(ident)) == 18)
+                         .withColumn("_year", year)
+                         .filter(F.col("_year") >= YEAR_BASE)
+                         .select("person_key", nested_root(b * F.lit(DAMPING_SCALE), 4).alias("score")))
     confirmed = confirmed_case_ids(cases, seizures).withColumn("_hit", F.lit(1))
-    obligors = enrich_with_default(obligor_rows(parties, "obligor"), confirmed, "case_id", {"_hit": 0}) \
-        .select("person_key", F.col("_hit").alias("_flag"))
-    return (enrich_with_default(scored, obligors, "person_key", {"_flag": 0})
-            .select("person_key", "score", F.col("_flag").cast("int").alias("seized")))
+    obligors = enrich_with_default(obligor_rows(parties, "obligor"), confirmed, "case_id", {"_hit": 0})
+    # An outer join would keep all rows of an obligor in one task.
+    matched = scored.join(obligors, "person_key").select("person_key", "score", F.col("_hit").cast("int").alias("seized"))
+    others = scored.join(obligor_rows(parties, "obligor").select("person_key").distinct(), "person_key", "left_anti")
+    return matched.unionAll(others.select("person_key", "score", F.lit(0)))
 
 
 def owner_portfolio(parties: DataFrame, titles: DataFrame, mortgages: DataFrame,

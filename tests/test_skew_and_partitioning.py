@@ -85,11 +85,9 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, partitions):
     assert before == after
 
 
-def test_a_hot_holder_is_split_over_tasks(spark):
-    """A made-up lender holds two thirds of all holder rows; with broadcasts
-    off and small skew thresholds the join back is split."""
-    from cadastra.plans.holdings import holdings_per_case
-
+@pytest.fixture()
+def small_skew(spark):
+    """Broadcasts off and skew thresholds that small tables exceed."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
@@ -99,24 +97,49 @@ def test_a_hot_holder_is_split_over_tasks(spark):
     old = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
-    try:
-        rows = []
-        for i in range(12000):
-            name, idn = ("Fund", "ORG1") if i % 3 else (f"N{i}", f"ID{i}")
-            rows.append((f"P{i}", f"C{i}", name, idn, "qlr", None, "0", "0", "1", None, "0", "1"))
-        parties = spark.createDataFrame(rows, text_schema("parties"))
-        titles = spark.createDataFrame([(f"T{i}", "U", f"C{i}", None, "1", "1")
-                                        for i in range(0, 12000, 2)], text_schema("titles"))
-        df = holdings_per_case(parties, titles)
-        got = df.collect()
-        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def final_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def made_up_parties(spark, role, id_no):
+    """Party rows, two thirds of which name one fund."""
+    rows = []
+    for i in range(12000):
+        name, idn = ("Fund", id_no) if i % 3 else (f"N{i}", f"ID{i}")
+        rows.append((f"P{i}", f"C{i}", name, idn, role, None, "0", "0", "1", None, "0", "1"))
+    return spark.createDataFrame(rows, text_schema("parties"))
+
+
+def test_a_hot_holder_is_split_over_tasks(spark, small_skew):
+    parties = made_up_parties(spark, "qlr", "ORG1")
+    titles = spark.createDataFrame([(f"T{i}", "U", f"C{i}", None, "1", "1")
+                                    for i in range(0, 12000, 2)], text_schema("titles"))
+    df = holdings.holdings_per_case(parties, titles)
+    got = df.collect()
     hot_rows = sum(1 for i in range(12000) if i % 3)
     hot_titles = sum(1 for i in range(0, 12000, 2) if i % 3)
     assert sum(1 for r in got if r["title_count"] == hot_titles) == hot_rows
-    assert "SortMergeJoin(skew=true)" in plan
+    assert "SortMergeJoin(skew=true)" in final_plan(df)
+
+
+def test_a_hot_obligor_is_split_over_tasks(spark, small_skew):
+    fund = "110101198001011234"  # an invented number
+    holders = made_up_parties(spark, "qlr", fund).limit(12)
+    parties = made_up_parties(spark, "ywr", fund).unionAll(holders)
+    cases = spark.createDataFrame([tuple({"case_id": f"C{i}", "right_type": "4", "unit_id": "U"}.get(c) for c in LAYOUTS["cases"])
+                                   for i in range(12)], text_schema("cases"))
+    titles = spark.createDataFrame([(f"T{i}", "U", f"C{i}", None, "1", "1") for i in range(12)], text_schema("titles"))
+    seizures = spark.createDataFrame([], text_schema("seizures"))
+    df = owner_scores.owner_score_by_year(parties, cases, titles, seizures)
+    # One obligor's rows are nearly equal and compress to little, so the hot partition isn't larger than others.
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "0.1")
+    assert len(df.collect()) == 8000
+    assert "SortMergeJoin(skew=true)" in final_plan(df)
