@@ -1,7 +1,7 @@
 """Toxicity scores from weak supervision.
 
 Words that mark toxic texts are found in a labelled sample.  They, a few patterns and
-the given labels are voters.  A generative model estimates how often each voter is right
+the given labels, which may be wrong, are voters.  A generative model estimates how often each voter is right
 and how much they repeat each other.  Its posterior labels train a linear classifier
 that scores any text.
 """
@@ -22,8 +22,6 @@ from cadastra.llm.words import NOT_LETTERS, slices, split
 
 #: Labelled texts that the models are fitted on.
 SAMPLE = 20_000
-#: Words that the classifier knows, and how many of them vote.
-FEATURES, VOTERS = 500, 100
 #: A word is known if its likelihood ratio between toxic and other texts is at least this; chance
 #: reaches it for one word in ten thousand.
 SURPRISE = 15.0
@@ -44,28 +42,37 @@ def marks(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return row, np.concatenate([own % size, *(np.full(len(m), len(lexicon) + k) for k, m in enumerate(matched))]).astype(np.int64)
 
 
-def label_model(votes: np.ndarray, start: np.ndarray, steps: int = 30) -> np.ndarray:
-    """The probability that each row is positive, from its 0/1 votes and a first guess.
+def label_model(votes: np.ndarray, given: np.ndarray, steps: int = 30) -> np.ndarray:
+    """The probability that each row is positive, from its 0/1 votes and its given 0/1 label.
 
     Each voter has a rate of voting for positive and for negative rows.  Voters that still
     go together within the two groups of rows share their weight, as they say the same thing.
+    The given label is a voter like the others: it is trusted as far as they bear it out, so
+    that a wrong one can be outvoted.
     """
-    posterior = np.clip(start, 0.02, 0.98)
+    def share(values: np.ndarray, of: np.ndarray, prior: float) -> np.ndarray:
+        return (of @ values + 0.5 * prior) / (of.sum() + prior)
+
+    prior = np.clip(given.mean(), 1e-3, 1 - 1e-3)
+    right, wrong = share(votes, given, prior), share(votes, 1 - given, 1 - prior)
+    trust, doubt = 0.8, 0.1  # the label's own rates to start with
     weight = np.ones(votes.shape[1])
     for step in range(steps):
-        prior = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
-        right = (posterior @ votes + 0.5 * prior) / (posterior.sum() + prior)
-        wrong = ((1 - posterior) @ votes + 0.5 * (1 - prior)) / ((1 - posterior).sum() + 1 - prior)
         right, wrong = np.clip(right, 1e-5, 1 - 1e-5), np.clip(wrong, 1e-5, 1 - 1e-5)
+        yes, no = np.log(right / wrong), np.log((1 - right) / (1 - wrong))
+        odds = np.log(prior / (1 - prior)) + votes @ (weight * (yes - no)) + weight @ no
+        odds += np.where(given > 0, np.log(trust / doubt), np.log((1 - trust) / (1 - doubt)))
+        posterior = 1 / (1 + np.exp(-odds.clip(-30, 30)))
+        prior = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
+        right, wrong = share(votes, posterior, prior), share(votes, 1 - posterior, 1 - prior)
+        trust = np.clip(share(given, posterior, 1), 0.01, 0.99)
+        doubt = np.clip(share(given, 1 - posterior, 1), 0.001, 0.99)
         if step % 10 == 5:
             rest = votes - posterior[:, None] * right - (1 - posterior[:, None]) * wrong
             rest /= np.sqrt((rest ** 2).sum(axis=0)).clip(1e-9)
             together = np.abs(rest.T @ rest)
             np.fill_diagonal(together, 0)
             weight = 1 / (1 + np.where(together > 0.2, together, 0).sum(axis=1))
-        yes, no = np.log(right / wrong), np.log((1 - right) / (1 - wrong))
-        odds = np.log(prior / (1 - prior)) + votes @ (weight * (yes - no)) + weight @ no
-        posterior = 1 / (1 + np.exp(-odds.clip(-30, 30)))
     return posterior
 
 
@@ -130,8 +137,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     rate, rest = toxic / (toxic + clean), F.col("n") - F.col("a")
     surprise = 2 * sum(F.when(k > 0, k * F.log(k / (F.col("n") * share))).otherwise(0.0)
                        for k, share in ((F.col("a"), rate), (rest, 1 - rate)))
-    lexicon = [r["word"] for r in counted.where(surprise >= SURPRISE).orderBy(surprise.desc(), "word").limit(FEATURES)
-               .orderBy(F.col("odds").desc(), "word").collect()]
+    lexicon = [r["word"] for r in counted.where(surprise >= SURPRISE).orderBy(F.col("odds").desc(), "word").collect()]
     size = len(lexicon) + len(PATTERNS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,12 +153,10 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
 
     found = own.mapInArrow(find, "toxic double, marks array<int>").toArrow()
     column = found["marks"].combine_chunks()
-    votes = np.zeros((len(found), size + 1), np.float32)
+    votes = np.zeros((len(found), size), np.float32)
     votes[pc.list_parent_indices(column).to_numpy(), column.flatten().to_numpy()] = 1
     given = found["toxic"].to_numpy()
-    votes[:, -1] = given
-    voters = [*range(min(VOTERS, len(lexicon))), *range(len(lexicon), size + 1)]
-    return ToxicityModel(lexicon, fit_linear(votes[:, :-1], label_model(votes[:, voters], given)))
+    return ToxicityModel(lexicon, fit_linear(votes, label_model(votes, given)))
 
 
 def score_texts(documents: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.7) -> DataFrame:

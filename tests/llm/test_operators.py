@@ -154,6 +154,20 @@ def test_toxic_texts_are_found_beyond_the_labels(spark, nothing):
     assert {r["predicted"] for r in toxicity.score_texts(table, none).collect()} == {0}
 
 
+def test_wrong_labels_are_outvoted():
+    # Made-up votes: each of 12 words stands in a fifth of the toxic texts and in one of a hundred others.
+    rng = np.random.default_rng(9)
+    truth = rng.random(8000) < 0.15
+    votes = (rng.random((8000, 12)) < np.where(truth, 0.2, 0.01)[:, None]).astype(np.float32)
+    learned, own = slice(0, 4000), np.hstack([votes[4000:], np.ones((4000, 1))])
+    given = (truth ^ (rng.random(8000) < 0.1))[learned].astype(float)
+    posterior = toxicity.label_model(votes[learned], given)
+    assert ((posterior > 0.5) != truth[learned]).sum() < 0.6 * (given != truth[learned]).sum()
+    wrong = [((own @ toxicity.fit_linear(votes[learned], labels) > np.log(0.7 / 0.3)) != truth[4000:]).sum()
+             for labels in (posterior, given)]
+    assert wrong[0] < 0.9 * wrong[1]
+
+
 def test_whole_texts_encode_as_by_the_tokenizer():
     odd = ["", " a  b", "x \t y ", "it's <|endoftext|> ok", "\n\n a\nb", "é ́x \x1c y", "ΑΣ ΑΣΣ a", "a  b  c"]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
