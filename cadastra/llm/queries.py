@@ -87,9 +87,11 @@ def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's weight by likeness to documents labelled good, and whether it was drawn."""
-    good = read(spark, folder, "labels").where("quality = 1")
-    return resampling.resample(read(spark, folder, "documents"), good)
+    """Every document's weight by likeness to documents labelled good, and whether it was drawn.
+    The share drawn is that of the good ones among those labelled."""
+    labels = read(spark, folder, "labels")
+    share = labels.agg(F.avg("quality")).first()[0]
+    return resampling.resample(read(spark, folder, "documents"), labels.where("quality = 1"), 1.0 if share is None else share)
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def log_shares(texts: DataFrame) -> np.ndarray:
 
 
 def _top(scored: DataFrame, count: int) -> DataFrame:
-    """Add ``sampled``, true for the ``count`` rows of greatest ``place`` (a bigint), ties by ``key``.
+    """Add ``sampled``, true for the ``count`` rows of greatest ``place`` (a bigint), ties by ``key`` and ``row``.
 
     The least place is found 16 bits at a time from counts, so no task sorts all rows.
     """
@@ -64,19 +64,21 @@ def _top(scored: DataFrame, count: int) -> DataFrame:
                 low += digit << shift
                 break
             left -= many
-    ties = scored.where(F.col("place") == low).orderBy("key").limit(left).select("key", F.lit(True).alias("tie"))
-    return (scored.join(F.broadcast(ties) if left < 10_000 else ties, "key", "left")
+    ties = scored.where(F.col("place") == low).orderBy("key", "row").limit(left).select("row", F.lit(True).alias("tie"))
+    return (scored.join(F.broadcast(ties) if left < 10_000 else ties, "row", "left")
             .withColumn("sampled", (F.col("place") > low) | F.col("tie").isNotNull()).drop("tie"))
 
 
-def resample(documents: DataFrame, good: DataFrame, share: float = 0.88, seed: int = 1, key: str = "doc_id",
-             text: str = "text", sample: int = SAMPLE) -> DataFrame:
+def resample(documents: DataFrame, good: DataFrame, share: float, seed: int = 1, key: str = "doc_id",
+             text: str = "text", sample: int = SAMPLE, evening: float = 0.5) -> DataFrame:
     """Draw the given share of all texts, better ones more likely.
 
     ``good`` lists keys of texts to imitate; up to ``sample`` of them, picked by a hash, are
-    counted.  Returns every row's key, ``log_weight`` and ``sampled``.  Weights are per word, times the
-    square root of their number, so that long texts don't win by length alone.  Null texts are
-    empty and weigh 0.  Equal keys of equal weight are drawn together.  An empty table gives an empty one.
+    counted.  Returns every row's key, ``log_weight`` and ``sampled``.  A text's log weight is the log
+    ratio of its probabilities, divided by its number of words and pairs to the power of
+    ``evening``.  At 0 the draw follows the good texts exactly, but the longest decide it alone;
+    at 1 length doesn't count.  Null texts are empty and weigh 0.  Repeated rows are drawn like any
+    others, and as many rows are drawn as the share gives.  An empty table gives an empty one.
     """
     own = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     chosen = good.select(F.col(key).alias("key")).dropna().distinct().orderBy(F.xxhash64("key"), "key").limit(sample)
@@ -88,11 +90,13 @@ def resample(documents: DataFrame, good: DataFrame, share: float = 0.88, seed: i
             for row, texts in slices(batch.column(1)):
                 at, bucket = buckets(texts)
                 many = np.bincount(at, minlength=len(texts))
-                total = np.bincount(at, ratio[bucket], len(texts)) / np.sqrt(np.maximum(many, 1))
+                total = np.bincount(at, ratio[bucket], len(texts)) / np.maximum(many, 1) ** evening
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), pa.array(total)], ["key", "log_weight"])
 
     kind = own.schema["key"].dataType.simpleString()
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) + 0.5) / float(1 << 53)
+    # Rows are numbered in the stored table, where a repeated task finds them in the same order.
     scored = materialize(own.mapInArrow(weigh, f"key {kind}, log_weight double")
-                         .withColumn("place", F.round((F.col("log_weight") - F.log(-F.log(chance)) + (1 << 20)) * (1 << 32)).cast("bigint")))
-    return _top(scored, round(share * scored.count())).drop("place").withColumnRenamed("key", key)
+                         .withColumn("place", F.round((F.col("log_weight") - F.log(-F.log(chance)) + (1 << 20)) * (1 << 32)).cast("bigint"))
+                         ).withColumn("row", F.monotonically_increasing_id())
+    return _top(scored, round(share * scored.count())).drop("place", "row").withColumnRenamed("key", key)

@@ -295,4 +295,25 @@ def test_resampling_draws_the_share_and_prefers_good_texts(spark, nothing):
     found = {r["doc_id"]: r["sampled"] for r in resampling.resample(spark.createDataFrame(rows, SCHEMA), good, share=0.9).collect()}
     assert len(found) == len(rows) and sum(found.values()) == round(0.9 * len(rows))
     assert not any(found[1000 + k] for k in range(40))
-    assert resampling.resample(nothing, good).count() == 0
+    assert resampling.resample(nothing, good, share=0.9).count() == 0
+
+
+def test_resampling_returns_repeated_rows_once(spark):
+    rows = [(None, "the same text", "en")] * 10 + [(1, "the same text", "en")] * 10 + [(k, f"text {k}", "en") for k in range(2, 12)]
+    found = resampling.resample(spark.createDataFrame(rows, SCHEMA).repartition(4), spark.range(2, 5).toDF("doc_id"), share=0.5).collect()
+    assert len(found) == 30 and sum(r["sampled"] for r in found) == 15
+    assert sorted(str(r["doc_id"]) for r in found) == sorted(str(r[0]) for r in rows)
+
+
+def test_plain_weights_are_log_ratios(spark):
+    rows = [(k, "good words here" if k % 2 else "other words there", "en") for k in range(8)]
+    found = {r["doc_id"]: r["log_weight"] for r in resampling.resample(
+        spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(1,), (3,)], "doc_id int"), share=0.5, evening=0).collect()}
+
+    def shares(texts):
+        counts = Counter(x for text in texts for x in (*text.split(), *zip(text.split(), text.split()[1:])))
+        return {x: (n + 0.5) / (sum(counts.values()) + resampling.BUCKETS / 2) for x, n in counts.items()}
+
+    target, every = shares([rows[1][1], rows[3][1]]), shares(r[1] for r in rows)
+    expected = sum(np.log(target[x] / every[x]) for x in target)
+    assert abs(found[1] - expected) < 1e-9 and found[0] < found[1]
