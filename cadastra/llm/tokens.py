@@ -8,6 +8,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from cadastra.llm.words import strings, utf8
 
@@ -17,23 +18,34 @@ _NOT_SPACE[0x21:0x7F] = True
 _NOT_SPACE[0xC3:0xE0] = True
 
 
+#: A private character that hardly any text holds.
+MARK = "\U000F5C5C"
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file, each different word only once.
 
     Texts are cut before a blank that a word follows.  Tokenizers that split words
     there themselves, as byte-level and word-end BPE do, give the same ids for the
     pieces as for the whole text.  Strings of special tokens are ordinary text.
-    Up to ``remembered`` words are kept between calls.
+    The ids of words are kept between calls, in sorted arrays of at most about
+    ``remembered`` bytes.  Words are told apart by 64-bit hashes.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 96 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self._joined = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = self._joined.encode_special_tokens = True
+        self._joined.add_tokens([AddedToken(MARK, normalized=False)])
+        self._mark = self._joined.token_to_id(MARK)
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.lengths, self.ids = np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a large-string column without nulls, and each text's bounds in them."""
@@ -44,23 +56,49 @@ class TextEncoder:
         cut[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(cut)
         pieces = strings(data, np.append(starts, len(data))).dictionary_encode()
-        lengths, ids = self._ids_of(pieces.dictionary.to_pylist())
-        index = pieces.indices.to_numpy()
-        sizes = lengths[index]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.concatenate([[0], np.cumsum(lengths)])[index] - ends[:-1]
-        return ids[np.repeat(source, sizes) + np.arange(ends[-1])], ends[np.searchsorted(starts, bounds)]
-
-    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
-        own = [self.known[w] for w in words]
-        return (np.fromiter(map(len, own), np.int64, len(own)) // 4, np.frombuffer(b"".join(own), np.uint32))
+        place = self._places(pieces.dictionary)[pieces.indices.to_numpy()]
+        sizes = self.lengths[place]
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        source = self.starts[place] - ends[:-1]
+        return self.ids[np.repeat(source, sizes) + np.arange(ends[-1])], ends[np.searchsorted(starts, bounds)]
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the words stand in the arrays; new ones are added."""
+        if self.ids.nbytes + self.words.nbytes + self.starts.nbytes + self.lengths.nbytes > self.remembered:
+            self._forget()
+        own = words.cast(pa.large_binary()).to_pylist()
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own))
+        place = np.searchsorted(self.words, keys)
+        known = np.append(self.words, np.uint64(0))[place] == keys
+        known &= place < len(self.words)
+        new = np.flatnonzero(~known)
+        if not len(new):
+            return place
+        new = new[np.argsort(keys[new])]
+        ids, lengths = (np.concatenate(x) for x in zip(
+            *(self._encode_words([own[k].decode() for k in new[at:at + 10_000]]) for at in range(0, len(new), 10_000))))
+        ends = len(self.ids) + np.cumsum(lengths)
+        to = place[new]
+        self.words = np.insert(self.words, to, keys[new])
+        self.starts = np.insert(self.starts, to, ends - lengths)
+        self.lengths = np.insert(self.lengths, to, lengths)
+        self.ids = np.concatenate([self.ids, ids])
+        return np.searchsorted(self.words, keys)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many each has.  Many go to the tokenizer as one text, with a
+        mark after each, as every text costs it some time."""
+        ids = array("I")
+        texts = [MARK.join([*words[at:at + 50], ""]) for at in range(0, len(words), 50)]
+        for found in self._joined.encode_batch_fast(texts, add_special_tokens=False):
+            ids.extend(found.ids)
+        marked = np.frombuffer(ids, np.uint32)
+        ends = np.flatnonzero(marked == self._mark)
+        if len(ends) == len(words):
+            return np.delete(marked, ends), np.diff(ends, prepend=-1) - 1
+        # A word holds the mark itself.
+        single = [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.concatenate(single), np.array([len(x) for x in single])
 
 
 @functools.lru_cache(maxsize=2)

@@ -12,7 +12,7 @@ import pytest
 from cadastra.llm import (chat, compression, decontamination, kneser_ney, languages, packing, resampling, shingle_join,
                           token_files, toxicity)
 from cadastra.llm.queries import tokenizer
-from cadastra.llm.tokens import TextEncoder
+from cadastra.llm.tokens import MARK, TextEncoder
 from cadastra.llm.words import split
 from tests.llm.data import INSULTS, ODD, SCHEMA, corpus, words
 
@@ -172,8 +172,11 @@ def test_whole_texts_encode_as_by_the_tokenizer():
     odd = ["", " a  b", "x \t y ", "it's <|endoftext|> ok", "\n\n a\nb", "é ́x \x1c y", "ΑΣ ΑΣΣ a", "a  b  c"]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         encoder = TextEncoder(tokenizer(name), remembered=3)
-        texts = odd + [x[1] for x in corpus(9, 40)]
+        texts = [x[1] for x in corpus(9, 40)]
+        encoder.encode(pa.array(texts[:30], pa.large_string()))  # all of it is forgotten at the next call
+        texts += odd
         ids, bounds = encoder.encode(pa.array(texts, pa.large_string()))
+        assert encoder.encode(pa.array(texts[::-1], pa.large_string()))[1][-1] == len(ids)
         for k, text in enumerate(texts):
             assert ids[bounds[k]:bounds[k + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
