@@ -60,25 +60,14 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys[new], np.searchsorted(row[new], np.arange(len(texts) + 1))
 
 
-def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS, np.uint64)
-    for batch in batches:
-        for _, texts in slices(batch.column(0)):
-            total += np.bincount((shingles(texts)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint64)
-    for slot, part in enumerate(np.split(total, 64)):
-        yield pa.RecordBatch.from_arrays([pa.array([slot], pa.int32()), pa.array([pack(np.arange(len(part), dtype=np.uint64), part)])],
-                                         ["slot", "packed"])
-
-
 def _add_counts(group: pa.Table) -> pa.Table:
     total = np.sum([unpack(x.as_py(), np.uint64)[1] for x in group["packed"]], axis=0, dtype=np.uint64)
     return pa.table({"slot": group["slot"][:1], "packed": pa.array([pack(np.arange(len(total), dtype=np.uint64), total)])})
 
 
-def common_shingles(texts: DataFrame) -> np.ndarray:
-    """How many shingles of the corpus fall on each counter; a fixed number of counters."""
-    rows = (texts.mapInArrow(_count_all, "slot int, packed binary").groupBy("slot")
-            .applyInArrow(_add_counts, "slot int, packed binary").collect())
+def common_shingles(counted: DataFrame) -> np.ndarray:
+    """How many shingles of the corpus fall on each counter, from the tasks' own counts; a fixed number of counters."""
+    rows = counted.groupBy("slot").applyInArrow(_add_counts, "slot int, packed binary").collect()
     total = np.zeros((64, COUNTERS // 64), np.uint64)
     for row in rows:
         total[row["slot"]] = unpack(row["packed"], np.uint64)[1]
@@ -129,7 +118,7 @@ def rarest(keys: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np
 
 
 def _find_shared(group: pa.Table) -> pa.Table:
-    """The shingles that different sets have in common, and those sets."""
+    """The shingles that different sets have in common, and those sets.  Of shingles with the same sets, one stays."""
     keys, sets = (np.concatenate(x) for x in zip(*(unpack(x.as_py(), np.uint64) for x in group["packed"])))
     order = np.lexsort((sets, keys))
     keys, sets = keys[order], sets[order]
@@ -137,7 +126,25 @@ def _find_shared(group: pa.Table) -> pa.Table:
     keys, sets = keys[new], sets[new]
     same = np.append(False, np.append(keys[1:] == keys[:-1], False))
     shared = same[1:] | same[:-1]
-    return pa.table({"shingle": keys[shared].view(np.int64), "node": sets[shared].view(np.int64)})
+    keys, sets = keys[shared], sets[shared]
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    if len(start):
+        many = np.diff(np.append(start, len(keys)))
+        members = np.stack([np.bitwise_xor.reduceat(sets, start), np.bitwise_xor.reduceat(mix(sets), start), many.astype(np.uint64)])
+        order = np.lexsort(members)
+        again = np.append(False, (members[:, order[1:]] == members[:, order[:-1]]).all(axis=0))
+        first = np.repeat(~again[np.argsort(order)], many)
+        keys, sets = keys[first], sets[first]
+    return pa.table({"shingle": keys.view(np.int64), "node": sets.view(np.int64)})
+
+
+def _different_blocks(shared: DataFrame) -> DataFrame:
+    """One block of each set of members: near copies and shared passages have many shingles in common,
+    and comparing their sets in one of those blocks is enough."""
+    members = shared.groupBy("shingle").agg(
+        F.bit_xor("node").alias("x"), F.bit_xor(F.xxhash64("node")).alias("y"), F.count("*").alias("many"))
+    kept = materialize(members.groupBy("x", "y", "many").agg(F.min("shingle").alias("shingle")).select("shingle"))
+    return shared.join(kept, "shingle")
 
 
 def alike(level: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, at_once: int = 4096) -> np.ndarray:
@@ -412,17 +419,25 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     spark = documents.sparkSession
     documents = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    common = spark.sparkContext.broadcast(common_shingles(documents.select("text")))
     bits = (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     kind = documents.schema["key"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, and at the end the counts of all shingles in numbered slots."""
+        total, names, first = np.zeros(COUNTERS, np.uint64), ["key", "node", "n", "bits", "slot", "packed"], None
         for batch in batches:
+            first = batch.column(0)
             for row, texts in slices(batch.column(1)):
                 keys, bounds = shingles(texts)
+                total += np.bincount((keys % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(texts)), pa.array(set_hashes(keys, bounds).view(np.int64)),
-                     pa.array(np.diff(bounds)), pa.array(signatures(keys, bounds), pa.binary())], ["key", "node", "n", "bits"])
+                    [first.slice(row, len(texts)), pa.array(set_hashes(keys, bounds).view(np.int64)), pa.array(np.diff(bounds)),
+                     pa.array(signatures(keys, bounds), pa.binary()), pa.nulls(len(texts), pa.int32()), pa.nulls(len(texts), pa.binary())], names)
+        if first is not None:
+            packed = [pack(np.arange(len(part), dtype=np.uint64), part) for part in np.split(total, 64)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(64, first.type), *(pa.nulls(64, t) for t in (pa.int64(), pa.int64(), pa.binary())),
+                 pa.array(range(64), pa.int32()), pa.array(packed, pa.binary())], names)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -437,9 +452,12 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["shard", "packed"])
 
-    rows = materialize(documents.mapInArrow(describe, f"key {kind}, node bigint, n bigint, bits binary"))
+    described = materialize(documents.mapInArrow(describe, f"key {kind}, node bigint, n bigint, bits binary, slot int, packed binary"))
+    rows = described.where("slot is null").drop("slot", "packed")
+    common = spark.sparkContext.broadcast(common_shingles(described.where("slot is not null").select("slot", "packed")))
     shared = materialize(documents.select("text").mapInArrow(deal, "shard int, packed binary").groupBy("shard")
                          .applyInArrow(_find_shared, "shingle bigint, node bigint"))
+    shared = materialize(_different_blocks(shared))
     nodes = materialize(rows.where("n > 0").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")))
     parts = F.pmod(F.xxhash64("shingle"), F.lit(4 << bits)).cast("bigint").alias("part")
