@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder that holds the registry tables
 as Parquet (``<root>/<table>.parquet``), and returns the job's result as a
-lazy DataFrame.  Jobs that must write files use the session's shared folder
+DataFrame.  Many compute intermediate tables when they are called.  Jobs that must write files use the session's shared folder
 (``spark.checkpoint.dir``).
 """
 
