@@ -42,6 +42,8 @@ TRIED, MORE = 4, 16
 PIECE = 4096
 #: Bytes of a shingle's hash that are compared.
 WIDTH = 5
+#: Steps between the sizes of similar sets, at most: 12 * log2(100 / PERCENT), rounded up.
+APART = 5
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,24 +110,41 @@ def signatures(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [compressor.compress(x) for x in np.packbits(bits, axis=1)]
 
 
-def rarest(keys: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest shingles of each set, among which it shares one with any similar set, and their texts."""
+def rarest(keys: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, their texts, and whether they lead their set.  Any two similar sets
+    share a shingle that is among these for both and leads the one that isn't larger."""
     size = np.diff(bounds)
     row = np.repeat(np.arange(len(size)), size)
     order = np.lexsort((keys, common[(keys % np.uint64(COUNTERS)).astype(np.int64)], row))
-    kept = order[np.arange(len(keys)) - bounds[row] < (size - -(-PERCENT * size // 100) + 1)[row]]
-    return keys[kept], row[kept]
+    rank = np.arange(len(keys)) - bounds[row]
+    kept = rank < (size - -(-PERCENT * size // 100) + 1)[row]
+    leads = rank < (size - -(-2 * PERCENT * size // (100 + PERCENT)) + 1)[row]
+    return keys[order[kept]], row[kept], leads[kept]
+
+
+def size_steps(size: np.ndarray) -> np.ndarray:
+    """Sizes on a scale of twelve steps to each doubling; those of similar sets are at most ``APART`` steps apart."""
+    return np.minimum(12 * np.log2(np.maximum(size, 1)), 255).astype(np.uint8)
+
+
+def with_partner(keys: np.ndarray, steps: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    """Whether each entry's shingle can be what its set shares with a similar one.  Entries are in the order of
+    their shingles, then sizes, then leading ones first."""
+    place, steps = np.arange(len(keys)), steps.astype(np.int64)
+    after = np.append((keys[1:] == keys[:-1]) & (np.diff(steps) <= APART), False)[:len(keys)]
+    before = np.append(-1, np.maximum.accumulate(np.where(leads, place, -1)))[:len(keys)]
+    return (leads & after) | ((before >= 0) & (keys[before] == keys) & (steps - steps[before] <= APART))
 
 
 def _find_shared(group: pa.Table) -> pa.Table:
-    """The shingles that different sets have in common, and those sets.  Of shingles with the same sets, one stays."""
-    keys, sets = (np.concatenate(x) for x in zip(*(unpack(x.as_py(), np.uint64) for x in group["packed"])))
-    order = np.lexsort((sets, keys))
-    keys, sets = keys[order], sets[order]
+    """The shingles that sets which can be similar have in common, and those sets.  Of shingles with the same sets, one stays."""
+    keys, sets, steps, leads = (np.concatenate(x) for x in zip(
+        *(unpack(x.as_py(), np.uint64, np.uint8, bool) for x in group["packed"])))
+    order = np.lexsort((sets, ~leads, steps, keys))
+    keys, sets, steps, leads = (x[order] for x in (keys, sets, steps, leads))
     new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))
-    keys, sets = keys[new], sets[new]
-    same = np.append(False, np.append(keys[1:] == keys[:-1], False))
-    shared = same[1:] | same[:-1]
+    keys, sets, steps, leads = (x[new] for x in (keys, sets, steps, leads))
+    shared = with_partner(keys, steps, leads)
     keys, sets = keys[shared], sets[shared]
     start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     if len(start):
@@ -441,14 +460,15 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint8), np.zeros(0, bool))]
             for _, texts in slices(batch.column(0)):
                 keys, bounds = shingles(texts)
-                rare, row = rarest(keys, bounds, common.value)
-                found.append((rare, set_hashes(keys, bounds)[row]))
-            rare, sets = (np.concatenate([np.zeros(0, np.uint64), *x]) for x in (zip(*found) if found else ((), ())))
+                rare, row, leads = rarest(keys, bounds, common.value)
+                found.append((rare, set_hashes(keys, bounds)[row], size_steps(np.diff(bounds))[row], leads))
+            rare, *columns = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(rare)
-            parts = [(k, pack(rare[order][own], sets[order][own])) for k, own in by_shard(rare[order], bits)]
+            rare, *columns = (x[order] for x in (rare, *columns))
+            parts = [(k, pack(rare[own], *(x[own] for x in columns))) for k, own in by_shard(rare, bits)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["shard", "packed"])
 
