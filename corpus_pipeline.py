@@ -20,7 +20,10 @@ from cadastra.session import fresh_subdir
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
     """The documents that meet a condition on columns which ``judge`` adds to a table with a
     ``text``.  It doesn't see the other columns, so their names can't clash."""
-    others = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c != "text")).alias("others")
+    filler = "_"  # a struct needs a field even if there are no other columns
+    while filler in docs.columns:
+        filler += "_"
+    others = F.struct(F.lit(0).alias(filler), *(c for c in docs.columns if c != "text")).alias("others")
     return judge(docs.select("text", others)).where(condition).select(
         *("text" if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
