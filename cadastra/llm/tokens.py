@@ -36,13 +36,22 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import AddedToken, Tokenizer
 
-        self.tokenizer, self._joined = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = self._joined.encode_special_tokens = True
+        self.path, self._joined = path, Tokenizer.from_file(path)
+        self._joined.encode_special_tokens = True
         self._joined.add_tokens([AddedToken(MARK, normalized=False)])
         self._mark = self._joined.token_to_id(MARK)
         self.remembered = remembered
         self._forget()
 
+    @functools.cached_property
+    def tokenizer(self):
+        """The tokenizer without the mark.  Few texts need it, and it takes up much memory."""
+        from tokenizers import Tokenizer
+
+        plain = Tokenizer.from_file(self.path)
+        plain.encode_special_tokens = True
+        return plain
+
     def _forget(self) -> None:
         self.words, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.lengths, self.ids = np.zeros(0, np.int32), np.zeros(0, np.uint32)

@@ -47,8 +47,9 @@ def label_model(votes: np.ndarray, given: np.ndarray, steps: int = 30) -> np.nda
 
     Each voter has a rate of voting for positive and for negative rows.  Voters that still
     go together within the two groups of rows share their weight, as they say the same thing.
-    The given label is a voter like the others: it is trusted as far as they bear it out, so
-    that a wrong one can be outvoted.
+    The given label is trusted as far as the voters bear it out, so that a wrong one can be
+    outvoted.  What the voters say together counts as far as it foretells given labels: many of
+    them can agree on something else, such as a text's language.
     """
     def share(values: np.ndarray, of: np.ndarray, prior: float) -> np.ndarray:
         return (of @ values + 0.5 * prior) / (of.sum() + prior)
@@ -60,8 +61,11 @@ def label_model(votes: np.ndarray, given: np.ndarray, steps: int = 30) -> np.nda
     for step in range(steps):
         right, wrong = np.clip(right, 1e-5, 1 - 1e-5), np.clip(wrong, 1e-5, 1 - 1e-5)
         yes, no = np.log(right / wrong), np.log((1 - right) / (1 - wrong))
-        odds = np.log(prior / (1 - prior)) + votes @ (weight * (yes - no)) + weight @ no
-        odds += np.where(given > 0, np.log(trust / doubt), np.log((1 - trust) / (1 - doubt)))
+        said = (votes @ (weight * (yes - no)) + weight @ no) / 10
+        slope, level = fit_linear(said[:, None], given)
+        labelled = 1 / (1 + np.exp(-(slope * said + level).clip(-30, 30)))
+        own = ((labelled - doubt) / max(trust - doubt, 0.05)).clip(1e-4, 1 - 1e-4)  # without the labels' errors
+        odds = np.log(own / (1 - own)) + np.where(given > 0, np.log(trust / doubt), np.log((1 - trust) / (1 - doubt)))
         posterior = 1 / (1 + np.exp(-odds.clip(-30, 30)))
         prior = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
         right, wrong = share(votes, posterior, prior), share(votes, 1 - posterior, 1 - prior)

@@ -320,3 +320,14 @@ def test_plain_weights_are_log_ratios(spark):
     target, every = shares([rows[1][1], rows[3][1]]), shares(r[1] for r in rows)
     expected = sum(np.log(target[x] / every[x]) for x in target)
     assert abs(found[1] - expected) < 1e-9 and found[0] < found[1]
+
+
+def test_voters_that_agree_on_something_else_do_not_replace_the_labels():
+    """Made-up votes: 20 voters know the positive rows, 200 others a larger group of rows."""
+    draw = np.random.default_rng(3)
+    positive, other = draw.random(3000) < 0.1, draw.random(3000) < 0.35
+    votes = np.hstack([draw.random((3000, 20)) < np.where(positive, 0.4, 0.01)[:, None],
+                       draw.random((3000, 200)) < np.where(other, 0.3, 0.01)[:, None]]).astype(np.float32)
+    flipped = draw.random(3000) < 0.1
+    found = toxicity.label_model(votes, np.where(flipped, ~positive, positive).astype(float)) > 0.5
+    assert (found != positive).mean() < 0.5 * flipped.mean()
