@@ -323,9 +323,10 @@ def test_plain_weights_are_log_ratios(spark):
 
 
 def test_voters_that_agree_on_something_else_do_not_replace_the_labels():
-    """Made-up votes: 20 voters know the positive rows, 200 others a larger group of rows."""
+    """Made-up votes: 20 voters know the positive rows, 200 others a larger group that holds many of them."""
     draw = np.random.default_rng(3)
-    positive, other = draw.random(3000) < 0.1, draw.random(3000) < 0.35
+    positive = draw.random(3000) < 0.1
+    other = draw.random(3000) < np.where(positive, 0.6, 0.3)
     votes = np.hstack([draw.random((3000, 20)) < np.where(positive, 0.4, 0.01)[:, None],
                        draw.random((3000, 200)) < np.where(other, 0.3, 0.01)[:, None]]).astype(np.float32)
     flipped = draw.random(3000) < 0.1
