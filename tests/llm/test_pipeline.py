@@ -4,6 +4,7 @@ import random
 import string
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cadastra.llm.token_files import checksum
@@ -56,3 +57,9 @@ def test_texts_in_no_known_language_go(spark, scratch_dir):
     docs = spark.createDataFrame(corpus(28, 600) + gibberish + foreign + fresh, SCHEMA)
     left = {r[0] for r in corpus_pipeline.keep_known_languages(spark, docs, scratch_dir).collect()}
     assert left == {*range(600), *range(3000, 3030)}
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a", 2, 3), (2, None, 4, 5)], "doc_id int, text string, _ int, others int")
+    kept = corpus_pipeline._keep(docs, lambda own: own.withColumn("good", F.col("text").isNull()), F.col("good"))
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(2, None, 4, 5)]
