@@ -36,8 +36,8 @@ BITS, CHILDREN = 16384, 4
 COUNTERS = 1 << 20
 #: Blocks of more sets are large, and the sets of such a block that each of its sets is first compared with.
 LARGE, HUBS = 8, 4
-#: Pairs of two groups' sets that are compared first, and how many times more in each further round.
-TRIED, MORE = 4, 16
+#: Pairs of each group's sets that are compared first, and how many times more in each further round.
+TRIED, MORE = 2, 16
 #: Sets of a block that one group of rows holds; larger blocks are dealt out over several.
 PIECE = 4096
 #: Bytes of a shingle's hash that are compared.
@@ -102,12 +102,15 @@ def from_bytes(sets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.uint64).ravel(), np.append(0, np.cumsum(sizes, dtype=np.int64))
 
 
-def signatures(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+def signatures(keys: np.ndarray, bounds: np.ndarray, at_once: int = 512) -> list[bytes]:
     """The compressed bitmap of each text's set."""
-    bits = np.zeros((len(bounds) - 1, BITS), bool)
-    bits[np.repeat(np.arange(len(bits)), np.diff(bounds)), (keys >> np.uint64(40)).astype(np.int64) % BITS] = True
-    compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(x) for x in np.packbits(bits, axis=1)]
+    compressor, packed = zstandard.ZstdCompressor(level=1), []
+    for k in range(0, len(bounds) - 1, at_once):
+        own = bounds[k:k + at_once + 1]
+        bits = np.zeros((len(own) - 1, BITS), bool)
+        bits[np.repeat(np.arange(len(bits)), np.diff(own)), (keys[own[0]:own[-1]] >> np.uint64(40)).astype(np.int64) % BITS] = True
+        packed += [compressor.compress(x) for x in np.packbits(bits, axis=1)]
+    return packed
 
 
 def rarest(keys: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -292,20 +295,45 @@ def _join_groups(rows: pa.Table) -> pa.Table:
     return pa.table({"a": groups.names[joined], "b": groups.names[groups.root[joined]]})
 
 
+def joined(x: np.ndarray, y: np.ndarray, count: int) -> np.ndarray:
+    """Of numbered groups, the smallest one that each hangs together with through the pairs of ``x`` and ``y``."""
+    root = np.arange(count)
+    while (apart := root[x] != root[y]).any():
+        a, b = root[x[apart]], root[y[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _fewest(pairs: dict[str, np.ndarray], take: int) -> dict[str, np.ndarray]:
-    """Up to ``take`` different pairs of sets for each two groups, picked by a hash.  ``more`` is true if there are others."""
-    order = np.lexsort((mix(pairs["a"].view(np.uint64) + mix(pairs["b"].view(np.uint64))), pairs["y"], pairs["x"]))
+    """For each group up to ``take`` of its pairs of sets, picked by a hash, and those that are needed for the same
+    groups to hang together as through all pairs.  So their number grows with the groups, not with pairs of groups.
+    ``more`` is true if there are others among the groups that hang together."""
+    order = np.lexsort((pairs["b"], pairs["a"], mix(mix(pairs["a"].view(np.uint64)) + pairs["b"].view(np.uint64))))
     pairs = {k: v[order] for k, v in pairs.items()}
-    again = np.append(False, (pairs["a"][1:] == pairs["a"][:-1]) & (pairs["b"][1:] == pairs["b"][:-1]))[:len(order)]
-    pairs = {k: v[~again] for k, v in pairs.items()}
-    x, y = pairs["x"], pairs["y"]
-    start = np.flatnonzero(np.append(True, (x[1:] != x[:-1]) | (y[1:] != y[:-1]))[:len(x)])
-    if len(start):
-        many = np.diff(np.append(start, len(x)))
-        pairs["more"] = np.repeat(np.logical_or.reduceat(pairs["more"], start) | (many > take), many)
-        kept = np.arange(len(x)) - np.repeat(start, many) < take
-        pairs = {k: v[kept] for k, v in pairs.items()}
-    return pairs
+    rows = len(order)
+    names, ends = np.unique(np.concatenate([pairs["x"], pairs["y"]]), return_inverse=True)
+    x, y = ends[:rows], ends[rows:]
+    again = np.append(False, (pairs["a"][1:] == pairs["a"][:-1]) & (pairs["b"][1:] == pairs["b"][:-1]))[:rows]
+    new = np.flatnonzero(~again)
+    ends = np.concatenate([x[new], y[new]])
+    order = np.lexsort((np.tile(new, 2), ends))
+    rank = np.empty(len(ends), np.int64)
+    rank[order] = np.arange(len(ends)) - np.searchsorted(ends[order], ends[order])
+    kept = np.zeros(rows, bool)
+    kept[new] = rank.reshape(2, -1).min(axis=0) < take
+    while True:
+        root = joined(x[kept], y[kept], len(names))
+        apart = np.flatnonzero(root[x] != root[y])
+        if not len(apart):
+            break
+        first = np.unique(np.concatenate([root[x[apart]], root[y[apart]]]), return_index=True)[1]
+        kept[apart[first % len(apart)]] = True
+    more = np.zeros(len(names), bool)
+    more[root[x[pairs["more"] | ~(kept | again)]]] = True
+    pairs["more"] = more[root[x]]
+    return {k: v[kept] for k, v in pairs.items()}
 
 
 def _bitmaps(packed: pa.ChunkedArray) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.session import materialize
+from cadastra.session import materialize, store
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     links to null or to the value itself connect nothing, but keep it in the result.
     """
     start = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
-    edges = materialize(start.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = store(start.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -25,8 +25,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         large = materialize(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(
             least.where("a != least").select("a", F.col("least").alias("b"))).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        edges = materialize(large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
-                            .unionAll(least.select("a", F.col("least").alias("b"))).distinct())
+        edges = store(large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
+                        .unionAll(least.select("a", F.col("least").alias("b"))).distinct())
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == state:
             break

@@ -222,6 +222,16 @@ def test_short_items_and_scripts_without_blanks_are_found():
     assert sorted(found) == [(1, 10, 3, 0), (2, 10, 1, 1), (3, 11, 2, 0), (3, 13, 2, 0), (5, 12, 9, 0)]
 
 
+def test_pairs_to_compare_grow_with_the_groups_not_their_square():
+    a, b = np.triu_indices(300, 1)
+    pairs = {"a": a, "b": b, "x": a, "y": b, "more": np.zeros(len(a), bool)}
+    few = shingle_join._fewest(pairs, 2)
+    assert len(few["a"]) <= 3 * 300 and few["more"].all()
+    assert not shingle_join.joined(few["x"], few["y"], 300).any()  # all hang together
+    every = shingle_join._fewest(pairs, 299)
+    assert len(every["a"]) == len(a) and not every["more"].any()
+
+
 @pytest.mark.parametrize("tried, piece", [(1, shingle_join.PIECE), (shingle_join.TRIED, shingle_join.PIECE), (1, 3)])
 def test_groups_of_near_duplicates_match_all_pairs(spark, nothing, monkeypatch, tried, piece):
     monkeypatch.setattr(shingle_join, "TRIED", tried)

@@ -29,3 +29,12 @@ def test_components_match_union_find(spark):
 
 def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_components_of_components_are_planned_with_small_sizes(spark):
+    links = spark.createDataFrame([(k, k + 1) for k in range(40)], "a long, b long")
+    for _ in range(3):
+        found = connected_components(links)
+        links = found.select(found.node.alias("a"), found.component.alias("b"))
+    assert {r["component"] for r in found.collect()} == {0}
+    assert links._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 64
