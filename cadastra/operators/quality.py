orphan_references: find orphans of all tables in one join

Symptom: CPU time grew faster than the tables once the case ids were too many to broadcast.
Evidence: Six anti joins each read and sorted the shuffled case ids again, and case_links was scanned twice. On 0.10 GB: 6 sort-merge joins, 12 sorts, 161 MB of shuffle read, 3.35 million rows read.
Fix: The references of all tables are put together first and compared with the case ids in one anti join; a reference carries a small number until its table's and column's names are needed.
Effect: at 1 GB of input CPU 386 -> 296 s, shuffle 1.04 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.50 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 338 -> 285 MB; at 6 GB of input CPU 1519 -> 1004 s, shuffle 6.24 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.99 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 338 -> 285 MB; with hot keys, at 1 GB of input CPU 417 -> 312 s, shuffle 1.04 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.50 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 338 -> 285 MB.

@@ -112,13 +112,20 @@ CASE_REFERENCES = [
 
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose case reference is non-null and matches no case id."""
-    known = tables["cases"].select(F.col("case_id").alias("_ref"))
-    frames = []
-    for table, column in CASE_REFERENCES:
+    """Rows whose case reference is non-null and matches no case id.
+
+    One join compares the references of all tables, so each table is read once and
+    the case ids are shuffled and sorted once.  Until then a reference carries its
+    place in ``CASE_REFERENCES`` instead of the table's and column's names."""
+    rows = []
+    for table in dict.fromkeys(t for t, _ in CASE_REFERENCES):
         df = tables[table]
-        refs = df.filter(F.col(column).isNotNull()).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(df.columns[0]).alias("row_id"), F.col(column).alias("ref_value"))
-        frames.append(refs.join(known, refs["ref_value"] == known["_ref"], "left_anti"))
-    return _union_all(frames)
+        refs = [F.struct(F.lit(i).cast("tinyint").alias("place"), F.col(column).alias("ref_value"))
+                for i, (t, column) in enumerate(CASE_REFERENCES) if t == table]
+        rows.append(df.select(F.col(df.columns[0]).alias("row_id"), F.array(*refs).alias("refs")))
+    refs = _union_all(rows).select("row_id", F.inline("refs")).filter(F.col("ref_value").isNotNull())
+    known = tables["cases"].select(F.col("case_id").alias("_ref"))
+    orphans = refs.join(known, refs["ref_value"] == known["_ref"], "left_anti")
+    table_names, column_names = (F.array(*map(F.lit, names)) for names in zip(*CASE_REFERENCES))
+    return orphans.select(table_names[F.col("place")].alias("table_name"),
+                          column_names[F.col("place")].alias("column_name"), "row_id", "ref_value")

@@ -102,3 +102,22 @@ def test_orphans(spark):
                                            for c in text_schema("cases").fieldNames()[1:]])
     got = quality.orphan_references({"cases": full_cases, "case_links": links, **empty}).collect()
     assert [tuple(r) for r in got] == [("case_links", "prior_case_id", "L1", "OLD")]
+
+
+def test_orphans_repeat_with_their_rows_and_need_one_join(spark, scratch_dir):
+    rows = {"cases": [("C1",), ("C1",), (None,)], "parties": [("P1", "C1"), ("P2", "X"), ("P2", "X"), ("P3", None), (None, "")],
+            "titles": [("T1", "c1")], "mortgages": [("M1", "C1 ")], "seizures": [],
+            "case_links": [("L1", "X", "C1"), ("L2", "Y", "Z"), ("L2", "Y", "Z"), ("L3", None, None)]}
+    columns = {"cases": ["case_id"], "case_links": ["link_id", "case_id", "prior_case_id"]}
+    tables = {}
+    for name, values in rows.items():
+        own = columns.get(name, ["row_id", "case_id"])
+        spark.createDataFrame(values, ", ".join(f"{c} string" for c in own)).write.parquet(f"{scratch_dir}/{name}")
+        tables[name] = spark.read.parquet(f"{scratch_dir}/{name}")
+    found = quality.orphan_references(tables)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("parties", "case_id", "P2", "X"), ("parties", "case_id", "P2", "X"), ("parties", "case_id", None, ""),
+        ("titles", "case_id", "T1", "c1"), ("mortgages", "case_id", "M1", "C1 "), ("case_links", "case_id", "L1", "X"),
+        *[("case_links", "case_id", "L2", "Y"), ("case_links", "prior_case_id", "L2", "Z")] * 2], key=str)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftAnti") == 1 and plan.count("Relation [") == len(tables)
