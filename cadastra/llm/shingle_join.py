@@ -32,6 +32,8 @@ SHINGLE = 5
 PERCENT = 75
 #: Bits of a signature, and children of a tree node.
 BITS, CHILDREN = 16384, 4
+#: Bits of the short signature by which two single sets are compared first.
+SHORT = 2048
 #: Counters for how common shingles are.
 COUNTERS = 1 << 20
 #: Blocks of more sets are large, and the sets of such a block that each of its sets is first compared with.
@@ -169,16 +171,24 @@ def _different_blocks(shared: DataFrame) -> DataFrame:
     return shared.join(kept, "shingle")
 
 
-def alike(level: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, at_once: int = 4096) -> np.ndarray:
+def alike(level: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether sets below tree nodes ``a`` and ``b`` can be similar: their overlap is at most the bits that
-    both bitmaps have, plus the shingles that share a bit with others of their set."""
+    both bitmaps have, plus the shingles that share a bit with others of their set.  A megabyte of bitmaps is
+    compared at once, which processors can cache."""
     overlap = np.minimum(level["spare"][a], level["spare"][b])
+    at_once = (1 << 20) // (8 * level["bits"].shape[1])
     for k in range(0, len(a), at_once):
         part = slice(k, k + at_once)
         overlap[part] += np.bitwise_count(level["bits"][a[part]] & level["bits"][b[part]]).sum(axis=1, dtype=np.int64)
     return (100 + PERCENT) * overlap >= PERCENT * (level["low"][a] + level["low"][b])
 
 
+def shortened(leaves: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Single sets with signatures of ``SHORT`` bits, each of which stands for several bits of the whole signature."""
+    bits = np.bitwise_or.reduce(leaves["bits"].reshape(-1, BITS // SHORT, SHORT // 64), axis=1)
+    return {"bits": bits, "low": leaves["low"], "spare": leaves["low"] - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)}
+
+
 def build_tree(block: np.ndarray, size: np.ndarray, bits: np.ndarray, group: np.ndarray) -> list[dict[str, np.ndarray]]:
     """Levels of the signature trees of sorted blocks, leaves first.  A node has its first child's place,
     its children's number, the joint bitmap, least and greatest size and group, and most shingles without a bit of their own."""
@@ -204,6 +214,7 @@ def traverse(levels: list[dict[str, np.ndarray]], across: bool = False, at_once:
     if asked for, the first of two trees against the second."""
     roots = np.arange(len(levels[-1]["block"]))
     waiting = [(len(levels) - 1, roots[:1], roots[1:]) if across else (len(levels) - 1, roots, roots)]
+    short = shortened(levels[0])
     while waiting:
         depth, a, b = waiting.pop()
         if len(a) > at_once:
@@ -214,6 +225,9 @@ def traverse(levels: list[dict[str, np.ndarray]], across: bool = False, at_once:
         fitting = (100 * own["high"][a] >= PERCENT * own["low"][b]) & (100 * own["high"][b] >= PERCENT * own["low"][a])
         keep = np.flatnonzero(~linked & fitting)
         a, b = a[keep], b[keep]
+        if not depth:  # most pairs are of single sets, and most of those differ in a short signature already
+            keep = alike(short, a, b)
+            a, b = a[keep], b[keep]
         keep = alike(own, a, b)
         a, b = a[keep], b[keep]
         if not depth:

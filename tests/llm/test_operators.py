@@ -275,6 +275,26 @@ def test_no_task_compares_a_whole_large_block(spark, monkeypatch):
     assert {r["node"] for r in rows if r["part"] in alone} == set(range(400))
 
 
+def test_sets_that_share_a_passage_are_told_apart_by_short_signatures(monkeypatch):
+    rng = np.random.default_rng(5)
+    passage, near = rng.integers(0, 1 << 63, 80), rng.integers(0, 1 << 63, 60)
+    sets = [np.unique(np.concatenate([passage, near[:57] if k % 20 == 0 else near[:0], rng.integers(0, 1 << 63, 3 if k % 20 == 0 else 60)]))
+            for k in range(200)] + [np.zeros(1, np.int64), rng.integers(0, 1 << 63, 20_000)]
+    keys, bounds = np.concatenate(sets).astype(np.uint64), np.append(0, np.cumsum([len(x) for x in sets]))
+    bits = np.stack([np.frombuffer(shingle_join.zstandard.decompress(x), np.uint64) for x in shingle_join.signatures(keys, bounds)])
+    levels = shingle_join.build_tree(np.zeros(len(sets), np.int64), np.diff(bounds), bits, np.arange(len(sets)))
+    compared, alike = [], shingle_join.alike
+
+    def counted(level, a, b):
+        compared.append(len(a) if level is levels[0] else 0)
+        return alike(level, a, b)
+
+    monkeypatch.setattr(shingle_join, "alike", counted)
+    found = {(min(p), max(p)) for a, b in shingle_join.traverse(levels) for p in zip(a.tolist(), b.tolist())}
+    assert found == {(a, b) for b in range(0, 200, 20) for a in range(0, b, 20)}
+    assert sum(compared) < 1000  # of 20,503 pairs
+
+
 def test_few_pairs_of_two_groups_come_first():
     new = {"a": np.array([1, 1, 2, 3, 9]), "b": np.array([5, 5, 5, 6, 10]), "x": np.array([1, 1, 1, 1, 9]),
            "y": np.array([5, 5, 5, 5, 10]), "more": np.zeros(5, bool)}
