@@ -162,6 +162,12 @@ def _find_shared(group: pa.Table) -> pa.Table:
     return pa.table({"shingle": keys.view(np.int64), "node": sets.view(np.int64)})
 
 
+def _by_shingle(dealt: DataFrame, shards: int) -> DataFrame:
+    """The shingles that sets have in common, found by a task for each shard: shards are of about the same size,
+    but hashing their few numbers would give some tasks several of them and others none."""
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(_find_shared, "shingle bigint, node bigint")
+
+
 def _different_blocks(shared: DataFrame) -> DataFrame:
     """One block of each set of members: near copies and shared passages have many shingles in common,
     and comparing their sets in one of those blocks is enough."""
@@ -517,8 +523,7 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     described = materialize(documents.mapInArrow(describe, f"key {kind}, node bigint, n bigint, bits binary, slot int, packed binary"))
     rows = described.where("slot is null").drop("slot", "packed")
     common = spark.sparkContext.broadcast(common_shingles(described.where("slot is not null").select("slot", "packed")))
-    shared = materialize(documents.select("text").mapInArrow(deal, "shard int, packed binary").groupBy("shard")
-                         .applyInArrow(_find_shared, "shingle bigint, node bigint"))
+    shared = materialize(_by_shingle(documents.select("text").mapInArrow(deal, "shard int, packed binary"), 1 << bits))
     shared = materialize(_different_blocks(shared))
     nodes = materialize(rows.where("n > 0").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")))

@@ -8,9 +8,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cadastra.llm import (chat, compression, decontamination, kneser_ney, languages, packing, resampling, shingle_join,
                           token_files, toxicity)
+from cadastra.llm.packed import pack
 from cadastra.llm.queries import tokenizer
 from cadastra.llm.tokens import MARK, TextEncoder
 from cadastra.llm.words import split
@@ -275,6 +277,14 @@ def test_no_task_compares_a_whole_large_block(spark, monkeypatch):
     assert {r["node"] for r in rows if r["part"] in alone} == set(range(400))
 
 
+def test_each_shard_of_shingles_has_a_task_of_its_own(spark):
+    sets, steps, leads = np.array([7, 8], np.uint64), np.full(2, 40, np.uint8), np.ones(2, bool)
+    rows = [(k, bytearray(pack(np.full(2, k + 1, np.uint64), sets, steps, leads))) for k in range(16)]
+    found = shingle_join._by_shingle(spark.createDataFrame(rows, "shard int, packed binary"), 16)
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert [r["count"] for r in tasks] == [2] * 16
+
+
 def test_sets_that_share_a_passage_are_told_apart_by_short_signatures(monkeypatch):
     rng = np.random.default_rng(5)
     passage, near = rng.integers(0, 1 << 63, 80), rng.integers(0, 1 << 63, 60)
